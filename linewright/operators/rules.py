@@ -11,7 +11,7 @@ from linewright.functions.logic import first_name_where, holds
 from linewright.functions.numbers import SIGNED_DECIMAL
 from linewright.functions.text import is_missing, matches, value_shape
 from linewright.operators.profiling import cells
-from linewright.schema import VALUE_COLUMNS
+from linewright.schema import RULES_SCHEMA, VALUE_COLUMNS
 
 RULE_KINDS = ("required", "allowed", "shape", "range", "length")
 
@@ -24,6 +24,7 @@ def check_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
     A rule's status is `fail` if its violations exceed `max_per_thousand`, `invalid` if it names an
     unknown column or kind, and otherwise `pass`.
     """
+    rules = rules.select(*RULES_SCHEMA.names)
     is_valid = F.col("column_name").isin(*VALUE_COLUMNS) & F.col("rule_kind").isin(*RULE_KINDS)
     valid = rules.where(is_valid)
     # At most one name per line column reaches Python. It lets the scan skip all other columns.

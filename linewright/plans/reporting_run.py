@@ -32,7 +32,7 @@ def run_reports(
     """
     require_settings(input_dir=input_dir, output_dir=output_dir)
     if not Location(spark, input_dir).exists():
-        raise FileNotFoundError(input_dir)
+        raise FileNotFoundError(f"there is no input folder {input_dir}")
     run = ReportingRun(Warehouse(spark, output_dir), run_id)
     if run.build_tables(lambda release: load_records(release, landing_records(spark, input_dir))):
         run.export()

@@ -1,8 +1,12 @@
 """Checking a job's settings before it touches anything."""
 
 
+class MissingSetting(ValueError):
+    """A job was started without something that it needs."""
+
+
 def require_settings(**settings: str | None) -> None:
-    """Raise `ValueError`, naming every setting that is missing or blank."""
+    """Raise `MissingSetting`, naming every setting that is missing or blank."""
     missing = [name for name, value in settings.items() if not str(value or "").strip()]
     if missing:
-        raise ValueError(f"missing settings: {', '.join(missing)}")
+        raise MissingSetting(f"missing settings: {', '.join(missing)}")

@@ -27,7 +27,8 @@ def records_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     single file can have any size, line breaks inside quotes included.
     """
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    name = F.col("_metadata.file_name")
+    # Spark reports names as parts of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     file = (F.xxhash64(name).alias("file_id"), name.alias("file_name"))
     small = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(is_small)
     large = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(~is_small)

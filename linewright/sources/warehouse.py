@@ -28,6 +28,10 @@ from linewright.sources.files import Location, NewFolder
 from linewright.sources.scratch import scratch_folder, write_table
 
 
+class MissingOutput(LookupError):
+    """The warehouse has no such output, or it isn't of the kind asked for."""
+
+
 class Snapshot:
     """The outputs of one release. Later releases don't change what it reads."""
 
@@ -42,14 +46,14 @@ class Snapshot:
     def paths(self, name: str) -> list[str]:
         """The folders that hold an output: one, unless it has been appended to."""
         if name not in self:
-            raise LookupError(f"{self.root.path} has no output named {name!r}")
+            raise MissingOutput(f"{self.root.path} has no output named {name!r}")
         return [f"{self.root.path}/{name}/{folder}" for folder in self.outputs[name]["folders"]]
 
     def read(self, name: str) -> DataFrame:
         paths = self.paths(name)
         schema = self.outputs[name]["schema"]
         if schema is None:
-            raise LookupError(f"{name!r} is not a table; its files are in {paths[0]}")
+            raise MissingOutput(f"{name!r} is not a table; its files are in {paths[0]}")
         return self.root.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
 
 
