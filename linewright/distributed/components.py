@@ -25,15 +25,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append(moves)
         links = pin(_contract(links, moves))
 
-    # Resolving from the last pass backwards touches each pass's nodes only once.
-    labels = passes.pop()
-    while passes:
-        moves = passes.pop().table.withColumnRenamed("component", "target")
-        resolved = labels.join(moves, "left", on=["target"]).select(
-            "node", F.coalesce("component", "target").alias("component")
+    # The passes shrink geometrically, so all but the first few of these joins are broadcasts.
+    labels = passes[0].table
+    for moves in passes[1:]:
+        reached = labels.withColumnRenamed("component", "reached")
+        labels = moves.join(reached, "left", on=["reached"]).select(
+            "node", F.coalesce("component", "reached").alias("component")
         )
-        labels = Lookup(resolved, ["node"])
-    return labels.table
+        if not moves.is_small:
+            labels = pin(labels)
+    return labels
 
 
 def _best_neighbours(links: DataFrame, pass_no: int) -> DataFrame:

@@ -67,7 +67,6 @@ def sum_with_repeats(
     return blocks.groupBy(*by).agg(*(whole_total(name).alias(name) for name in [*values, repeats]))
 
 
-def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """The non-null keys that occur on more than one row."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    return counts.where(F.col("count") > 1).select(key)
+def repeated_keys(df: DataFrame, *keys: str) -> DataFrame:
+    """The keys that occur on more than one row."""
+    return df.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
+from linewright.distributed.rows import is_small
 from linewright.functions.logic import all_of
 from linewright.functions.numbers import whole_total
 from linewright.sources.scratch import pin
@@ -35,8 +36,8 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False) -> None:
         self.table = table if stored else pin(table)
         self.keys = list(keys)
-        row_bytes = sum(map(_cell_bytes, table.schema), F.lit(16))
-        self.count, size = self.table.agg(F.count("*"), whole_total(row_bytes)).first()
+        size = _measure(self.table)
+        self.is_empty = size == 0
         self.is_small = size <= BROADCAST_BYTES
 
     def join(
@@ -50,6 +51,13 @@ class Lookup:
         return _salted_join(rows, table, keys, how)
 
 
+def _measure(stored: DataFrame) -> int:
+    """A stored table's bytes in memory, which its compressed files may badly understate."""
+    row_bytes = sum(map(_cell_bytes, stored.schema), F.lit(16))
+    rows = stored.coalesce(1) if is_small(stored) else stored
+    return rows.agg(whole_total(row_bytes)).first()[0]
+
+
 def _cell_bytes(field: StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, ArrayType | StructType):

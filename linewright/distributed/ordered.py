@@ -29,6 +29,7 @@ class SortedGroups:
 
     sliced: DataFrame
     groups: tuple[str, ...]
+    one_slice_per_task: bool = False
 
     @classmethod
     def of(
@@ -54,7 +55,7 @@ class SortedGroups:
 
     def where(self, condition: Column, drop: Sequence[str] = ()) -> SortedGroups:
         """Keep some of the rows, in the same order."""
-        return replace(self, sliced=pin(self.sliced.where(condition).drop(*drop)))
+        return SortedGroups(pin(self.sliced.where(condition).drop(*drop)), self.groups)
 
     def with_totals(self, **values: Column) -> SortedGroups:
         """Add `running_<name>`, up to and including the row, and `all_<name>`, for its group.
@@ -111,9 +112,13 @@ class SortedGroups:
         return Window.partitionBy(_SLICE, *self.groups).orderBy(_PLACE)
 
     def _extend(self, borders: DataFrame, added: dict[str, Column]) -> SortedGroups:
-        joined = join_on(self.sliced, F.broadcast(borders), [_SLICE, *self.groups], "left")
+        rows = self.sliced
+        if not self.one_slice_per_task:
+            slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionById(slices, _SLICE)
+        joined = join_on(rows, F.broadcast(borders), [_SLICE, *self.groups], "left")
         columns = (column.alias(name) for name, column in added.items())
-        return replace(self, sliced=joined.select(*self.sliced.columns, *columns))
+        return replace(self, sliced=joined.select(*rows.columns, *columns), one_slice_per_task=True)
 
 
 @dataclass(frozen=True)
@@ -160,8 +165,8 @@ def within_groups(
     sizes = (df if sized_by is None else sized_by).groupBy(*groups).count()
     crowded = Lookup(sizes.where(F.col("count") > CROWDED_ROWS).select(*groups), groups)
     window = Window.partitionBy(*groups).orderBy(*order)
-    if not crowded.count:
+    if crowded.is_empty:
         return compute(SmallGroups(df, window)).rows
     small = compute(SmallGroups(crowded.join(df, "anti"), window))
-    large = compute(SortedGroups.of(crowded.join(df, "semi"), groups, order))
+    large = compute(SortedGroups.of(pin(crowded.join(df, "semi")), groups, order))
     return small.rows.unionByName(large.rows)

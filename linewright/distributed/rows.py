@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 SMALL_INPUT_BYTES = 12 << 20
 SMALL_INPUT_TASKS = 16
+ROW_GROUP_BYTES = 128 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -46,16 +47,31 @@ def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
     return df.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Share a small input between several tasks; return any other input as it is.
 
     A few megabytes of Parquet are read by one task, which would also do all the parsing.
     """
-    if df.isStreaming or _estimated_bytes(df) > SMALL_INPUT_BYTES:
+    if not is_small(df):
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(min(cores, SMALL_INPUT_TASKS), *keys)
+    return df.repartition(min(core_count(df), SMALL_INPUT_TASKS), *keys)
 
 
-def _estimated_bytes(df: DataFrame) -> int:
+def is_small(df: DataFrame) -> bool:
+    """Whether `df` is so small that starting a job costs more than shuffling all of it."""
+    return not df.isStreaming and estimated_bytes(df) <= SMALL_INPUT_BYTES
+
+
+def fills_all_cores(df: DataFrame) -> bool:
+    """Whether `df` has a Parquet row group, the least that a task can read, for every core."""
+    return estimated_bytes(df) >= core_count(df) * ROW_GROUP_BYTES
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's idea of the size of `df`; for a plain scan, the size of its files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def core_count(df: DataFrame) -> int:
+    """The number of tasks that can run at once."""
+    return df.sparkSession.sparkContext.defaultParallelism

@@ -12,7 +12,7 @@ from linewright.sources.scratch import pin
 CROWDED_TEXTS = 256
 
 _MAX_EDITS = 2
-_PIECES = 5
+_PIECES = 4
 
 
 def within_two_edits(texts: DataFrame, block: str, text: str) -> DataFrame:
@@ -20,8 +20,8 @@ def within_two_edits(texts: DataFrame, block: str, text: str) -> DataFrame:
 
     `texts` has distinct rows. The result is `(block, text_a, text_b, distance)`, one row per pair.
 
-    Cut the shorter text, the *base*, into five pieces. Two edits spoil at most two of them, so
-    the other text holds the remaining three at nearly the same places. Each text gets a fixed
+    Cut the shorter text, the *base*, into four pieces. Two edits spoil at most two of them, so
+    the other text holds the remaining two at nearly the same places. Each text gets a fixed
     number of signatures, one for each way this can happen, and only texts with a common signature
     are compared. Where many texts share a signature, the pieces that it left out are cut up and
     signed in turn, until the crowd is gone or all its texts really are that close.
@@ -41,13 +41,13 @@ def within_two_edits(texts: DataFrame, block: str, text: str) -> DataFrame:
         crowds = bases.where(F.length("rest") > _MAX_EDITS).groupBy("signature").count()
         crowded = Lookup(crowds.where(F.col("count") > CROWDED_TEXTS), ["signature"])
         found.append(_compare(crowded.join(bases, "anti"), signed))
-        if not crowded.count:
+        if crowded.is_empty:
             return union_all(found).distinct().withColumnRenamed("block", block)
         entries = pin(crowded.join(signed, "semi").distinct())
 
 
 def _sign(entries: DataFrame) -> DataFrame:
-    """Extend each signature by three pieces of `rest`, and keep the other two as the new rest.
+    """Extend each signature by two pieces of `rest`, and keep the other two as the new rest.
 
     An entry seeks bases that are shorter by `longer_by`. An edit in the first spoiled piece moves
     the pieces up to the second by `shift`.

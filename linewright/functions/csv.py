@@ -1,19 +1,29 @@
 """The CSV dialect as Column expressions.
 
 Spark's CSV reader can't judge a delivery: it skips blank lines and closes an open quote at the
-end of the file without a word. These expressions see every record as it was sent.
-
-A double quote opens or closes quoting wherever it stands, and a backslash is ordinary. The
-patterns never backtrack, so they take linear time on fields of any length.
+end of the file without a word. So records are cut out and judged by patterns, which never
+backtrack, and only sound ones are given to Spark's parser.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linewright.functions.text import matches
 
-_RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))*+)(?:\r?\n|\z)'
-_FIELD = r'\G((?:[^",]++|"[^"]*+")*+),'
+# Quotes are doubled, a backslash is ordinary, and padding is data.
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# Spark reads every field equal to `nullValue` as null, by default the quoted empty string too.
+# Unicode reserves these code points for internal use, so no exchanged text is equal to them.
+READ_DIALECT = {**DIALECT, "charToEscapeQuoteEscaping": '"', "nullValue": "\ufdd0\ufdd1"}
+
+# `from_csv` stops at this code point unless it stands inside quotes.
+_PARSER_LINE_END = "\uffff"
+
+_RECORD = r'(?!\z)((?:[^"\r\n]+|"[^"]*"?|\r(?!\n))*+)(?:\r?\n|\z)'
+_FIELD = r'(?>(?:"[^"]*")++|[^",][^,]*|)'
 _INTEGER = r" *[+-]?[0-9]+ *"
 
 
@@ -22,24 +32,26 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 1)
 
 
-def split_fields(record: Column) -> Column:
-    """A record's fields, still quoted."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+def has_fields(record: Column, count: int) -> Column:
+    """Whether a record consists of exactly `count` well-formed fields."""
+    return matches(record, f"(?:{_FIELD},){{{count - 1}}}+{_FIELD}")
 
 
-def field_value(field: Column) -> Column:
-    """What a field stands for. An empty field is null, and `""` is the empty string."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).when(field != "", field)
-
-
-def integer_value(text: Column) -> Column:
-    """The 64-bit integer in `text`, which may have a sign and outer spaces; otherwise null."""
-    return F.when(matches(text, _INTEGER), text.try_cast("long"))
+def has_integer_key(record: Column) -> Column:
+    """Whether a record's first field is null or a 64-bit integer."""
+    field = F.substring_index(record, ",", 1)
+    is_spelled = matches(field, f'{_INTEGER}|"{_INTEGER}"')
+    fits = F.btrim(field, F.lit('" ')).try_cast("long").isNotNull()
+    return (field == "") | (is_spelled & fits)
 
 
 def has_odd_quotes(text: Column) -> Column:
     """Whether `text` opens a quote that it doesn't close, or the reverse."""
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+
+
+def parse_record(record: Column, names: Sequence[str]) -> Column:
+    """A sound record's fields as a struct of text. An empty field is null, and `""` is empty."""
+    all_quoted = F.regexp_replace(record, r'"((?:[^"]+|"")*+)"|([^,]+)', '"$1$2"')
+    safe = F.when(record.contains(_PARSER_LINE_END), all_quoted).otherwise(record)
+    return F.from_csv(safe, F.lit(", ".join(f"{name} string" for name in names)), READ_DIALECT)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MISSING_MARKERS = ("", "null", "n/a", "na", "none")
 
 _WORD_BREAK = r"[^\p{L}\p{N}]"
-_PLAIN_TITLE = r"[A-ZÀ-Ö][a-z]*+(?:[ -][A-Z][a-z]*+)*+"
+_PLAIN_TITLE = r"(?:[A-ZÀ-Ö][a-zà-ö]*(?:[ -]|\z))*+"
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -7,14 +7,16 @@ from linewright.distributed import keys
 from linewright.distributed.lookup import Lookup
 from linewright.distributed.ordered import SortedGroups
 from linewright.distributed.rows import ascending, filter_computed, first_rows, spread
-from linewright.functions.logic import named_rows, names_where
+from linewright.functions.dates import ISO_DATE, has_layout
+from linewright.functions.logic import any_of, named_rows, names_where
+from linewright.functions.text import is_padded, matches
 from linewright.operators import cleaning
 from linewright.schema import KEY, LINE_COLUMNS, VALUE_COLUMNS
 from linewright.sources.scratch import pin
 
-# Signs, in a parseable number, that cleaning does more to it than pad it with zeros.
-_DECORATED_OR_ROUNDED = r"[$, ]|\.[0-9]{4}0*+[1-9]"
-_NEGATIVE = r"-[0.]*+[1-9]"
+# Spellings of a number that cleaning changes in nothing but its zeros.
+_PLAIN_NUMBER = r"[0-9]+(?:\.[0-9]{0,4}0*)?"
+_MINUS_ZERO = r"-[0.]+"
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -41,22 +43,17 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 def repair_log(raw: DataFrame) -> DataFrame:
     """Each distinct cell that cleaning changes on a survivor, with its value before and after."""
-    repairs = [
-        F.when(
-            _is_repaired(name),
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(f"raw.{name}").alias("raw_value"),
-                F.col(name).cast("string").alias("clean_value"),
-            ),
-        )
-        for name in VALUE_COLUMNS
-    ]
+    rows = cleaning.survivors(spread(raw, KEY), keep_raw=True)
+    repaired = {name: _is_repaired(name) for name in VALUE_COLUMNS}
+    cells = {
+        name: (f"raw.{name}", F.col(name).cast("string"), repaired[name]) for name in VALUE_COLUMNS
+    }
+    cell = ["column_name", "raw_value", "clean_value"]
     return (
-        cleaning.survivors(spread(raw, KEY), keep_raw=True)
-        .select(KEY, F.explode(F.array(*repairs)).alias("repair"))
-        .where(F.col("repair").isNotNull())
-        .groupBy(KEY, "repair.column_name", "repair.raw_value", "repair.clean_value")
+        filter_computed(rows, any_of(repaired.values()))
+        .select(KEY, named_rows([*cell, "is_repaired"], cells))
+        .where("is_repaired")
+        .groupBy(KEY, *cell)
         .agg(F.count("*").alias("occurrences"))
     )
 
@@ -64,10 +61,12 @@ def repair_log(raw: DataFrame) -> DataFrame:
 def _is_repaired(name: str) -> Column:
     before = F.col(f"raw.{name}")
     if name in cleaning.UNSIGNED_COLUMNS:
-        return before.rlike(f"{_DECORATED_OR_ROUNDED}|{_NEGATIVE}")
+        return ~matches(before, f"{_PLAIN_NUMBER}|{_MINUS_ZERO}")
     if name in cleaning.NUMBER_FORMATS:
-        return before.rlike(_DECORATED_OR_ROUNDED)
-    return before != F.col(name).cast("string")
+        return ~matches(before, f"-?{_PLAIN_NUMBER}")
+    if name in cleaning.DATE_LAYOUTS:
+        return is_padded(before) | ~has_layout(before, ISO_DATE)
+    return before != F.col(name)
 
 
 def key_conflicts(raw: DataFrame) -> DataFrame:
@@ -75,24 +74,26 @@ def key_conflicts(raw: DataFrame) -> DataFrame:
 
     With more than one clean version, the choice of copy changes the clean table.
     """
-    contested = Lookup(keys.repeated_keys(raw, KEY), [KEY]).join(raw, "semi")
-    versions = contested.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
-
-    def differs(name: str) -> Column:
-        value = F.col(f"raw.{name}")
-        return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
-
-    clean_version = F.when(cleaning.is_survivor(), F.struct(*VALUE_COLUMNS))
-    return (
-        cleaning.convert_lines(versions, keep_raw=True)
+    repeated = Lookup(keys.repeated_keys(raw.dropna(subset=KEY), KEY), [KEY])
+    versions = pin(repeated.join(raw, "semi").groupBy(*LINE_COLUMNS).count())
+    # A column differs within a key exactly if it differs from any one row of that key.
+    examples = versions.groupBy(KEY).agg(F.first(F.struct(*VALUE_COLUMNS)).alias("example"))
+    differing = {
+        name: F.bool_or(~F.col(name).eqNullSafe(F.col(f"example.{name}"))) for name in VALUE_COLUMNS
+    }
+    before = (
+        Lookup(examples, [KEY])
+        .join(versions)
         .groupBy(KEY)
         .agg(
-            F.sum("copies").alias("copies"),
+            F.sum("count").alias("copies"),
             F.count("*").alias("raw_versions"),
-            names_where({name: differs(name) for name in VALUE_COLUMNS}).alias("differing_columns"),
-            F.count_distinct(clean_version).alias("clean_versions"),
+            names_where(differing).alias("differing_columns"),
         )
     )
+    cleaned = cleaning.survivors(versions.drop("count")).distinct()
+    after = cleaned.groupBy(KEY).agg(F.count("*").alias("clean_versions"))
+    return before.join(after, KEY, "left").fillna(0, "clean_versions")
 
 
 def key_gaps(raw: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
         pairs = products.join(pairs, on=[f"product_id_{side}"]).withColumnsRenamed(
             {"orders": f"orders_{side}", "spared": f"spared_{side}"}
         )
-    if large.count:
+    if not large.is_empty:
         pairs = _add_spared_orders(pairs, large.join(items, "semi"), min_orders)
 
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")

@@ -21,27 +21,47 @@ def sales_cube(lines: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) ->
 
     `rolled_up` has a bit for each dimension left out, the first dimension's being the highest.
 
-    `cube` with a distinct count shuffles each order once per subset. Here an order is reduced to
-    one row per finest cell and brought to one task first, so its copies never leave that task.
+    `cube` with a distinct count would shuffle each order once per subset. But leaving out a
+    dimension in which an order's lines all agree merges none of its cells, so order counts simply
+    add up there. Each order is therefore rolled up only along the dimensions in which it varies,
+    and the others are rolled up afterwards, on the totals.
     """
-    sums = [F.sum(name).alias(name) for name in ("lines", "sales", "profit")]
-    level = F.col("rolled_up")
-    kept = {
-        name: F.when(F.bit_get(level, F.lit(bit)) == 0, F.col(name))
-        for bit, name in enumerate(reversed(dimensions))
-    }
-    return (
+    bits = {name: 1 << place for place, name in enumerate(reversed(dimensions))}
+    order, varying = Window.partitionBy("order_id"), F.col("varying")
+    sums = [F.sum("lines").alias("lines"), *(exact_total(n).alias(n) for n in ("sales", "profit"))]
+
+    def roll_up(df: DataFrame, allowed: Column) -> DataFrame:
+        subset = F.col("subset")
+        kept = {name: F.when(subset.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
+        return (
+            df.withColumn("subset", F.explode(F.lit(list(range(1 << len(bits))))))
+            .where(subset.bitwiseAND(allowed) == subset)
+            .withColumns({**kept, "rolled_up": F.col("rolled_up") + subset})
+        )
+
+    deviations = sum(
+        F.when(F.col(name).eqNullSafe(F.first(name).over(order)), 0).otherwise(bit)
+        for name, bit in bits.items()
+    )
+    order_cells = (
         lines.withColumns({"order_year": F.year("order_date"), "lines": F.lit(1)})
         .groupBy("order_id", *dimensions)
         .agg(*sums)
-        .repartition("order_id")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(1 << len(dimensions))))))
-        .withColumns(kept)
-        .groupBy("order_id", level, *dimensions)
+        .withColumns({"deviations": deviations, "rolled_up": F.lit(0)})
+        .withColumn("varying", F.bit_or("deviations").over(order))
+    )
+    counted = (
+        roll_up(order_cells, varying)
+        .groupBy("order_id", "varying", "rolled_up", *dimensions)
         .agg(*sums)
-        .groupBy(level, *dimensions)
+        .groupBy("varying", "rolled_up", *dimensions)
+        .agg(F.count("order_id").alias("orders"), *sums)
+    )
+    return (
+        roll_up(counted, F.bitwise_not(varying))
+        .groupBy("rolled_up", *dimensions)
         .agg(
-            F.count("order_id").alias("orders"),
+            F.sum("orders").alias("orders"),
             F.sum("lines").alias("line_items"),
             *measures.totals(),
             measures.margin(),

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from linewright.distributed.rows import ascending, filter_computed, first_rows, spread
+from linewright.distributed.keys import repeated_keys
+from linewright.distributed.lookup import Lookup
+from linewright.distributed.rows import ascending, filter_computed, first_rows, is_small, spread
 from linewright.functions.dates import ISO_DATE, MONTH_FIRST, YEAR_FIRST, has_layout, parse_date
 from linewright.functions.logic import all_of, any_of, first_name_where, holds
 from linewright.functions.numbers import NumberFormat
@@ -110,13 +112,23 @@ def survivors(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 
 def clean_orders(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The clean table: per key, the least survivor in column order. One scan and one shuffle.
+    """The clean table: per key, the least survivor in column order.
 
     `within` names columns that split `raw` into extracts, which are cleaned independently.
+
+    Most keys occur once and leave nothing to choose. A job over the keys alone finds the repeated
+    ones. If they are few enough to broadcast, only their rows are shuffled, and the other rows
+    convert just the columns that the caller goes on to use. Otherwise all rows are shuffled, once.
     """
     keys = [*within, KEY]
-    lines = spread(raw, *keys).select(*within, *LINE_COLUMNS)
-    return dedupe_by_key(survivors(lines), keys)
+    lines = raw.select(*within, *LINE_COLUMNS)
+    if is_small(lines):
+        return dedupe_by_key(survivors(spread(lines, *keys)), keys)
+    repeated = Lookup(repeated_keys(lines, *keys), keys)
+    if not repeated.is_small:
+        return dedupe_by_key(survivors(lines), keys)
+    chosen = dedupe_by_key(survivors(repeated.join(lines, "semi")), keys)
+    return survivors(repeated.join(lines, "anti")).unionByName(chosen)
 
 
 def stage_as_text(typed: DataFrame) -> DataFrame:

@@ -22,18 +22,14 @@ def judge_files(records: DataFrame) -> DataFrame:
     A file with an open quote has no reliable record borders, so both numbers are null for it.
     """
     is_data = F.col("record_no") > 0
-    key = csv.field_value(F.get("fields", 0))
-    bad_count = is_data & (F.size("fields") != len(LINE_COLUMNS))
-    bad_key = is_data & key.isNotNull() & csv.integer_value(key).isNull()
-    findings = (
-        records.withColumn("fields", csv.split_fields(F.col("record")))
-        .groupBy(*FILE)
-        .agg(
-            (F.count_if(csv.has_odd_quotes(F.col("record"))) == 0).alias("closed"),
-            F.count_if(is_data).alias("data_records"),
-            F.min(F.when(bad_count, F.col("record_no"))).alias("first_bad_count"),
-            F.min(F.when(bad_key, F.col("record_no"))).alias("first_bad_key"),
-        )
+    record = F.col("record")
+    bad_count = is_data & ~csv.has_fields(record, len(LINE_COLUMNS))
+    bad_key = is_data & ~csv.has_integer_key(record)
+    findings = records.groupBy(*FILE).agg(
+        (F.count_if(csv.has_odd_quotes(record)) == 0).alias("closed"),
+        F.count_if(is_data).alias("data_records"),
+        F.min(F.when(bad_count, F.col("record_no"))).alias("first_bad_count"),
+        F.min(F.when(bad_key, F.col("record_no"))).alias("first_bad_key"),
     )
     closed = F.col("closed")
     first_bad = F.least("first_bad_count", "first_bad_key")
@@ -61,15 +57,11 @@ def is_accepted() -> Column:
 
 def raw_lines(records: DataFrame) -> DataFrame:
     """`file_id` and the raw columns, by position, for each data record of sound files."""
-    values = {
-        name: csv.field_value(F.get("fields", position))
-        for position, name in enumerate(LINE_COLUMNS)
-    }
-    values[KEY] = csv.integer_value(values[KEY])
     return (
         records.where(F.col("record_no") > 0)
-        .withColumn("fields", csv.split_fields(F.col("record")))
-        .select("file_id", *(value.alias(name) for name, value in values.items()))
+        .withColumn("line", csv.parse_record(F.col("record"), LINE_COLUMNS))
+        .select("file_id", "line.*")
+        .withColumn(KEY, F.col(KEY).try_cast("long"))
     )
 
 

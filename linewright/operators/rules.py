@@ -10,7 +10,7 @@ from linewright.distributed.lookup import Lookup
 from linewright.functions.logic import first_name_where, holds
 from linewright.functions.numbers import SIGNED_DECIMAL
 from linewright.functions.text import is_missing, matches, value_shape
-from linewright.operators.profiling import cells
+from linewright.operators.profiling import value_counts
 from linewright.schema import RULES_SCHEMA, VALUE_COLUMNS
 
 RULE_KINDS = ("required", "allowed", "shape", "range", "length")
@@ -19,7 +19,7 @@ _BEYOND_ANY_BOUND = Decimal(10**19)
 
 
 def check_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
-    """Run every rule on the trimmed values of its column, all in one scan.
+    """Run every rule once on each distinct, trimmed value of its column, all from one scan.
 
     A rule's status is `fail` if its violations exceed `max_per_thousand`, `invalid` if it names an
     unknown column or kind, and otherwise `pass`.
@@ -31,9 +31,12 @@ def check_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
     tested = sorted(valid.agg(F.collect_set("column_name")).first()[0]) or VALUE_COLUMNS[:1]
     counts = (
         Lookup(valid, ["column_name"], stored=True)
-        .join(cells(raw, tested).withColumn("value", F.trim("value")))
+        .join(value_counts(raw, tested).withColumn("value", F.trim("value")))
         .groupBy("rule_id")
-        .agg(F.count("*").alias("rows_checked"), F.count_if(violates_rule()).alias("violations"))
+        .agg(
+            F.sum("lines").alias("rows_checked"),
+            F.sum(F.when(violates_rule(), F.col("lines"))).alias("violations"),
+        )
     )
     tolerated = F.col("max_per_thousand").cast(DecimalType(10, 0)) * F.col("rows_checked")
     status = first_name_where(

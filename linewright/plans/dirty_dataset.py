@@ -31,9 +31,6 @@ MANIFEST_SCHEMA = (
     "defect_instances bigint, defects_by_type map<string, bigint>"
 )
 
-# Files of this many ordinary lines are small enough to be loaded without a shuffle.
-_ROWS_PER_FILE = 100_000
-
 
 def make_dirty_dataset(
     spark: SparkSession,
@@ -126,5 +123,5 @@ def round_trip(typed: DataFrame, warehouse: Warehouse, seed: int = DEFAULT_SEED)
 
 def _write_dirty_csv(release: Release, injected: DataFrame) -> str:
     folder = release.folder(DIRTY_CSV)
-    write_csv(injection.dirty_rows(injected).toDF(*CSV_HEADINGS), folder, _ROWS_PER_FILE)
+    write_csv(injection.dirty_rows(injected).toDF(*CSV_HEADINGS), folder)
     return folder

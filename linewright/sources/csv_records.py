@@ -7,17 +7,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewright.distributed.lookup import Lookup
+from linewright.distributed.rows import core_count, fills_all_cores
 from linewright.functions.csv import has_odd_quotes, split_records
 
 FILE = ("file_id", "file_name")
 
-WHOLE_FILE_BYTES = 32 << 20
+WHOLE_FILE_BYTES = 48 << 20
 
 
 def records_of_contents(files: DataFrame) -> DataFrame:
-    """The records of files held one to a row. A file with no records gives one row of nulls."""
-    records = F.posexplode_outer(split_records(F.col("content"))).alias("record_no", "record")
-    return files.select(*FILE, records).withColumn("record_no", F.col("record_no").cast("long"))
+    """The records of files held one to a row. A file with no records gives one row of nulls.
+
+    Parsing costs far more than moving text. So if the scan alone can't occupy the cluster, the
+    files are dealt out, and then their records, of which one file may hold most.
+    """
+    if fills_all_cores(files):
+        return _split_contents(files)
+    tasks = core_count(files)
+    records = _split_contents(files.repartition(tasks, "file_id"))
+    return records.repartition(tasks, "file_id", "record_no")
 
 
 def records_in_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +40,7 @@ def records_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     file = (F.xxhash64(name).alias("file_id"), name.alias("file_name"))
     small = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(is_small)
     large = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(~is_small)
-    records = records_of_contents(small.select(*file, F.col("value").alias("content")))
+    records = _split_contents(small.select(*file, F.col("value").alias("content")))
     if large.isEmpty():
         return records
     lines = large.select(
@@ -45,6 +53,11 @@ def records_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     return records.unionByName(_join_lines(_number_lines(lines)))
 
 
+def _split_contents(files: DataFrame) -> DataFrame:
+    records = F.posexplode_outer(split_records(F.col("content"))).alias("record_no", "record")
+    return files.select(*FILE, records).withColumn("record_no", F.col("record_no").cast("long"))
+
+
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Give each line of a large file the number of the record that it belongs to.
 

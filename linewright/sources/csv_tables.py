@@ -9,18 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from linewright.functions.csv import DIALECT, READ_DIALECT
 from linewright.schema import RAW_SCHEMA
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# Spark turns every field equal to `nullValue` into null, by default the empty string. Unicode
-# reserves these code points for internal use, so no exchanged text is equal to them.
-_NO_TEXT = "\ufdd0\ufdd1"
+# Files of this many ordinary lines are small enough to be loaded again without a shuffle.
+ROWS_PER_FILE = 100_000
 
 # Part files are numbered with five digits. Beyond that, name order isn't partition order.
 MAX_PARTS = 100_000
@@ -34,22 +27,23 @@ def read_csv(
     Set `line_breaks=False` if no field holds one; Spark can then split large files. For
     deliveries that may be damaged, use `plans.loading`, which refuses only the bad files.
     """
-    reader = spark.read.options(**_DIALECT).schema(schema)
-    return reader.csv(path, multiLine=line_breaks, nullValue=_NO_TEXT, mode="FAILFAST")
+    reader = spark.read.options(**READ_DIALECT).schema(schema)
+    return reader.csv(path, header=True, multiLine=line_breaks, mode="FAILFAST")
 
 
-def write_csv(df: DataFrame, empty_folder: str, rows_per_file: int = 0) -> None:
+def write_csv(df: DataFrame, empty_folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write headed CSV files in no particular order. A limit of 0 rows means no limit."""
-    writer = df.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
-    writer.mode("append").csv(empty_folder, lineSep="\n")
+    writer = df.write.options(**DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.mode("append").csv(empty_folder, header=True, lineSep="\n")
 
 
-def write_sorted_csv(df: DataFrame, empty_folder: str, order: Sequence[Column | str]) -> None:
-    """Write headed CSV files that, taken in name order, continue one sort."""
-    parts = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_PARTS)
-    write_csv(df.repartitionByRange(parts, *order).sortWithinPartitions(*order), empty_folder)
+def write_sorted_csv(stored: DataFrame, empty_folder: str, order: Sequence[Column | str]) -> None:
+    """Write a stored table as headed CSV files that, taken in name order, continue one sort."""
+    parts = min(stored.count() // ROWS_PER_FILE + 1, MAX_PARTS)
+    ranges = stored.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    write_csv(ranges, empty_folder, rows_per_file=0)
 
 
 def write_report_csv(report: DataFrame, empty_folder: str, order: Sequence[Column | str]) -> None:
     """Write an aggregated report as one sorted, headed file."""
-    write_csv(report.repartition(1).sortWithinPartitions(*order), empty_folder)
+    write_csv(report.repartition(1).sortWithinPartitions(*order), empty_folder, rows_per_file=0)

@@ -6,7 +6,7 @@ import pytest
 from linewright.distributed import lookup, ordered, rows, similarity
 from linewright.operators import baskets
 from linewright.session import build_session
-from linewright.sources import csv_records
+from linewright.sources import csv_records, csv_tables
 from tests import awkward_tables
 
 
@@ -67,12 +67,14 @@ def configure(spark):
 def as_if_huge(monkeypatch, configure):
     """Lowers every size limit, so that small tables take the paths meant for huge, skewed ones."""
     monkeypatch.setattr(rows, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(rows, "ROW_GROUP_BYTES", 0)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(ordered, "CROWDED_ROWS", 5)
     monkeypatch.setattr(similarity, "CROWDED_TEXTS", 3)
     monkeypatch.setattr(baskets, "TILE_PRODUCTS", 3)
     monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_tables, "ROWS_PER_FILE", 50)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linewright.operators import audits, checks, cleaning, constraints
 from linewright.operators.feed import refusal_reason
-from linewright.sources.tables import RAW_LINES
+from linewright.sources.tables import FEED, RAW_LINES
 from tests.support import assert_same_rows, dicts, keyed, raw_frame, raw_line
 
 DROPPED = "the row is dropped"
@@ -118,6 +118,14 @@ def test_the_single_steps_add_up_to_the_whole(spark, awkward_data):
     assert_same_rows(stepwise, cleaning.clean_orders(raw))
 
 
+def test_shuffling_only_repeated_keys_gives_the_same_table(spark, awkward_data, monkeypatch):
+    raw, feed = RAW_LINES.read(spark, awkward_data), FEED.read(spark, awkward_data)
+    whole, by_batch = cleaning.clean_orders(raw), cleaning.clean_orders(feed, ["batch_id"])
+    monkeypatch.setattr("linewright.distributed.rows.SMALL_INPUT_BYTES", 0)
+    assert_same_rows(cleaning.clean_orders(raw), whole)
+    assert_same_rows(cleaning.clean_orders(feed, ["batch_id"]), by_batch)
+
+
 def test_cleaning_again_only_takes_a_second_suffix_off_postal_codes(spark, medium_data):
     clean = cleaning.clean_orders(RAW_LINES.read(spark, medium_data))
     expected = clean.withColumn("postal_code", F.regexp_replace("postal_code", r"\.0\z", ""))

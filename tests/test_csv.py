@@ -18,7 +18,8 @@ from linewright.sources.warehouse import Warehouse
 from tests.awkward_tables import csv_text
 from tests.support import assert_same_rows, dicts, keyed, raw_frame, raw_line, stored_rows
 
-HARD_TEXTS = [None, "", " ", ",", '"', '""', '",', "\n", "\r\n", "\r", "\\", '\\"', "NULL", "\x01"]
+HARD_TEXTS = [None, "", " ", ",", '"', '""', '",', "\n", "\r\n", "\r", "\\", '\\"', "NULL"]
+HARD_TEXTS += ["\x00", "\x01", "#", "\u2028", "\ufeff", "\uffff"]
 
 
 @pytest.fixture(params=["whole files", "split files"])
@@ -90,7 +91,8 @@ def test_the_strict_reader_fails_on_a_bad_key(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
-def test_the_clean_export_is_sorted_across_files_and_lossless(spark, awkward_data, tmp_path):
+def test_the_export_is_sorted_across_files_and_lossless(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("linewright.sources.csv_tables.ROWS_PER_FILE", 50)
     records = keyed(runs.export_clean_csv(spark, awkward_data, str(tmp_path)), "position", "record")
     stored = Warehouse(spark, str(tmp_path)).snapshot()
     (folder,) = stored.paths(outputs.export_of(outputs.CLEAN))
