@@ -1,6 +1,6 @@
 """Joining rows to a table of per-key facts, whatever the table's size and the keys' skew."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def join_on(
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured.
+    """A table with one row, or a bounded few, per key, computed once and measured.
 
     A table of up to `BROADCAST_BYTES` is broadcast, so the rows joined to it don't move. A
     larger one is joined by a shuffle in which the busiest keys are split between tasks. Null is
@@ -51,6 +51,26 @@ class Lookup:
         return _salted_join(rows, table, keys, how)
 
 
+def only_where_needed(
+    rows: DataFrame,
+    needed_keys: DataFrame,
+    work: Callable[[DataFrame], DataFrame],
+    shortcut: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """`work(rows)`, for work that shuffles but that most keys don't need.
+
+    On rows whose key isn't among the distinct `needed_keys`, `shortcut` must give the same result
+    without a shuffle. If those keys can be broadcast, only their rows go through `work`. Otherwise
+    all rows do, as telling them apart would take a shuffle as well.
+    """
+    if is_small(rows):
+        return work(rows)
+    needed = Lookup(needed_keys, needed_keys.columns)
+    if not needed.is_small:
+        return work(rows)
+    return shortcut(needed.join(rows, "anti")).unionByName(work(needed.join(rows, "semi")))
+
+
 def _measure(stored: DataFrame) -> int:
     """A stored table's bytes in memory, which its compressed files may badly understate."""
     row_bytes = sum(map(_cell_bytes, stored.schema), F.lit(16))

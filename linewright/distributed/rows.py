@@ -47,14 +47,14 @@ def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
     return df.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
 
 
-def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Share a small input between several tasks; return any other input as it is.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a small input out evenly to several tasks; return any other input as it is.
 
     A few megabytes of Parquet are read by one task, which would also do all the parsing.
     """
     if not is_small(df):
         return df
-    return df.repartition(min(core_count(df), SMALL_INPUT_TASKS), *keys)
+    return df.repartition(min(core_count(df), SMALL_INPUT_TASKS))
 
 
 def is_small(df: DataFrame) -> bool:

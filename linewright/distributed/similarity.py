@@ -26,7 +26,7 @@ def within_two_edits(texts: DataFrame, block: str, text: str) -> DataFrame:
     are compared. Where many texts share a signature, the pieces that it left out are cut up and
     signed in turn, until the crowd is gone or all its texts really are that close.
     """
-    entries = spread(texts, block, text).select(
+    entries = spread(texts).select(
         F.col(block).alias("block"),
         F.col(text).alias("text"),
         F.col(text).alias("rest"),

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from linewright.functions.text import matches
 
 # Quotes are doubled, a backslash is ordinary, and padding is data.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# Spark quotes a first field that starts with the comment sign. A comma is quoted in any case.
+WRITE_DIALECT = {**_DIALECT, "comment": ","}
 
 # Spark reads every field equal to `nullValue` as null, by default the quoted empty string too.
 # Unicode reserves these code points for internal use, so no exchanged text is equal to them.
-READ_DIALECT = {**DIALECT, "charToEscapeQuoteEscaping": '"', "nullValue": "\ufdd0\ufdd1"}
+READ_DIALECT = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "nullValue": "\ufdd0\ufdd1"}
 
 # `from_csv` stops at this code point unless it stands inside quotes.
 _PARSER_LINE_END = "\uffff"

@@ -18,7 +18,12 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-_FIELDS = ("yyyy", "MM", "dd")
+# There is no year 0, although Spark's cast accepts one.
+_FIELDS = {
+    "yyyy": "(?<year>(?!0000)[0-9]{4})",
+    "MM": "(?<month>[0-9]{2})",
+    "dd": "(?<day>[0-9]{2})",
+}
 
 
 def has_layout(text: Column, *layouts: str) -> Column:
@@ -30,17 +35,17 @@ def has_layout(text: Column, *layouts: str) -> Column:
 def parse_date(text: Column, layouts: Sequence[str]) -> Column:
     """The date in `text`, or null if it has none of the layouts or names no real day.
 
-    A layout places `yyyy`, `MM` and `dd` between fixed separators. The fields are cut out and
-    cast, which is several times faster than a date formatter. There is no year 0.
+    A layout places `yyyy`, `MM` and `dd` between fixed separators. The text is brought into ISO
+    order and cast, which is several times faster than a date formatter.
     """
     trimmed = F.trim(text)
 
-    def attempt(layout: str) -> Column:
-        fields = [F.substring(trimmed, layout.index(field) + 1, len(field)) for field in _FIELDS]
-        iso = trimmed if layout == ISO_DATE else F.concat_ws("-", *fields)
-        return F.when(has_layout(text, layout) & (fields[0] != "0000"), iso.try_cast("date"))
+    def in_iso_order(layout: str) -> Column:
+        pattern = re.sub("|".join(_FIELDS), lambda field: _FIELDS[field[0]], re.escape(layout))
+        reordered = F.regexp_replace(trimmed, pattern, "${year}-${month}-${day}")
+        return F.when(matches(trimmed, pattern), trimmed if layout == ISO_DATE else reordered)
 
-    return F.coalesce(*map(attempt, layouts))
+    return F.coalesce(*map(in_iso_order, layouts)).try_cast("date")
 
 
 def month_start(date: Column | str) -> Column:

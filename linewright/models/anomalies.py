@@ -2,7 +2,8 @@
 
 A *trait* is one value seen in the light of another, such as the price given the product. Its
 *surprise* says, in bits, how much rarer the line's value is in the ledger than the usual value for
-that context. A context that the ledger lacks gives no evidence and no surprise.
+that context. A context that the ledger lacks, or a number that a line has none of, gives no
+evidence and no surprise.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -78,15 +79,13 @@ def _traits(lines: DataFrame) -> DataFrame:
     }
     return lines.select(
         KEY, "order_id", "product_id", named_rows(["trait", "context", "value"], rows)
-    )
+    ).dropna(subset="value")
 
 
 def _learn(ledger: DataFrame) -> DataFrame:
     value = F.col("value")
-    vouched = F.when(
-        (F.col("trait") < len(_graded_traits())) & value.isNotNull(),
-        F.sequence(value - 1, value + 1),
-    ).otherwise(F.array(value))
+    is_graded = F.col("trait") < len(_graded_traits())
+    vouched = F.when(is_graded, F.sequence(value - 1, value + 1)).otherwise(F.array(value))
     return (
         _traits(ledger)
         .groupBy("trait", "context", "value")

@@ -63,24 +63,27 @@ def _months_ahead(horizon: int) -> Column:
 def _pattern(history: DataFrame, horizon: int) -> DataFrame:
     """Per kind and month ahead, the expected total as a `factor` of the whole history's total.
 
-    Least squares on the logarithm of at most `HISTORY_MONTHS` monthly totals, with one slope and
-    an intercept per calendar month. A calendar month without history gets the mean intercept.
+    The fit sees at most `HISTORY_MONTHS` monthly totals. Growth is the median change from one year
+    to the next, and a calendar month's level is its median once growth is taken out, so a single
+    freak month moves neither. A calendar month without history gets the median of all months.
     """
-    season, kind = Window.partitionBy("kind", "season"), Window.partitionBy("kind")
-    ahead, log_total = F.col("ahead"), F.col("log_total")
-    slope = F.try_divide(F.sum(F.col("offset") * log_total).over(kind), F.col("spread"))
+    ahead, log_total = F.col("ahead"), F.log("total")
+    same_season = Window.partitionBy("kind", F.pmod(ahead, F.lit(12))).orderBy(ahead)
+
+    def since_last_time(value: Column) -> Column:
+        return value - F.lag(value).over(same_season)
+
+    growth = F.coalesce(F.median("change").over(Window.partitionBy("kind")), F.lit(0.0))
     limit = F.lit(_MAX_MONTHLY_GROWTH)
-    intercept = log_total - F.col("slope") * ahead
-    own_season = F.when(F.col("season") == F.col("target") % 12, intercept)
-    expected = F.coalesce(F.avg(own_season), F.avg(intercept)) + F.max("slope") * F.col("target")
+    distance = F.col("target") - ahead
+    projected = log_total + F.col("growth") * distance
+    expected = F.coalesce(F.median(F.when(distance % 12 == 0, projected)), F.median(projected))
     return (
         history.groupBy("kind", "ahead")
         .agg(F.sum("sales").alias("total"))
         .where(F.col("total") > 0)
-        .withColumns({"season": F.pmod(ahead, F.lit(12)), "log_total": F.log("total")})
-        .withColumn("offset", ahead - F.avg(ahead).over(season))
-        .withColumn("spread", F.sum(F.col("offset") ** 2).over(kind))
-        .withColumn("slope", F.greatest(-limit, F.least(limit, F.coalesce(slope, F.lit(0.0)))))
+        .withColumn("change", since_last_time(log_total) / since_last_time(ahead))
+        .withColumn("growth", F.greatest(-limit, F.least(limit, growth)))
         .withColumn("target", _months_ahead(horizon))
         .groupBy("kind", "target")
         .agg((F.exp(expected) / F.sum("total")).alias("factor"))

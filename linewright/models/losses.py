@@ -17,7 +17,10 @@ from linewright.sources.warehouse import Snapshot, Warehouse
 CURVE = "loss_model_curve"
 
 # Cost tables from the coarsest to the finest. Each refines the estimate of the one before.
-_COST_TABLES = {"sub_category": "loss_model_sub_categories", "product_id": "loss_model_products"}
+_COST_TABLES = {
+    "loss_model_sub_categories": ("sub_category",),
+    "loss_model_products": ("sub_category", "product_id"),
+}
 
 # Shares are summed as whole millionths, so the model doesn't depend on the order of additions.
 _MILLION = 1_000_000
@@ -41,7 +44,7 @@ def train_loss_model(lines: DataFrame, warehouse: Warehouse) -> Snapshot:
 
     with warehouse.release() as release:
         release.write_all(
-            {table: examples.groupBy(key).agg(*costs) for key, table in _COST_TABLES.items()}
+            {table: examples.groupBy(*keys).agg(*costs) for table, keys in _COST_TABLES.items()}
         )
         curve = {"usual_cost": usual_cost, "slope": None, "intercept": None, "constant": None}
         if overall.loss_rate in (None, 0, 1):
@@ -70,8 +73,8 @@ def _with_headroom(lines: DataFrame, model: Snapshot, usual_cost: float) -> Data
         return F.coalesce(blend, estimate)
 
     lines = lines.withColumn("estimate", F.lit(usual_cost))
-    for key, table in _COST_TABLES.items():
-        known = Lookup(model.read(table).dropna(), [key], stored=True).join(lines, "left")
+    for table, keys in _COST_TABLES.items():
+        known = Lookup(model.read(table), keys, stored=True).join(lines, "left")
         lines = known.withColumn("estimate", refined(F.col("estimate"))).select(*lines.columns)
     return lines.withColumn("headroom", 1 - F.col("discount") - F.col("estimate") / _MILLION)
 

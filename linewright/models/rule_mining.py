@@ -78,15 +78,15 @@ def _bound_candidates(ledger: DataFrame) -> DataFrame:
         ends = F.percentile_approx(number.cast("double"), list(_RANGE_QUANTILES))
         return F.floor(ends[0]), F.ceil(ends[1])
 
-    def extremes(number: Column) -> tuple[Column, Column]:
-        return F.min(number).cast("long"), F.max(number).cast("long")
+    def roomy_bounds(number: Column) -> tuple[Column, Column]:
+        return F.ceil(F.min(number) / 2), F.max(number).cast("long") * 2
 
     unbounded = (F.lit(None).cast("long"),) * 2
     settings = [
         *((name, "required", unbounded) for name in VALUE_COLUMNS),
         *((name, "range", bounds(F.col(name))) for name in cleaning.NUMBER_FORMATS),
         *(
-            (name, "length", extremes(F.length(F.trim(known_value(F.col(name))))))
+            (name, "length", roomy_bounds(F.length(F.trim(known_value(F.col(name))))))
             for name in cleaning.TEXT_COLUMNS
         ),
     ]
@@ -127,7 +127,9 @@ def _dependencies(text: DataFrame) -> DataFrame:
             F.lit("dependency").alias("rule_kind"),
             F.col("key_column").alias("depends_on"),
         )
-        .agg(F.sum("line_items").alias("rows_checked"), F.sum("deviating_lines").alias("violations"))
+        .agg(
+            F.sum("line_items").alias("rows_checked"), F.sum("deviating_lines").alias("violations")
+        )
     )
 
 
@@ -136,6 +138,10 @@ def _likely_dependencies(text: DataFrame) -> list[tuple[str, str]]:
 
     Keys with a single line prove nothing and are left out. One row per determinant is collected.
     """
+
+    def two_lines_agree(name: str) -> Column:
+        return (F.min_by(name, "draw") == F.max_by(name, "draw")).alias(name)
+
     digests = text.select(
         draw(DEFAULT_SEED, "dependencies", KEY).alias("draw"),
         *(F.xxhash64(name).alias(name) for name in _DESCRIPTIVE),
@@ -144,10 +150,7 @@ def _likely_dependencies(text: DataFrame) -> list[tuple[str, str]]:
     agreement = (
         digests.select("*", keys)
         .groupBy("determinant", "key")
-        .agg(
-            F.count("*").alias("lines"),
-            *((F.min_by(name, "draw") == F.max_by(name, "draw")).alias(name) for name in _DESCRIPTIVE),
-        )
+        .agg(F.count("*").alias("lines"), *map(two_lines_agree, _DESCRIPTIVE))
         .where(F.col("lines") > 1)
         .groupBy("determinant")
         .agg(*(F.avg(F.col(name).cast("int")).alias(name) for name in _DESCRIPTIVE))

@@ -26,7 +26,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     identical copies apart, so that exactly one is spared without ranking them in one task.
     """
     repeated = Lookup(keys.repeated_keys(raw, KEY).withColumn("repeated", F.lit(True)), [KEY])
-    judged = cleaning.convert_lines(repeated.join(spread(raw, KEY), "left"), keep_raw=True).select(
+    judged = cleaning.convert_lines(repeated.join(spread(raw), "left"), keep_raw=True).select(
         KEY, "raw.*", "repeated", cleaning.rejection_reason().alias("reason")
     )
     suspects = pin(
@@ -43,7 +43,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 def repair_log(raw: DataFrame) -> DataFrame:
     """Each distinct cell that cleaning changes on a survivor, with its value before and after."""
-    rows = cleaning.survivors(spread(raw, KEY), keep_raw=True)
+    rows = cleaning.survivors(spread(raw), keep_raw=True)
     repaired = {name: _is_repaired(name) for name in VALUE_COLUMNS}
     cells = {
         name: (f"raw.{name}", F.col(name).cast("string"), repaired[name]) for name in VALUE_COLUMNS
@@ -103,7 +103,7 @@ def key_gaps(raw: DataFrame) -> DataFrame:
     gap is identified by the number of clean keys below it, and its length costs nothing.
     """
     key = F.col(KEY)
-    rows = cleaning.convert_lines(spread(raw, KEY).where(key >= 0))
+    rows = cleaning.convert_lines(spread(raw).where(key >= 0))
     blocks = rows.groupBy(keys.block_of(key).alias("block")).agg(
         F.bit_or(keys.bit_of(key)).alias("seen"),
         F.bit_or(F.when(cleaning.is_survivor(), keys.bit_of(key)).otherwise(0)).alias("clean"),

@@ -32,7 +32,7 @@ def sales_cube(lines: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) ->
 
     def roll_up(df: DataFrame, allowed: Column) -> DataFrame:
         subset = F.col("subset")
-        kept = {name: F.when(subset.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
+        kept = {name: F.when(subset.bitwiseAND(bits[name]) == 0, F.col(name)) for name in bits}
         return (
             df.withColumn("subset", F.explode(F.lit(list(range(1 << len(bits))))))
             .where(subset.bitwiseAND(allowed) == subset)

@@ -37,14 +37,10 @@ class Check:
 
     tests: Mapping[str, CellTest]
 
-    def met_by(self, value: Callable[[str], Column]) -> Column:
-        """Whether the check is met, given a function from column names to values."""
-        return holds(any_of(test(value(name)) for name, test in self.tests.items()))
-
     @cached_property
     def met(self) -> Column:
         """Whether a raw row meets the check."""
-        return self.met_by(F.col)
+        return holds(any_of(test(F.col(name)) for name, test in self.tests.items()))
 
 
 def is_negative_amount(text: Column) -> Column:

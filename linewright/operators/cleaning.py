@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from linewright.distributed.keys import repeated_keys
-from linewright.distributed.lookup import Lookup
-from linewright.distributed.rows import ascending, filter_computed, first_rows, is_small, spread
+from linewright.distributed.lookup import only_where_needed
+from linewright.distributed.rows import ascending, filter_computed, first_rows, spread
 from linewright.functions.dates import ISO_DATE, MONTH_FIRST, YEAR_FIRST, has_layout, parse_date
 from linewright.functions.logic import all_of, any_of, first_name_where, holds
 from linewright.functions.numbers import NumberFormat
@@ -68,15 +68,12 @@ def convert_lines(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     return raw.withColumns(columns)
 
 
-def faults(value: Callable[[str], Column] = F.col) -> dict[str, Column]:
-    """What keeps a converted row from surviving, most basic first.
-
-    `value` gives the converted value of a column.
-    """
+def faults() -> dict[str, Column]:
+    """What keeps a converted row from surviving, most basic first."""
     return {
-        "bad_row_id": ~holds(value(KEY) >= 0),
-        **{f"bad_{name}": value(name).isNull() for name in [*NUMBER_FORMATS, *DATE_LAYOUTS]},
-        "ship_before_order": value("ship_date") < value("order_date"),
+        "bad_row_id": ~holds(F.col(KEY) >= 0),
+        **{f"bad_{name}": F.isnull(name) for name in [*NUMBER_FORMATS, *DATE_LAYOUTS]},
+        "ship_before_order": F.col("ship_date") < F.col("order_date"),
     }
 
 
@@ -116,19 +113,17 @@ def clean_orders(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     `within` names columns that split `raw` into extracts, which are cleaned independently.
 
-    Most keys occur once and leave nothing to choose. A job over the keys alone finds the repeated
-    ones. If they are few enough to broadcast, only their rows are shuffled, and the other rows
-    convert just the columns that the caller goes on to use. Otherwise all rows are shuffled, once.
+    Most keys occur once and leave nothing to choose. Where possible, their rows skip the shuffle
+    and convert only the columns that the caller goes on to use.
     """
     keys = [*within, KEY]
-    lines = raw.select(*within, *LINE_COLUMNS)
-    if is_small(lines):
-        return dedupe_by_key(survivors(spread(lines, *keys)), keys)
-    repeated = Lookup(repeated_keys(lines, *keys), keys)
-    if not repeated.is_small:
-        return dedupe_by_key(survivors(lines), keys)
-    chosen = dedupe_by_key(survivors(repeated.join(lines, "semi")), keys)
-    return survivors(repeated.join(lines, "anti")).unionByName(chosen)
+    lines = spread(raw.select(*within, *LINE_COLUMNS))
+    return only_where_needed(
+        lines,
+        repeated_keys(lines, *keys),
+        work=lambda rows: dedupe_by_key(survivors(rows), keys),
+        shortcut=survivors,
+    )
 
 
 def stage_as_text(typed: DataFrame) -> DataFrame:

@@ -7,77 +7,71 @@ from pyspark.sql import functions as F
 
 from linewright.distributed.rows import spread
 from linewright.functions.logic import any_of, named_rows
+from linewright.functions.numbers import whole_total
 from linewright.operators import cleaning
 from linewright.operators.checks import ROW_CHECKS
 from linewright.operators.defects import INJECTED_MARKERS, STANDARD_DEFECTS, Defect
-from linewright.schema import KEY, VALUE_COLUMNS
-
-_COUNTS = ("eligible_rows", "detected_rows", "restored_rows")
+from linewright.schema import KEY, TYPED_SCHEMA, VALUE_COLUMNS
 
 
 def detection_coverage(typed: DataFrame, defects: Sequence[Defect] = STANDARD_DEFECTS) -> DataFrame:
     """Apply each defect alone to every eligible line, and count what happens.
 
     A damaged line is *detected* if it meets a check that the sound line doesn't, and *restored*
-    if cleaning gives the same result for both. A defect changes one cell, so only that cell is
-    checked and cleaned again, and all defects share one scan.
+    if cleaning gives the same result for both. A defect changes one cell, so equal cells are
+    counted first, and each distinct one is damaged, checked and cleaned only once.
     """
-    marker = F.lit(INJECTED_MARKERS.index("N/A"))
-    damaged = {defect.name: defect for defect in defects if defect.damage}
-    texts = spread(typed, KEY).select(
-        KEY,
-        *(F.col(name).cast("string") for name in VALUE_COLUMNS),
-        *(defect.can_hit().alias(f"eligible {defect.name}") for defect in defects),
-        *(
-            defect.damage(F.col(defect.column), marker).alias(f"text {name}")
-            for name, defect in damaged.items()
-        ),
-    )
-    cleaned = texts.withColumns(
-        {
-            f"clean {KEY}": F.col(KEY),
-            **{f"clean {name}": cleaning.converted(name) for name in VALUE_COLUMNS},
-            **{
-                f"repaired {name}": cleaning.CONVERTERS[defect.column](F.col(f"text {name}"))
-                for name, defect in damaged.items()
-            },
-        }
-    ).withColumns(
-        {
-            "dropped": any_of(cleaning.faults(lambda name: F.col(f"clean {name}")).values()),
-            **{f"met {name}": check.met for name, check in ROW_CHECKS.items()},
-        }
-    )
-    counts = {}
-    for defect in defects:
-        eligible = F.col(f"eligible {defect.name}")
-        # A repeated line is always noticed by the key check and always removed.
-        outcomes = (_is_detected(defect), _is_restored(defect)) if defect.damage else (True, True)
-        counts[defect.name] = [F.count_if(eligible & outcome) for outcome in (True, *outcomes)]
-    return cleaned.agg(named_rows(["defect_type", *_COUNTS], counts))
+    counts = {defect.name: _outcome_counts(defect) for defect in defects}
+    names = ["defect_type", "eligible_rows", "detected_rows", "restored_rows"]
+    columns = sorted({defect.column for defect in defects})
+    return _sound_cells(typed, columns).agg(named_rows(names, counts))
 
 
-def _is_detected(defect: Defect) -> Column:
-    def text(name: str) -> Column:
-        return F.col(f"text {defect.name}" if name == defect.column else name)
-
-    newly_met = [
-        ~F.col(f"met {name}") & check.met_by(text)
-        for name, check in ROW_CHECKS.items()
-        if defect.column in check.tests
-    ]
-    return any_of([F.lit(False), *newly_met])
+def _sound_cells(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count cells by their text and by all else that decides a defect's outcome.
 
+    That is whether cleaning keeps the line, and which of the column's checks it meets already.
+    """
+    texts = {name: F.col(name).cast("string") for name in VALUE_COLUMNS}
+    cells = {
+        column: [
+            F.lit("") if column == KEY else F.col(column),
+            *(F.col(name) & (column in check.tests) for name, check in ROW_CHECKS.items()),
+        ]
+        for column in columns
+    }
+    cell = ["column_name", "text", *ROW_CHECKS]
+    return (
+        spread(typed)
+        .withColumns({"kept": cleaning.is_survivor(), **texts})
+        .withColumns({name: check.met for name, check in ROW_CHECKS.items()})
+        .select("kept", named_rows(cell, cells))
+        .groupBy("kept", *cell)
+        .count()
+    )
 
-def _is_restored(defect: Defect) -> Column:
-    def value(name: str) -> Column:
-        return F.col(f"repaired {defect.name}" if name == defect.column else f"clean {name}")
 
-    dropped = F.col("dropped")
-    same_value = value(defect.column).eqNullSafe(F.col(f"clean {defect.column}"))
-    if defect.column in (*cleaning.NUMBER_FORMATS, *cleaning.DATE_LAYOUTS):
-        dropped &= any_of(cleaning.faults(value).values())
-    return same_value | dropped
+def _outcome_counts(defect: Defect) -> list[Column]:
+    """Aggregates over `_sound_cells`: the eligible, the detected and the restored lines."""
+    sound = F.col("text")
+    value = sound.try_cast(TYPED_SCHEMA[defect.column].dataType)
+    # A repeated line is always noticed by the key check and always removed.
+    detected = restored = always = F.lit(True)
+    if defect.damage:
+        damaged = defect.damage(value, F.lit(INJECTED_MARKERS.index("N/A")))
+        newly_met = [
+            ~F.col(name) & check.tests[defect.column](damaged)
+            for name, check in ROW_CHECKS.items()
+            if defect.column in check.tests
+        ]
+        detected = any_of([~always, *newly_met])
+        convert = cleaning.CONVERTERS[defect.column]
+        restored = ~F.col("kept") | convert(damaged).eqNullSafe(convert(sound))
+    is_hit = (F.col("column_name") == defect.column) & defect.eligible(value)
+    return [
+        whole_total(F.when(is_hit, F.when(outcome, F.col("count"))))
+        for outcome in (always, detected, restored)
+    ]
 
 
 def compare_tables(

@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewright.distributed.lookup import only_where_needed
 from linewright.distributed.ordered import Groups, within_groups
 from linewright.distributed.rows import filter_computed, first_rows, spread, union_all
 from linewright.functions.logic import any_of, first_name_where, sum_of
@@ -35,7 +36,7 @@ def refusal_reason() -> Column:
 
 def usable_versions(feed: DataFrame) -> DataFrame:
     """The usable feed rows, cleaned, with their stamps."""
-    rows = cleaning.convert_lines(spread(feed, KEY))
+    rows = cleaning.convert_lines(spread(feed))
     return filter_computed(rows, is_usable()).select(*LINE_COLUMNS, *STAMP)
 
 
@@ -54,7 +55,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def open_ledger(lines: DataFrame) -> DataFrame:
-    """Typed lines in the form that `merge_versions` maintains.
+    """Typed lines in the form that `merge_feed` maintains.
 
     Next to its values, a line holds the stamp of its current version and, once it has been
     replaced, its `opening` values. The stamp keeps an older version from undoing a newer one in a
@@ -69,11 +70,18 @@ def open_ledger(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(ledger: DataFrame, versions: DataFrame) -> DataFrame:
-    """An open ledger after each line's newest version has replaced it or been added.
+def merge_feed(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """An open ledger after each line's newest usable version has replaced it or been added."""
+    versions = usable_versions(feed)
+    return only_where_needed(ledger, _keys_of(feed), lambda lines: _merge(lines, versions))
 
-    Both sides of the join have one row per key, however often a line was corrected.
-    """
+
+def _keys_of(feed: DataFrame) -> DataFrame:
+    return feed.select(KEY).distinct()
+
+
+def _merge(ledger: DataFrame, versions: DataFrame) -> DataFrame:
+    """Both sides of the join have one row per key, however often a line was corrected."""
     offers = latest_versions(versions).select(KEY, F.struct(*VALUE_COLUMNS, *STAMP).alias("offer"))
     offered_stamp = F.struct(*(F.col(f"offer.{name}") for name in STAMP))
     is_opening_line = F.col("action").isNotNull() & F.col("feed_id").isNull()
@@ -112,8 +120,17 @@ def version_history(lines: DataFrame, feed: DataFrame) -> DataFrame:
             .with_next("valid_to", F.col("changed_at"))
         )
 
-    versions = union_all([lines, usable_versions(feed)])
-    return within_groups(versions, [KEY], STAMP, number_changes, sized_by=feed).select(
+    def with_feed(opening: DataFrame) -> DataFrame:
+        versions = opening.unionByName(usable_versions(feed))
+        return within_groups(versions, [KEY], STAMP, number_changes, sized_by=feed)
+
+    def untouched(opening: DataFrame) -> DataFrame:
+        return opening.withColumns(
+            {"running_versions": F.lit(1), "all_versions": F.lit(1), "valid_to": F.lit(None)}
+        )
+
+    stamped = open_ledger(lines).select(*LINE_COLUMNS, *STAMP)
+    return only_where_needed(stamped, _keys_of(feed), with_feed, untouched).select(
         KEY,
         F.col("running_versions").cast("int").alias("version_no"),
         F.col("changed_at").alias("valid_from"),

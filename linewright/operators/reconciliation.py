@@ -21,7 +21,7 @@ from linewright.functions.numbers import (
 )
 from linewright.functions.text import matches
 from linewright.operators import cleaning
-from linewright.schema import AMOUNT, EXACT_TOTAL, KEY
+from linewright.schema import AMOUNT, EXACT_TOTAL
 
 _AMOUNTS = ("sales", "profit")
 
@@ -58,7 +58,7 @@ def business_summary(raw: DataFrame, clean: DataFrame) -> DataFrame:
 def reconciliation_bridge(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """The steps from the dirty totals to the clean ones. The first five add up to the sixth."""
     # A parseable amount has a minus only as its sign.
-    marked = spread(raw, KEY).withColumns(
+    marked = spread(raw).withColumns(
         {
             "negated": F.col("sales").contains("-"),
             **{f"dirty_{name}": dirty_amount(name) for name in _AMOUNTS},
@@ -123,7 +123,7 @@ def run_summary(raw: DataFrame, quality: DataFrame, clean: DataFrame | None) ->
     bare = strip_currency(F.col("sales"))
     amount = F.when(matches(bare, _ANY_NUMBER), bare.try_cast(_FINE_AMOUNT))
     parts = [
-        raw.agg(F.count("*").alias("raw_rows"), rounded(F.sum(amount)).alias("dirty_sales")),
+        raw.agg(F.count("*").alias("raw_rows"), rounded(F.try_sum(amount)).alias("dirty_sales")),
         quality.agg(F.sum("issue_count").alias("dq_found")),
     ]
     if clean is None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewright.functions.dates import month_label, month_start
@@ -19,11 +19,12 @@ _COUNTED = {"orders": "order_id", "customers": "customer_id"}
 
 def monthly_sketches(lines: DataFrame) -> DataFrame:
     """Per region and month: the line count, and HyperLogLog sketches of orders and customers."""
-    # A sketch ignores the empty string, which is an id like any other here; its hash isn't empty.
-    sketches = (
-        F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS).alias(name)
-        for name, column in _COUNTED.items()
-    )
+
+    def sketch(column: str) -> Column:
+        # A sketch would skip the empty string, which is an id like any other, but not its hash.
+        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)
+
+    sketches = (sketch(column).alias(name) for name, column in _COUNTED.items())
     return lines.groupBy("region", month_start("order_date").alias("month")).agg(
         F.count("*").alias("line_items"), *sketches
     )

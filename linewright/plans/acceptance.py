@@ -36,7 +36,7 @@ def check_run(spark: SparkSession, output_dir: str) -> DataFrame:
     breaches = LINE_CONSTRAINTS.breaches()
     faulty = any_of(breaches[name] for name in _VALUE_RULES).cast("int")
     lines = sum_with_repeats(clean, KEY, "repeats", {"rows": F.lit(1), "faulty": faulty})
-    usable = survivors(spread(run.read(outputs.RAW), KEY))
+    usable = survivors(spread(run.read(outputs.RAW)))
     keys = sum_with_repeats(usable, KEY, "repeats", {"rows": F.lit(1)})
     sales = run.read(outputs.RECONCILIATION).where(F.col("metric_name") == "total_sales")
 
@@ -46,7 +46,7 @@ def check_run(spark: SparkSession, output_dir: str) -> DataFrame:
             actual={"row_count": "rows", "value_rules": "faulty", "unique_key": "repeats"},
             expected=dict.fromkeys(_LINE_CHECKS, "rows"),
         ),
-        _figures(keys, {}, {"row_count": F.col("rows") - F.col("repeats")}),
+        _figures(keys, actual={}, expected={"row_count": F.col("rows") - F.col("repeats")}),
         _figures(
             run.read("kpi_summary"),
             actual={f"kpi_{name}": f"total_{name}" for name in ("orders", "sales", "profit")},
@@ -61,9 +61,10 @@ def check_run(spark: SparkSession, output_dir: str) -> DataFrame:
                 "kpi_profit": rounded(F.sum("profit")),
             },
         ),
-        *(_figures(run.read(name), {check: "line_items"}, {}) for check, name in _LINE_CHECKS.items()),
         _figures(sales, {_MUST_DIFFER: "dirty_value"}, {_MUST_DIFFER: "clean_value"}),
     ]
+    for check, report in _LINE_CHECKS.items():
+        figures.append(_figures(run.read(report), actual={check: "line_items"}, expected={}))
     is_equal = F.col("actual") == F.col("expected")
     return (
         union_all(figures)

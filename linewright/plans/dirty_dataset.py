@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from linewright.distributed.sampling import DEFAULT_SEED
 from linewright.functions.logic import named_rows
-from linewright.functions.numbers import whole_total
 from linewright.operators import defects as injection
 from linewright.operators.cleaning import clean_orders, stage_as_text
 from linewright.operators.coverage import compare_tables

@@ -1,6 +1,6 @@
 """Jobs that bring the stored ledger and its monthly trend up to date from the feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewright.distributed.lookup import Lookup
@@ -10,6 +10,7 @@ from linewright.functions.numbers import exact_total, rounded, whole_total
 from linewright.operators import feed as versions
 from linewright.operators import measures
 from linewright.operators.cleaning import clean_orders
+from linewright.schema import KEY
 from linewright.sources.scratch import pin
 from linewright.sources.warehouse import Warehouse
 
@@ -36,7 +37,7 @@ def merge_feed(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
         unusable = versions.unusable_rows(feed)
         if FEED_QUARANTINE in release:
             unusable = unusable.join(release.read(FEED_QUARANTINE), "feed_id", "anti")
-        merged = versions.merge_versions(release.read(LEDGER), versions.usable_versions(feed))
+        merged = versions.merge_feed(release.read(LEDGER), feed)
         ledger, _ = release.write_all({LEDGER: merged}, append={FEED_QUARANTINE: unusable})
     return ledger
 
@@ -67,12 +68,11 @@ def refresh_trend(lines: DataFrame, feed: DataFrame, warehouse: Warehouse) -> Da
     opening trend. Returns every month, with its change against that opening trend.
     """
     if TREND not in warehouse.snapshot():
-        opening = _monthly_totals(lines.withColumn("month", month_start("order_date")))
+        opening = _monthly_totals(_trend_facts(lines))
         kept = {f"opening_{name}": F.col(name) for name in ("line_items", "sales")}
         warehouse.write(TREND, opening.withColumns({**kept, "touched": F.lit(False)}))
 
-    merged = versions.merge_versions(versions.open_ledger(lines), versions.usable_versions(feed))
-    trend = warehouse.write(TREND, _restate(warehouse.read(TREND), merged))
+    trend = warehouse.write(TREND, _restate(warehouse.read(TREND), lines, feed))
     return trend.select(
         month_label("month").alias("month"),
         "orders",
@@ -90,30 +90,25 @@ def _monthly_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("month").agg(measures.orders(), measures.line_items(), *sums)
 
 
-def _restate(trend: DataFrame, merged: DataFrame) -> DataFrame:
-    lines = pin(
-        merged.select(
-            month_start("order_date").alias("month"),
-            month_start("opening.order_date").alias("opening_month"),
-            "action",
-            "order_id",
-            "sales",
-            "profit",
-        )
-    )
-    touched = (
-        lines.where(F.col("action") != "unchanged")
-        .select(F.explode(F.array("month", "opening_month")).alias("month"))
-        .dropna()
-        .distinct()
-    )
+def _trend_facts(lines: DataFrame, *more: Column) -> DataFrame:
+    month = month_start("order_date").alias("month")
+    return lines.select(KEY, month, "order_id", "sales", "profit", *more)
+
+
+def _restate(trend: DataFrame, lines: DataFrame, feed: DataFrame) -> DataFrame:
+    merged = versions.merge_feed(versions.open_ledger(lines), feed)
+    moved_from = month_start("opening.order_date").alias("moved_from")
+    changes = pin(_trend_facts(merged.where(F.col("action") != "unchanged"), moved_from))
+    either_month = F.explode(F.array("month", "moved_from")).alias("month")
+    touched = changes.select(either_month).dropna().distinct()
     # A month restated earlier is redone too, as a later version may have undone its correction.
     # There is at most one row per calendar month to broadcast.
     stale = F.broadcast(touched.unionByName(trend.where("touched").select("month")))
     opening = trend.join(stale, "month", "semi").select(
         "month", "opening_line_items", "opening_sales"
     )
-    current = _monthly_totals(lines.join(stale, "month", "semi"))
+    unchanged = _trend_facts(lines).join(stale, "month", "semi").join(changes, KEY, "anti")
+    current = _monthly_totals(union_all([unchanged, changes]))
     counts = ("orders", "line_items", "opening_line_items")
     amounts = ("sales", "profit", "opening_sales")
     restated = (

@@ -26,10 +26,10 @@ class StoppingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.root.path)
         self._stage = stage
 
-    def _commit(self, number: int, release: Release) -> None:
+    def commit(self, number: int, release: Release) -> None:
         if self._stage in release.notes["run"]["finished"]:
             raise Stopped(self._stage)
-        super()._commit(number, release)
+        super().commit(number, release)
 
 
 def stop_and_restart(raw: DataFrame, warehouse: Warehouse, stage: str = "clean") -> DataFrame:
@@ -42,7 +42,8 @@ def stop_and_restart(raw: DataFrame, warehouse: Warehouse, stage: str = "clean")
     for attempt, target in enumerate([StoppingWarehouse(warehouse, stage), warehouse], start=1):
         with suppress(Stopped):
             ReportingRun(target, run_id).build_tables(lambda out: out.write(outputs.RAW, raw))
-        counts.append(_row_counts(warehouse.snapshot()).select(F.lit(attempt).alias("attempt"), "*"))
+        found = _row_counts(warehouse.snapshot())
+        counts.append(found.select(F.lit(attempt).alias("attempt"), "*"))
     return union_all(counts)
 
 

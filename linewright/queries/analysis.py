@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewright.distributed.rows import spread
 from linewright.operators import baskets, breakdowns, sketches, trends
 from linewright.sources.tables import LEDGER
 from linewright.sources.warehouse import Warehouse
@@ -12,7 +11,7 @@ SKETCHES = "monthly_sketches"
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report measures for every combination of year, region, segment and category."""
-    return breakdowns.sales_cube(spread(LEDGER.read(spark, data_dir), "order_id"))
+    return breakdowns.sales_cube(LEDGER.read(spark, data_dir))
 
 
 def top_products_per_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,8 +88,8 @@ def stream_order_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Assemble arriving lines into bursts of work on an order."""
-    job = sessions.order_activity(FEED.read_stream(spark, data_dir))
-    return sessions.order_sessions(job.catch_up(Warehouse(spark, output_dir)))
+    job = sessions.order_sessions(FEED.read_stream(spark, data_dir))
+    return sessions.current_sessions(job.catch_up(Warehouse(spark, output_dir)))
 
 
 def stream_sales_by_region(

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewright.distributed.rows import spread
 from linewright.operators import checks, constraints, profiling, sketches
 from linewright.operators.cleaning import clean_orders
 from linewright.operators.rules import check_rules
@@ -14,7 +13,7 @@ from linewright.sources.warehouse import Warehouse
 
 def dq_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the ten kinds of defects in the raw table, and store the summary."""
-    summary = checks.dq_summary(spread(RAW_LINES.read(spark, data_dir), KEY))
+    summary = checks.dq_summary(RAW_LINES.read(spark, data_dir))
     return Warehouse(spark, output_dir).write(outputs.QUALITY, summary)
 
 
@@ -113,12 +112,12 @@ def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stewards' rules on the raw table and judge each by its tolerance."""
-    return check_rules(spread(RAW_LINES.read(spark, data_dir), KEY), RULES.read(spark, data_dir))
+    return check_rules(RAW_LINES.read(spark, data_dir), RULES.read(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column: nulls, markers, padding, distinct values and lengths."""
-    return profiling.column_profile(spread(RAW_LINES.read(spark, data_dir), "order_id"))
+    return profiling.column_profile(RAW_LINES.read(spark, data_dir))
 
 
 def value_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,4 +147,4 @@ def _one_check(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _only_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return constraints.typed_without_repair(spread(RAW_LINES.read(spark, data_dir), KEY))
+    return constraints.typed_without_repair(RAW_LINES.read(spark, data_dir))

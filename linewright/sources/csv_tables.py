@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linewright.functions.csv import DIALECT, READ_DIALECT
+from linewright.functions.csv import READ_DIALECT, WRITE_DIALECT
 from linewright.schema import RAW_SCHEMA
 
 # Files of this many ordinary lines are small enough to be loaded again without a shuffle.
@@ -33,7 +33,7 @@ def read_csv(
 
 def write_csv(df: DataFrame, empty_folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write headed CSV files in no particular order. A limit of 0 rows means no limit."""
-    writer = df.write.options(**DIALECT, maxRecordsPerFile=rows_per_file)
+    writer = df.write.options(**WRITE_DIALECT, maxRecordsPerFile=rows_per_file)
     writer.mode("append").csv(empty_folder, header=True, lineSep="\n")
 
 

@@ -5,19 +5,38 @@ loses them. What an application wrote is removed when it ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewright.sources.files import Location
+from linewright.sources.files import Location, NewFolder
+
+_scope: ContextVar[NewFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that every executor can reach."""
+    if scope := _scope.get():
+        return scope.new_folder().path
     folder = Location(spark, _checkpoint_root(spark)).new_folder()
     folder.remove_on_exit()
     return folder.path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's scratch folders when it ends, as a long-running stream must."""
+    folder = Location(spark, _checkpoint_root(spark)).new_folder()
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute `df` once, as a table in scratch space, and cut its lineage.
 

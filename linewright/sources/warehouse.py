@@ -133,7 +133,7 @@ class Warehouse:
         except Exception:
             release.discard()
             raise
-        self._commit(count + 1, release)
+        self.commit(count + 1, release)
 
     def superseded(self) -> list[str]:
         """Folders that the current release doesn't use. Ask while no job is writing."""
@@ -147,7 +147,8 @@ class Warehouse:
         )
         return [path for path in found if path not in current]
 
-    def _commit(self, number: int, release: Release) -> None:
+    def commit(self, number: int, release: Release) -> None:
+        """The one step that makes a release visible. It fails if the number is taken."""
         content = {"outputs": release.outputs, "notes": release.notes}
         self._release_file(number).create_whole(json.dumps(content))
 

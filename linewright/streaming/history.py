@@ -1,0 +1,19 @@
+"""Fetching the stored rows that an increment concerns."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linewright.distributed.lookup import Lookup
+
+
+def rows_sharing_keys(history: DataFrame, increment: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `history` whose keys occur in a stored increment. The first key is never null.
+
+    Corrections cluster around recent keys, so the range of the first key lets Parquet skip most of
+    the history. An increment of ordinary size is broadcast, and the rest doesn't move either.
+    """
+    least, greatest = increment.agg(F.min(keys[0]), F.max(keys[0])).first()
+    nearby = history.where(F.col(keys[0]).between(least, greatest))
+    return Lookup(increment.select(*keys).distinct(), keys).join(nearby, "semi")

@@ -8,7 +8,6 @@ lines there leaves or reaches zero. Stored history is only ever looked up and ap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewright.distributed.lookup import Lookup
 from linewright.distributed.rows import union_all
 from linewright.functions.logic import named_rows
 from linewright.functions.numbers import exact_total, percent, rounded, whole_total
@@ -16,6 +15,7 @@ from linewright.operators.feed import STAMP, latest_versions, open_ledger, usabl
 from linewright.schema import KEY
 from linewright.sources.scratch import pin
 from linewright.sources.warehouse import Release, Snapshot, Warehouse
+from linewright.streaming.history import rows_sharing_keys
 from linewright.streaming.runner import StreamJob
 
 REPORT = "live_sales_by_region"
@@ -23,7 +23,7 @@ REPORT = "live_sales_by_region"
 _VERSIONS = "counted_versions"
 _ORDER_CHANGES = "region_order_changes"
 _FACTS = ("region", "order_id", "sales", "profit")
-_ORDER = ("region", "order_id")
+_ORDER = ("order_id", "region")
 
 
 def open_report(lines: DataFrame, warehouse: Warehouse) -> None:
@@ -52,14 +52,14 @@ def current_report(snapshot: Snapshot) -> DataFrame:
 
 def _apply(release: Release, rows: DataFrame) -> None:
     moves = _replacements(release.read(_VERSIONS), usable_versions(rows))
-    signed = {sign: [f"{side}.{name}" for name in _FACTS] for sign, side in ((1, "new"), (-1, "old"))}
+    signed = {1: [f"new.{name}" for name in _FACTS], -1: [f"old.{name}" for name in _FACTS]}
     entries = moves.select(named_rows(["sign", *_FACTS], signed)).where(F.isnotnull("order_id"))
     history = release.read(_ORDER_CHANGES)
     _, changes = release.write_all(
         {}, append={_VERSIONS: moves.select(KEY, "new.*"), _ORDER_CHANGES: _per_order(entries)}
     )
 
-    earlier = Lookup(changes.select(*_ORDER), _ORDER, stored=True).join(history, "semi")
+    earlier = rows_sharing_keys(history, changes, _ORDER)
     before = whole_total("lines_before")
     after = before + F.sum("line_items")
     differences = (
@@ -76,15 +76,16 @@ def _replacements(counted: DataFrame, arrived: DataFrame) -> DataFrame:
     def newest(versions: DataFrame, name: str) -> DataFrame:
         return latest_versions(versions).select(KEY, F.struct(*STAMP, *_FACTS).alias(name))
 
-    offers = Lookup(newest(arrived, "new"), [KEY])
-    pairs = offers.table.join(newest(offers.join(counted, "semi"), "old"), KEY, "left")
+    offers = pin(newest(arrived, "new"))
+    pairs = offers.join(newest(rows_sharing_keys(counted, offers, [KEY]), "old"), KEY, "left")
     return pin(pairs.where(F.col("old").isNull() | (F.col("new") > F.col("old"))))
 
 
 def _per_order(entries: DataFrame) -> DataFrame:
     sign = F.col("sign")
     signed = {"line_items": sign, **{name: sign * F.col(name) for name in ("sales", "profit")}}
-    return entries.withColumns(signed).groupBy(*_ORDER).agg(*_sums())
+    orders = entries.withColumns(signed).groupBy(*_ORDER).agg(*_sums())
+    return orders.sortWithinPartitions(*_ORDER)
 
 
 def _per_region(parts: DataFrame) -> DataFrame:

@@ -12,12 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from linewright.sources.scratch import scratch_scope
 from linewright.sources.warehouse import Release, Snapshot, Warehouse
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and what to publish for each of its increments."""
+    """A stream, and what to publish for each of its increments.
+
+    `apply` finds the increment's number in the release's notes, under the job's name.
+    """
 
     name: str
     stream: DataFrame
@@ -45,6 +49,6 @@ class StreamJob:
             # Stateful operators commit their state only if the increment is read to its end.
             rows.write.format("noop").mode("append").save()
             return
-        with warehouse.release() as release:
-            self.apply(release, rows)
+        with scratch_scope(warehouse.spark), warehouse.release() as release:
             release.notes[self.name] = number
+            self.apply(release, rows)

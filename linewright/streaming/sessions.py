@@ -1,8 +1,8 @@
 """Bursts of work on an order, assembled from feed rows that arrive in any order.
 
-A late row can unite two sessions, so no session is ever final. The stream therefore keeps
-*slots*: summaries of an order's activity in periods as long as the session gap. A slot never holds
-a gap, and slots only grow, so they can be appended. Sessions are read off them on demand.
+A late row can unite two sessions, so no session is ever final. The stream keeps *slots*: summaries
+of an order's activity in periods as long as the session gap, so that no slot holds a gap. Each
+increment adds its slots and restates the sessions of just the orders that it touches.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,25 +14,46 @@ from linewright.functions.logic import holds
 from linewright.functions.text import normal_id
 from linewright.schema import KEY
 from linewright.sources.warehouse import Release, Snapshot
+from linewright.streaming.history import rows_sharing_keys
 from linewright.streaming.runner import StreamJob
 
-ACTIVITY = "order_activity"
 SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
 
+_JOB = "order_sessions"
+_ACTIVITY = "order_activity"
+_RESTATEMENTS = "session_restatements"
 _SLOT = ("order_id", "slot")
 
 
-def order_activity(feed: DataFrame) -> StreamJob:
-    """Append, per order, slot and line, the number of rows and their first and last change."""
-    return StreamJob("order_activity", feed, _append_slots)
+def order_sessions(feed: DataFrame) -> StreamJob:
+    """Keep each order's sessions current. Rows without an order id are ignored."""
+    rows = feed.select(normal_id(F.col("order_id")).alias("order_id"), KEY, "changed_at")
+    return StreamJob(_JOB, rows.where(F.col("order_id") != ""), _restate)
 
 
-def order_sessions(snapshot: Snapshot) -> DataFrame:
-    """The sessions in all activity so far. `is_first` marks an order's first entry.
+def current_sessions(snapshot: Snapshot) -> DataFrame:
+    """The latest statement of every order's sessions. `is_first` marks its first entry."""
+    latest = F.max("increment").over(Window.partitionBy("order_id"))
+    stated = snapshot.read(_RESTATEMENTS).withColumn("latest", latest)
+    return stated.where(F.col("increment") == F.col("latest")).drop("increment", "latest")
 
-    The window sees one row per slot, so even the busiest order brings only 48 rows a day to it.
-    """
-    activity = snapshot.read(ACTIVITY)
+
+def _restate(release: Release, rows: DataFrame) -> None:
+    moment = F.unix_micros("changed_at")
+    slot = floor_divide(moment, SESSION_GAP_MICROS).alias("slot")
+    slots = rows.groupBy("order_id", slot, KEY).agg(
+        F.count("*").alias("rows"), F.min(moment).alias("first"), F.max(moment).alias("last")
+    )
+    history = release.read(_ACTIVITY) if _ACTIVITY in release else None
+    activity = release.append(_ACTIVITY, slots.sortWithinPartitions("order_id"))
+    if history is not None:
+        activity = activity.unionByName(rows_sharing_keys(history, activity, ["order_id"]))
+    increment = F.lit(release.notes[_JOB]).cast("long")
+    release.append(_RESTATEMENTS, _sessions(activity).withColumn("increment", increment))
+
+
+def _sessions(activity: DataFrame) -> DataFrame:
+    """The window sees one row per slot, so even the busiest order brings only 48 rows a day."""
     in_order = Window.partitionBy("order_id").orderBy("slot")
     continues = holds(F.col("first") - F.lag("last").over(in_order) <= SESSION_GAP_MICROS)
     sessions_of_slots = (
@@ -56,14 +77,3 @@ def order_sessions(snapshot: Snapshot) -> DataFrame:
             F.bool_or("is_first").alias("is_first"),
         )
     )
-
-
-def _append_slots(release: Release, rows: DataFrame) -> None:
-    moment = F.unix_micros("changed_at")
-    slots = (
-        rows.withColumn("order_id", normal_id(F.col("order_id")))
-        .where(F.col("order_id") != "")
-        .groupBy("order_id", floor_divide(moment, SESSION_GAP_MICROS).alias("slot"), KEY)
-        .agg(F.count("*").alias("rows"), F.min(moment).alias("first"), F.max(moment).alias("last"))
-    )
-    release.append(ACTIVITY, slots)

@@ -11,6 +11,7 @@ from tests.support import NEW_YEAR, TABLES, add_rows, typed_line
 HOT_KEY = 7
 
 _BLANKS = [None, "", "  ", "N/A", " null ", "none"]
+_HARD_FOR_CSV = ['Saw, 14" Wide', "Two\nLines", "Two\r\nLines", "Back\\", '"']
 _TEXTS = {
     "order_id": [" so-2023-1 ", "SO2023", "", "SO-2023-1\n", "SO-2023-2\t"],
     "customer_id": ["ab-1", " AB-2", "  ", "N/A", "AB1"],
@@ -25,7 +26,7 @@ _TEXTS = {
     "product_id": [None, "X-1", " wop-ha-1 ", "A\nB-CD-1", ""],
     "category": ["café goods", "Café Goods", "123", None],
     "sub_category": ["hand tools", "Benches", "Benches", None, ""],
-    "product_name": ['Saw, 14" Wide', "Two\nLines", "Two\r\nLines", "Back\\", '"', "Item 3 ", None, ""],
+    "product_name": [*_HARD_FOR_CSV, "Item 3 ", None, ""],
 }
 _AMOUNTS = (
     *("-100.5", "$1,349.85", "-$5", "$-5", "$ 8", "1,200", "5.", "03", "1.23455", "-0.00004"),
@@ -38,8 +39,14 @@ _CELLS = {
     "profit": _AMOUNTS,
     "quantity": ["-3", " 4 ", "007", "3.0", "+1", "2147483647", "", None],
     "discount": ["-0.2", "0", "0.10", "0.10005", "0.2001", "1", " 0.3", "20%", "0,2", "$0", None],
-    "order_date": ["01/04/2021", " 2021-01-04 ", "2021/01/04", "2021-1-4", "44686", "2030-01-01", None],
-    "ship_date": ["2024/02/29", "02/29/2024", "2024-02-29\t", "1990-01-01", "2024-02-29 00:00", None],
+    "order_date": [
+        *("01/04/2021", " 2021-01-04 "),
+        *("2021/01/04", "2021-1-4", "44686", "2030-01-01", None),
+    ],
+    "ship_date": [
+        "2024/02/29",
+        *("02/29/2024", "2024-02-29\t", "1990-01-01", "2024-02-29 00:00", None),
+    ],
 }
 _STOPPERS = {
     "order_id": [None],
@@ -107,7 +114,8 @@ def _typed(rng, key, odd: float) -> dict:
     def skewed(count: int) -> int:
         return rng.choice([1, rng.randrange(count), rng.randrange(count)])
 
-    ordered = date(2021, 11, 1) + timedelta(days=rng.choice([rng.randrange(90), rng.randrange(800)]))
+    days = rng.choice([rng.randrange(90), rng.randrange(800)])
+    ordered = date(2021, 11, 1) + timedelta(days=days)
     product = skewed(25)
     line = typed_line(
         key,
@@ -123,7 +131,7 @@ def _typed(rng, key, odd: float) -> dict:
         discount=rng.choice(["0", "0", "0.1", "0.2", "0.55", "1"]),
         profit=Decimal(rng.randrange(-(10**5), 2 * 10**5)).scaleb(-4),
     )
-    return line | {name: rng.choice(values) for name, values in _TEXTS.items() if rng.random() < odd}
+    return line | {name: rng.choice(_TEXTS[name]) for name in _TEXTS if rng.random() < odd}
 
 
 def _as_text(line: dict) -> dict:

@@ -1,13 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from linewright.distributed import lookup, ordered, rows, similarity
-from linewright.operators import baskets
 from linewright.session import build_session
-from linewright.sources import csv_records, csv_tables
 from tests import awkward_tables
+from tests.limits import lowered_limits, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -51,34 +50,11 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    before = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch, configure):
-    """Lowers every size limit, so that small tables take the paths meant for huge, skewed ones."""
-    monkeypatch.setattr(rows, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(rows, "ROW_GROUP_BYTES", 0)
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 10)
-    monkeypatch.setattr(ordered, "CROWDED_ROWS", 5)
-    monkeypatch.setattr(similarity, "CROWDED_TEXTS", 3)
-    monkeypatch.setattr(baskets, "TILE_PRODUCTS", 3)
-    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 1000)
-    monkeypatch.setattr(csv_tables, "ROWS_PER_FILE", 50)
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "5",
-        }
-    )
+def as_if_huge(spark):
+    with lowered_limits(spark):
+        yield

@@ -12,7 +12,7 @@ from linewright.queries import runs
 from linewright.schema import TYPED_SCHEMA
 from linewright.sources import csv_records
 from linewright.sources.csv_records import records_in_folder, records_of_contents
-from linewright.sources.csv_tables import read_csv, write_csv
+from linewright.sources.csv_tables import read_csv, write_csv, write_report_csv
 from linewright.sources.tables import CSV_FILES, RAW_LINES
 from linewright.sources.warehouse import Warehouse
 from tests.awkward_tables import csv_text
@@ -85,6 +85,14 @@ def test_a_damaged_file_is_refused_whole_and_listed(spark, tmp_path):
     }
 
 
+def test_a_field_is_quoted_only_if_it_must_be(spark, tmp_path):
+    lines = [{"text": text, "place": place} for place, text in enumerate([*HARD_TEXTS, "#10 Pin"])]
+    report = spark.createDataFrame(lines, "text string, place int")
+    write_report_csv(report, str(tmp_path), ["place"])
+    (file,) = tmp_path.glob("*.csv")
+    assert file.read_bytes().decode() == "text,place\n" + csv_text(lines).partition("\n")[2]
+
+
 def test_the_strict_reader_fails_on_a_bad_key(spark, tmp_path):
     (tmp_path / "bad.csv").write_text(csv_text([raw_line("x")]))
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
@@ -96,9 +104,11 @@ def test_the_export_is_sorted_across_files_and_lossless(spark, awkward_data, tmp
     records = keyed(runs.export_clean_csv(spark, awkward_data, str(tmp_path)), "position", "record")
     stored = Warehouse(spark, str(tmp_path)).snapshot()
     (folder,) = stored.paths(outputs.export_of(outputs.CLEAN))
-    files = [path.read_bytes().decode().partition("\n") for path in sorted(Path(folder).glob("*.csv"))]
+    paths = sorted(Path(folder).glob("*.csv"))
+    files = [path.read_bytes().decode().partition("\n") for path in paths]
+    in_position_order = "".join(f"{records[n]}\n" for n in sorted(records))
 
     assert len(files) > 1
     assert {header for header, _, _ in files} == {",".join(RAW_LINES.schema.names)}
-    assert "".join(body for _, _, body in files) == "".join(f"{records[n]}\n" for n in sorted(records))
+    assert "".join(body for _, _, body in files) == in_position_order
     assert_same_rows(read_csv(spark, folder, TYPED_SCHEMA), stored.read(outputs.CLEAN))

@@ -80,7 +80,7 @@ def test_each_defect_hits_exactly_its_count(spark):
 def test_a_defect_takes_all_eligible_lines_if_there_are_too_few(spark):
     lines = [typed_line(key, discount="0", region=None if key else "West") for key in range(70)]
     dirty = dicts(defects.dirty_rows(defects.inject_exact(typed_frame(spark, *lines))))
-    fewer = {"currency_formatted_sales": 10, "negative_discount": 0, "whitespace_and_case_region": 1}
+    fewer = dict(currency_formatted_sales=10, negative_discount=0, whitespace_and_case_region=1)
     assert defects_found(lines, dirty) == +Counter(COUNTS | fewer)
 
 
@@ -174,7 +174,8 @@ def test_coverage_equals_checking_and_cleaning_every_damaged_copy(spark, awkward
     for key, kind in variants:
         name = "duplicate_rows" if kind == "sound" else kind
         expected[name, "eligible_rows"] += 1
-        expected[name, "detected_rows"] += kind == "sound" or not flags[key, kind] <= flags[key, "sound"]
+        newly_met = flags[key, kind] - flags[key, "sound"]
+        expected[name, "detected_rows"] += kind == "sound" or bool(newly_met)
         expected[name, "restored_rows"] += clean.get((key, kind)) == clean.get((key, "sound"))
     found = keyed(queries.check_detection_coverage(spark, awkward_data), "defect_type")
     assert {(name, count): found[name][count] for name, count in expected} == expected

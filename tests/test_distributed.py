@@ -40,7 +40,8 @@ def misspellings(rng, text, count, letters):
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
     key = F.expr("CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL WHEN 2 THEN 1 ELSE id END")
     rows = spark.range(0, 600, 1, 6).select(key.alias("key"), "id")
-    table = spark.createDataFrame([(k, "x") for k in [None, *range(0, 600, 3)]], "key long, v string")
+    facts = [(value, "x") for value in [None, *range(0, 600, 3)]]
+    table = spark.createDataFrame(facts, "key long, fact string")
     assert_same_rows(Lookup(table, ["key"]).join(rows, how), join_on(rows, table, ["key"], how))
 
 
@@ -96,7 +97,8 @@ def test_no_close_pair_is_missed_however_crowded(spark, monkeypatch, crowd):
     texts |= {f"customer number {rng.randrange(10**4):04}" for _ in range(60)}
     rows = [("here", text) for text in texts] + [("elsewhere", "ab")]
 
-    pairs = similarity.within_two_edits(spark.createDataFrame(rows, ["at", "t"]), "at", "t").collect()
+    table = spark.createDataFrame(rows, ["place", "name"])
+    pairs = similarity.within_two_edits(table, "place", "name").collect()
     distances = ((a, b, edit_distance(a, b)) for a, b in combinations(sorted(texts), 2))
     assert sorted((*sorted(pair[1:3]), pair.distance) for pair in pairs) == [
         pair for pair in distances if pair[2] <= 2

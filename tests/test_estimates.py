@@ -38,7 +38,8 @@ def test_each_region_gives_exactly_one_percent_rounded_up(spark, data):
 def test_strata_are_sampled_evenly_repeatably_and_independently_by_seed(spark):
     def picks(partitions, seed):
         rows = spark.range(0, 200_000, 1, partitions).withColumn("all", F.lit("x"))
-        return keyed(sample_strata(rows, "id", ["all"], lambda n: F.ceil(n / 20), seed), "id").keys()
+        sample = sample_strata(rows, "id", ["all"], lambda size: F.ceil(size / 20), seed)
+        return keyed(sample, "id").keys()
 
     first = picks(1, seed=42)
     assert len(first) == 10_000 and first == picks(7, seed=42)

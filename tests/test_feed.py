@@ -48,15 +48,15 @@ STREAMS = [name for name in vars(queries) if name.startswith("stream_")]
 
 def crash_once(monkeypatch, after_commit: bool) -> None:
     """Make the next release fail just before, or just after, it becomes visible."""
-    commit = Warehouse._commit
+    commit = Warehouse.commit
 
     def crash(self, number, release):
-        monkeypatch.setattr(Warehouse, "_commit", commit)
+        monkeypatch.setattr(Warehouse, "commit", commit)
         if after_commit:
             commit(self, number, release)
         raise OSError("crash")
 
-    monkeypatch.setattr(Warehouse, "_commit", crash)
+    monkeypatch.setattr(Warehouse, "commit", crash)
 
 
 @pytest.mark.parametrize("name", [*STREAMS, "merge_feed_upsert"])
@@ -135,8 +135,9 @@ def test_a_refresh_restates_only_touched_months_and_follows_an_undone_correction
     january = typed_line(2, order_date=date(2023, 1, 9))
 
     def refresh(lines, *rows):
-        trend = ledger.refresh_trend(typed_frame(spark, *lines), feed_frame(spark, *rows), warehouse)
-        return {row.month: (row.line_items, row.line_items_change, row.touched) for row in trend.collect()}
+        opening, feed = typed_frame(spark, *lines), feed_frame(spark, *rows)
+        trend = ledger.refresh_trend(opening, feed, warehouse).collect()
+        return {row.month: (row.line_items, row.line_items_change, row.touched) for row in trend}
 
     move = feed_row(1, order_date="2023-02-01")
     moved = {"2023-01": (1, 0, False), "2023-02": (1, 1, True), "2023-03": (0, -1, True)}

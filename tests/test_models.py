@@ -14,7 +14,15 @@ from linewright.queries import learning
 from linewright.queries.catalog import all_queries
 from linewright.sources.tables import LEDGER, RULES
 from linewright.sources.warehouse import Warehouse
-from tests.support import add_rows, assert_same_rows, dicts, keyed, stored_rows, typed_frame, typed_line
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    dicts,
+    keyed,
+    stored_rows,
+    typed_frame,
+    typed_line,
+)
 
 MODELS = [name for name, query in all_queries().items() if query.__module__ == learning.__name__]
 
@@ -204,7 +212,8 @@ def test_planted_oddities_rank_first_for_the_right_reason(spark, medium_data):
 def test_suggested_rules_are_new_sensible_and_runnable(spark, medium_data):
     suggested = learning.suggest_quality_rules(spark, medium_data)
     rules = {(row.column_name, row.rule_kind, row.depends_on): row for row in suggested.collect()}
-    kept = {(rule["column_name"], rule["rule_kind"], None) for rule in stored_rows(RULES, medium_data)}
+    existing = stored_rows(RULES, medium_data)
+    kept = {(rule["column_name"], rule["rule_kind"], None) for rule in existing}
 
     assert not kept & rules.keys()
     assert len(rules["category", "allowed", None].allowed_values) == 5

@@ -14,7 +14,8 @@ from linewright.sources.tables import LEDGER, RAW_LINES
 def plan_of(capsys, monkeypatch, configure):
     """Gives the plan that a DataFrame would get if its input weren't small."""
     monkeypatch.setattr(rows, "SMALL_INPUT_BYTES", 0)
-    configure({"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "99"})
+    configure({"spark.sql.maxMetadataStringLength": "9999"})
+    configure({"spark.sql.debug.maxToStringFields": "99"})
 
     def explain(df):
         df.explain()

@@ -1,29 +1,53 @@
 """Every query that has a SQL definition returns exactly what that definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from linewright.queries.catalog import all_queries
 from linewright.queries.definitions import defined_queries, sql_definition
+from tests.limits import lowered_limits
 from tests.support import assert_same_rows, run_sql
 
-pytestmark = pytest.mark.parametrize("name", defined_queries())
+SITUATIONS = {
+    "ordinary": ("medium_data", nullcontext),
+    "awkward": ("awkward_data", nullcontext),
+    "as_if_huge": ("awkward_data", lowered_limits),
+    "empty": ("empty_data", nullcontext),
+}
 
 
 def compare(spark, name, data_dir):
     assert_same_rows(all_queries()[name](spark, data_dir), run_sql(sql_definition(name), data_dir))
 
 
-def test_on_ordinary_tables(spark, name, medium_data):
-    compare(spark, name, medium_data)
-
-
-def test_on_awkward_tables(spark, name, awkward_data):
-    compare(spark, name, awkward_data)
-
-
-def test_on_the_paths_for_huge_tables(spark, name, awkward_data, as_if_huge):
+@pytest.fixture(scope="module", params=SITUATIONS)
+def comparisons(request, spark):
+    """Runs the selected comparisons side by side; one alone would leave most cores idle."""
+    data, limits = SITUATIONS[request.param]
+    data_dir = request.getfixturevalue(data)
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = sorted({test.callspec.params["name"] for test in selected})
+    with limits(spark), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, spark, name, data_dir) for name in names}
+
+
+@pytest.mark.parametrize("name", defined_queries())
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_orders",
+        "gate_feed_batches",
+        "merge_feed_upsert",
+        "line_version_history",
+        "refresh_monthly_trend",
+    ],
+)
+def test_when_only_some_keys_are_shuffled(spark, name, awkward_data, monkeypatch):
+    monkeypatch.setattr("linewright.distributed.rows.SMALL_INPUT_BYTES", -1)
     compare(spark, name, awkward_data)
-
-
-def test_on_empty_tables(spark, name, empty_data):
-    compare(spark, name, empty_data)
