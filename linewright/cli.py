@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linewright.distributed.sampling import DEFAULT_SEED
@@ -26,11 +27,18 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.command(args) or 0
     except (FileNotFoundError, MissingOutput, MissingSetting) as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(error.getMessage())
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linewright", description="Order-line data jobs.")
     parser.add_argument("--master", help="Spark master, such as local[8]; not with spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, function: Callable, **paths: str) -> argparse.ArgumentParser:
@@ -127,7 +135,8 @@ def _superseded(args: argparse.Namespace) -> None:
 
 
 def _spark(args: argparse.Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(args.master)
+    settings = {key: value for key, _, value in (text.partition("=") for text in args.conf)}
+    return SparkSession.getActiveSession() or build_session(args.master, settings)
 
 
 def _print(df: DataFrame, rows: int) -> None:

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from linewright.distributed.lookup import Lookup
 from linewright.distributed.rows import core_count, fills_all_cores
 from linewright.functions.csv import has_odd_quotes, split_records
+from linewright.sources.scratch import pin
 
 FILE = ("file_id", "file_name")
 
 WHOLE_FILE_BYTES = 48 << 20
 
+_BLOCK = ("file_id", "block")
+
 
 def records_of_contents(files: DataFrame) -> DataFrame:
     """The records of files held one to a row. A file with no records gives one row of nulls.
@@ -50,7 +53,7 @@ def records_in_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("line"),
         has_odd_quotes(F.col("value")).cast("int").alias("flips"),
     )
-    return records.unionByName(_join_lines(_number_lines(lines)))
+    return records.unionByName(_join_lines(_number_records(_count_within_blocks(lines))))
 
 
 def _split_contents(files: DataFrame) -> DataFrame:
@@ -58,54 +61,50 @@ def _split_contents(files: DataFrame) -> DataFrame:
     return files.select(*FILE, records).withColumn("record_no", F.col("record_no").cast("long"))
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line of a large file the number of the record that it belongs to.
+def _count_within_blocks(lines: DataFrame) -> DataFrame:
+    """Add each line's number in its block, and the `parity` of the quotes before it there.
 
-    A line starts a record if an even number of quotes precedes it. A block can't know what
-    precedes it, so it counts its record starts for both cases, and a pass over those counts
-    decides which case holds.
+    `odd_lines` counts the block's lines so far with a parity of 1. The result is pinned, because
+    another scan might cut the file into other blocks.
     """
-    in_block = Window.partitionBy("file_id", "block").orderBy("place")
-    in_block = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = lines.withColumns(
-        {
-            "line_no": F.count("*").over(in_block),
-            "parity": (F.sum("flips").over(in_block) - F.col("flips")) % 2,
-        }
-    ).withColumn("odd_lines", F.sum("parity").over(in_block))
+    so_far = Window.partitionBy(*_BLOCK).orderBy("place")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parity = (F.sum("flips").over(so_far) - F.col("flips")) % 2
+    counted = lines.withColumns({"line_no": F.count("*").over(so_far), "parity": parity})
+    return pin(counted.withColumn("odd_lines", F.sum("parity").over(so_far)).drop("place"))
+
+
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Give each line the number of the record that it belongs to.
 
+    A line starts a record if an even number of quotes precedes it in the file. A block can't know
+    what precedes it, but its counts cover both cases, and a pass over the blocks' totals decides.
+    """
     in_file = Window.partitionBy("file_id")
     earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = F.when(F.col("flips_before") % 2 == 1, F.col("odd_lines")).otherwise(
-        F.col("line_no") - F.col("odd_lines")
-    )
+    carried, odd_lines = F.col("carried_parity"), F.col("odd_lines")
+    starts = F.when(carried == 1, odd_lines).otherwise(F.col("line_no") - odd_lines)
+    ends_open = F.sum("flips").over(in_file) % 2 == 1
     blocks = (
-        local.groupBy("file_id", "block")
+        lines.groupBy(*_BLOCK)
         .agg(
             F.sum("flips").alias("flips"),
-            F.count("*").alias("line_no"),
-            F.sum("parity").alias("odd_lines"),
+            F.max("line_no").alias("line_no"),
+            F.max("odd_lines").alias("odd_lines"),
         )
-        .withColumn("flips_before", F.coalesce(F.sum("flips").over(earlier), F.lit(0)))
+        .withColumn("carried_parity", F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2)
         .select(
-            "file_id",
-            "block",
-            "flips_before",
+            *_BLOCK,
+            carried,
             F.coalesce(F.sum(starts).over(earlier), F.lit(0)).alias("records_before"),
-            F.when(F.sum("flips").over(in_file) % 2 == 1, F.sum(starts).over(in_file) - 1).alias(
-                "open_record"
-            ),
+            F.when(ends_open, F.sum(starts).over(in_file) - 1).alias("open_record"),
         )
     )
     return (
-        Lookup(blocks, ["file_id", "block"])
-        .join(local)
-        .withColumns(
-            {
-                "record_no": F.col("records_before") + starts - 1,
-                "is_start": F.col("parity") == F.col("flips_before") % 2,
-            }
-        )
+        Lookup(blocks, _BLOCK)
+        .join(lines)
+        .withColumn("record_no", F.col("records_before") + starts - 1)
+        .withColumn("is_start", F.col("parity") == carried)
     )
 
 
@@ -118,7 +117,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     is_whole = F.col("is_start") & (F.col("flips") == 0)
     is_open = F.col("record_no").eqNullSafe(F.col("open_record"))
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    joined = (
+    joined = pin(
         lines.where(~is_whole & (F.col("is_start") | ~is_open))
         .groupBy(*FILE, "record_no")
         .agg(F.array_join(in_order["line"], "\n").alias("line"))
