@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     dirty = command(
         "dirty",
         _dirty,
-        input="Parquet table of typed lines",
+        input="typed lines: a Parquet table, or a .csv file with ISO dates",
         output="warehouse folder for the CSV files",
         manifest="JSON file to write",
     )
@@ -73,6 +73,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table", nargs="?")
     show.add_argument("--rows", type=int, default=20, help="rows to print")
 
+    sql = command("sql", _sql, output="warehouse folder")
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20, help="rows to print")
+
     command("superseded", _superseded, output="warehouse folder")
     return parser
 
@@ -128,6 +132,13 @@ def _show(args: argparse.Namespace) -> None:
         print(f"{name:<32}{' '.join(snapshot.paths(name))}")
 
 
+def _sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on the published tables."""
+    spark = _spark(args)
+    Warehouse(spark, args.output).snapshot().register_views()
+    _print(spark.sql(args.statement), args.rows)
+
+
 def _superseded(args: argparse.Namespace) -> None:
     """List the folders that no current output uses, for a retention job to remove."""
     for path in Warehouse(_spark(args), args.output).superseded():

@@ -14,7 +14,7 @@ from linewright.sources.scratch import pin
 
 HELD_OUT_ONE_IN = 5
 
-_VOTE_UNITS = 1_000_000
+_VOTE_UNITS = 1000
 
 
 def predict_sub_categories(lines: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def _words(products: DataFrame) -> DataFrame:
 
 
 def _word_votes(training: DataFrame) -> DataFrame:
-    """Whole-numbered votes. A label with under 1% of a word's products gets none from it."""
+    """Whole-numbered votes. A label with under a tenth of a word's products gets none from it."""
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1)
     return (
         _words(training)

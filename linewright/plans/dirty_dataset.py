@@ -17,8 +17,9 @@ from linewright.plans.loading import load_records
 from linewright.plans.settings import require_settings
 from linewright.schema import CSV_HEADINGS, FRACTION, TYPED_SCHEMA
 from linewright.sources.csv_records import records_in_folder
-from linewright.sources.csv_tables import write_csv
+from linewright.sources.csv_tables import read_csv, write_csv
 from linewright.sources.files import Location
+from linewright.sources.scratch import pin
 from linewright.sources.warehouse import Release, Warehouse
 
 DIRTY_CSV = "dirty_orders_csv"
@@ -39,12 +40,16 @@ def make_dirty_dataset(
     seed: int = DEFAULT_SEED,
     defects: Sequence[Defect] = STANDARD_DEFECTS,
 ) -> DataFrame:
-    """Corrupt a Parquet table of typed lines into CSV files, and write a JSON manifest.
+    """Corrupt typed lines into CSV files, and write a JSON manifest.
 
-    Returns one row per source line, with the values written and the number of `copies`.
+    The input is a Parquet table, or a sheet saved as `.csv` with ISO dates. Returns one row per
+    source line, with the values written and the number of `copies`.
     """
     require_settings(input_path=input_path, output_dir=output_dir, manifest_path=manifest_path)
-    typed = spark.read.schema(TYPED_SCHEMA).parquet(input_path)
+    if input_path.endswith(".csv"):
+        typed = pin(read_csv(spark, input_path, TYPED_SCHEMA))
+    else:
+        typed = spark.read.schema(TYPED_SCHEMA).parquet(input_path)
     injected = injection.inject_exact(typed, defects, seed)
     with Warehouse(spark, output_dir).release() as release:
         _write_dirty_csv(release, injected)

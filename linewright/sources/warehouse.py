@@ -56,6 +56,12 @@ class Snapshot:
             raise MissingOutput(f"{name!r} is not a table; its files are in {paths[0]}")
         return self.root.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
 
+    def register_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for name, output in self.outputs.items():
+            if output["schema"]:
+                self.read(name).createOrReplaceTempView(name)
+
 
 class Release(Snapshot):
     """The next snapshot, while it is being written. Only its writer can see it."""

@@ -34,21 +34,26 @@ class StreamJob:
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (warehouse.root / f"_checkpoints/{self.name}").path)
-            .foreachBatch(lambda rows, number: self._publish(warehouse, rows, number))
+            .foreachBatch(lambda rows, number: self._release_once(warehouse, rows, number))
             .trigger(**trigger)
             .start()
         )
 
     def catch_up(self, warehouse: Warehouse) -> Snapshot:
-        """Process all input that has arrived, then stop."""
+        """Process all input that has arrived, then stop. Without any, the tables are empty."""
         self.start(warehouse).awaitTermination()
+        if self.name not in warehouse.snapshot().notes:
+            self._release(warehouse, warehouse.spark.createDataFrame([], self.stream.schema), -1)
         return warehouse.snapshot()
 
-    def _publish(self, warehouse: Warehouse, rows: DataFrame, number: int) -> None:
+    def _release_once(self, warehouse: Warehouse, rows: DataFrame, number: int) -> None:
         if number <= warehouse.snapshot().notes.get(self.name, -1):
             # Stateful operators commit their state only if the increment is read to its end.
             rows.write.format("noop").mode("append").save()
-            return
+        else:
+            self._release(warehouse, rows, number)
+
+    def _release(self, warehouse: Warehouse, rows: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark), warehouse.release() as release:
             release.notes[self.name] = number
             self.apply(release, rows)

@@ -15,6 +15,7 @@ from linewright.schema import RAW_SCHEMA, VALUE_COLUMNS
 from linewright.sources.csv_tables import read_csv
 from linewright.sources.tables import LEDGER
 from linewright.sources.warehouse import Warehouse
+from tests.awkward_tables import csv_text
 from tests.support import (
     add_rows,
     assert_same_rows,
@@ -127,6 +128,13 @@ def test_the_files_and_the_manifest_say_what_was_returned(spark, awkward_data, t
     ]
 
 
+def test_a_sheet_saved_as_csv_is_corrupted_like_the_table(spark, awkward_data, tmp_path):
+    sheet, out = tmp_path / "sheet.csv", str(tmp_path / "out")
+    sheet.write_bytes(csv_text(stored_rows(LEDGER, awkward_data)).encode())
+    from_sheet = dirty_dataset.make_dirty_dataset(spark, str(sheet), out, f"{out}/manifest.json")
+    assert_same_rows(from_sheet, queries.make_dirty_dataset(spark, awkward_data))
+
+
 def test_rates_are_met_and_logged(spark, large_data, tmp_path):
     report = keyed(queries.inject_defects_by_rate(spark, large_data, str(tmp_path)), "defect_type")
     assert report.keys() == COUNTS.keys()

@@ -1,6 +1,7 @@
 """Batch and streaming jobs on a feed that comes in pieces, out of order and more than once."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -84,6 +85,13 @@ def test_increments_and_crashes_do_not_change_the_result(
         assert_same_rows(stored, run_sql(sql, data))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_that_has_seen_no_file_has_empty_tables(spark, tmp_path, name):
+    for table in (LEDGER, FEED, CSV_FILES):
+        Path(table.path(tmp_path)).mkdir()
+    assert getattr(queries, name)(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_late_row_unites_two_sessions(spark, tmp_path):
     def sessions():
         found = queries.stream_order_sessions(spark, str(tmp_path), str(tmp_path / "out"))

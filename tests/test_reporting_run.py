@@ -116,5 +116,7 @@ def test_the_command_line_corrupts_cleans_and_checks(spark, small_data, tmp_path
     assert summary["dirty_sales"] != summary["clean_sales"]
     assert "FAILED" not in call("check", "--output", out)
     assert summary["clean_sales"] in call("show", "kpi_summary", "--output", out)
+    total = "SELECT round(sum(sales), 2) FROM clean_orders"
+    assert summary["clean_sales"] in call("sql", total, "--output", out)
     assert "duplicate_rows" in call("query", "dq_summary", "--data", small_data)
     assert "top_products" in call("queries")

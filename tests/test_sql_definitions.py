@@ -7,12 +7,16 @@ import pytest
 
 from linewright.queries.catalog import all_queries
 from linewright.queries.definitions import defined_queries, sql_definition
-from tests.limits import lowered_limits
+from tests.limits import lowered_limits, session_settings
 from tests.support import assert_same_rows, run_sql
 
+UNUSUAL_SESSION = {
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.sql.ansi.enabled": "false",
+}
 SITUATIONS = {
     "ordinary": ("medium_data", nullcontext),
-    "awkward": ("awkward_data", nullcontext),
+    "awkward": ("awkward_data", lambda spark: session_settings(spark, UNUSUAL_SESSION)),
     "as_if_huge": ("awkward_data", lowered_limits),
     "empty": ("empty_data", nullcontext),
 }
