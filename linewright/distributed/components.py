@@ -3,6 +3,9 @@
 In each pass, every node moves to the best-ranked node among itself and its neighbours, and the
 links follow. Random ranks shrink even a long chain by a constant share per pass, so the number
 of passes grows with the logarithm of the largest component, and finished components drop out.
+Each ranking serves two passes: a hub takes its best neighbour's rank in the first, and draws in
+all its other neighbours in the second.
+
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
@@ -21,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = pin(links.toDF("a", "b"))
     passes: list[Lookup] = []
     while not passes or not links.isEmpty():
-        moves = Lookup(_best_neighbours(links, len(passes)), ["node"])
+        moves = Lookup(_best_neighbours(links, ranking=len(passes) // 2), ["node"])
         passes.append(moves)
         links = pin(_contract(links, moves))
 
@@ -37,10 +40,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _best_neighbours(links: DataFrame, pass_no: int) -> DataFrame:
+def _best_neighbours(links: DataFrame, ranking: int) -> DataFrame:
+    """Ranking 0 is by id, which settles at once all stars that are centred on their least id."""
+
     def ranked(node: str) -> Column:
-        # Ranking by id first settles at once all stars that are centred on their least id.
-        rank = F.xxhash64(F.lit(pass_no), node) if pass_no else F.lit(0)
+        rank = F.xxhash64(F.lit(ranking), node) if ranking else F.lit(0)
         return F.struct(rank.alias("rank"), F.col(node).alias("id"))
 
     return (

@@ -19,7 +19,9 @@ def matches(text: Column, pattern: str) -> Column:
 
 def is_marker(text: Column) -> Column:
     """Whether `text` spells out "no value", in any case and padding. Null for null."""
-    return F.lower(F.trim(text)).isin(*MISSING_MARKERS)
+    trimmed = F.trim(text)
+    is_short = F.octet_length(trimmed) <= max(map(len, MISSING_MARKERS))
+    return is_short & F.lower(trimmed).isin(*MISSING_MARKERS)
 
 
 def is_missing(text: Column) -> Column:

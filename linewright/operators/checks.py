@@ -144,14 +144,12 @@ def estimate_issues(
     `identity` must tell exact copies apart, as a file name and position do; otherwise all copies
     enter the sample together.
     """
-    sampled = F.col("_sampled")
-    counts = raw.withColumn(
-        "_sampled", draw(seed, "estimate", *identity) <= draw_limit(1 / one_in)
-    ).agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(sampled).alias("sample_rows"),
-        *(F.count_if(F.when(sampled, check.met)).alias(name) for name, check in ROW_CHECKS.items()),
+    sample = raw.where(draw(seed, "estimate", *identity) <= draw_limit(1 / one_in))
+    counts = {name: (F.count("*"), F.count_if(check.met)) for name, check in ROW_CHECKS.items()}
+    return sample.agg(named_rows(["defect_type", "sample_rows", "sample_issues"], counts)).select(
+        "defect_type",
+        raw.agg(F.count("*")).scalar().alias("total_rows"),
+        "sample_rows",
+        "sample_issues",
+        (F.col("sample_issues") * one_in).alias("estimated_issues"),
     )
-    columns = ["defect_type", "total_rows", "sample_rows", "sample_issues", "estimated_issues"]
-    rows = {name: ("total_rows", "sample_rows", name, F.col(name) * one_in) for name in ROW_CHECKS}
-    return counts.select(named_rows(columns, rows))

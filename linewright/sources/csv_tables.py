@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from linewright.functions.csv import READ_DIALECT, WRITE_DIALECT
 from linewright.schema import RAW_SCHEMA
+from linewright.sources.files import Location
 
 # Files of this many ordinary lines are small enough to be loaded again without a shuffle.
 ROWS_PER_FILE = 100_000
@@ -33,6 +34,8 @@ def read_csv(
 
 def write_csv(df: DataFrame, empty_folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write headed CSV files in no particular order. A limit of 0 rows means no limit."""
+    if Location(df.sparkSession, empty_folder).holds_files():
+        raise FileExistsError(f"{empty_folder} is not empty")
     writer = df.write.options(**WRITE_DIALECT, maxRecordsPerFile=rows_per_file)
     writer.mode("append").csv(empty_folder, header=True, lineSep="\n")
 

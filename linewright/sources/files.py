@@ -23,9 +23,8 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._fs.getFileStatus(self._path).getLen()
+    def holds_files(self) -> bool:
+        return self.exists() and self._fs.listStatusIterator(self._path).hasNext()
 
     def folder_names(self) -> list[str]:
         """The names of the folders directly inside this one."""

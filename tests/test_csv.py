@@ -93,6 +93,12 @@ def test_a_field_is_quoted_only_if_it_must_be(spark, tmp_path):
     assert file.read_bytes().decode() == "text,place\n" + csv_text(lines).partition("\n")[2]
 
 
+def test_files_are_never_mixed_with_earlier_ones(spark, tmp_path):
+    write_csv(spark.range(1), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+
+
 def test_the_strict_reader_fails_on_a_bad_key(spark, tmp_path):
     (tmp_path / "bad.csv").write_text(csv_text([raw_line("x")]))
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):

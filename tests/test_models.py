@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linewright.models import anomalies, filing, forecast, losses, segments
+from linewright.models import anomalies, filing, forecast, losses, margins, segments
 from linewright.operators.cleaning import stage_as_text
 from linewright.operators.rules import check_rules
 from linewright.queries import learning
@@ -32,6 +32,25 @@ def test_nothing_is_learned_from_empty_tables(spark, empty_data, name):
     assert all_queries()[name](spark, empty_data).isEmpty()
 
 
+def test_a_margin_line_needs_different_discounts(spark):
+    points = {
+        "falling": [("0", "10", "5"), ("0.5", "10", "0")],
+        "flat": [("0", "0.3", "0.1"), ("0.1", "2.1", "0.7"), ("0.2", "3.3", "1.1")],
+        None: [("0.1", "10", "1"), ("0.1", "10", "2"), ("0.9", "0", "-5")],
+    }
+    lines = [
+        typed_line(sub_category=name, discount=discount, sales=sales, profit=profit)
+        for name in points
+        for discount, sales, profit in points[name]
+    ]
+    fits = margins.margin_regression(typed_frame(spark, *lines)).collect()
+    assert {fit[0]: fit[1:] for fit in fits} == {
+        "falling": (2, -1, 0.5, -1),
+        "flat": (3, 0, 1 / 3, None),
+        None: (2, None, None, None),
+    }
+
+
 def test_losses_of_the_last_year_are_foreseen(spark, medium_data):
     scores = learning.loss_line_classifier(spark, medium_data).toPandas()
     lost, chance = scores.is_loss, scores.loss_probability
@@ -126,6 +145,14 @@ def test_the_backtest_does_not_see_its_own_months(spark, awkward_data):
     assert_same_rows(*(df.drop("actual_sales") for df in backtests))
 
 
+def test_one_freak_month_does_not_bend_the_forecast(spark):
+    months = [date(2020 + n // 12, n % 12 + 1, 1) for n in range(48)]
+    sales = [100 * day.month * (1000 if day == date(2022, 3, 1) else 1) for day in months]
+    lines = [typed_line(order_date=day, sales=amount) for day, amount in zip(months, sales)]
+    coming = forecast.forecast_sales(typed_frame(spark, *lines)).where("kind = 'forecast'")
+    assert keyed(coming, "month", "predicted_sales") == {f"2024-0{n}": 100 * n for n in range(1, 7)}
+
+
 def test_a_single_month_is_carried_forward(spark):
     rows = keyed(forecast.forecast_sales(typed_frame(spark, typed_line())), "month")
     assert (min(rows), max(rows)) == ("2022-10", "2023-09")

@@ -1,8 +1,10 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from linewright.sources.scratch import pin
+from linewright.sources.files import Location
+from linewright.sources.scratch import pin, scratch_folder, scratch_scope
 from linewright.sources.warehouse import MissingOutput, Warehouse
 
 
@@ -57,6 +59,20 @@ def test_the_newest_release_is_found_at_any_count(warehouse):
         assert warehouse.snapshot().notes == {"number": number}
 
 
+def test_a_scratch_scope_removes_only_its_own_folders(spark):
+    outside = Location(spark, scratch_folder(spark))
+    with scratch_scope(spark):
+        inside = Location(spark, scratch_folder(spark))
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
 def test_pinned_rows_go_to_the_configured_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None)
     files = pin(spark.range(3)).inputFiles()
