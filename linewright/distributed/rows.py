@@ -54,24 +54,28 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if not is_small(df):
         return df
-    return df.repartition(min(core_count(df), SMALL_INPUT_TASKS))
+    return df.repartition(min(_core_count(df), SMALL_INPUT_TASKS))
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether `df` is so small that starting a job costs more than shuffling all of it."""
-    return not df.isStreaming and estimated_bytes(df) <= SMALL_INPUT_BYTES
+def occupy_all_cores(df: DataFrame, *unique_key: str) -> DataFrame:
+    """Like `spread`, for work so costly that a shuffle pays whenever a core might stay idle.
 
+    That is so until there is a Parquet row group, the least that a task can read, for every core.
+    """
+    if _estimated_bytes(df) >= _core_count(df) * ROW_GROUP_BYTES:
+        return df
+    return df.repartition(_core_count(df), *unique_key)
 
-def fills_all_cores(df: DataFrame) -> bool:
-    """Whether `df` has a Parquet row group, the least that a task can read, for every core."""
-    return estimated_bytes(df) >= core_count(df) * ROW_GROUP_BYTES
+
+def is_small(df: DataFrame) -> bool:
+    """Whether `df` is so small that starting a job costs more than shuffling all of it."""
+    return not df.isStreaming and _estimated_bytes(df) <= SMALL_INPUT_BYTES
 
 
-def estimated_bytes(df: DataFrame) -> int:
+def _estimated_bytes(df: DataFrame) -> int:
     """The planner's idea of the size of `df`; for a plain scan, the size of its files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def core_count(df: DataFrame) -> int:
-    """The number of tasks that can run at once."""
+def _core_count(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism

@@ -13,10 +13,9 @@ from linewright.operators import defects as injection
 from linewright.operators.cleaning import clean_orders, stage_as_text
 from linewright.operators.coverage import compare_tables
 from linewright.operators.defects import RATE_BASE, STANDARD_DEFECTS, Defect
-from linewright.plans.loading import load_records
+from linewright.plans.loading import landing_records, load_records
 from linewright.plans.settings import require_settings
 from linewright.schema import CSV_HEADINGS, FRACTION, TYPED_SCHEMA
-from linewright.sources.csv_records import records_in_folder
 from linewright.sources.csv_tables import read_csv, write_csv
 from linewright.sources.files import Location
 from linewright.sources.scratch import pin
@@ -121,7 +120,7 @@ def round_trip(typed: DataFrame, warehouse: Warehouse, seed: int = DEFAULT_SEED)
     """Corrupt, write as CSV, load and clean; then compare with cleaning the sound lines."""
     with warehouse.release() as release:
         folder = _write_dirty_csv(release, injection.inject_exact(typed, seed=seed))
-        raw = load_records(release, records_in_folder(warehouse.spark, folder))
+        raw = load_records(release, landing_records(warehouse.spark, folder))
     return compare_tables(clean_orders(raw), clean_orders(stage_as_text(typed)))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linewright.distributed.lookup import Lookup
 from linewright.operators.loading import is_accepted, judge_files, raw_lines
 from linewright.plans import outputs
-from linewright.sources.csv_records import records_in_folder, records_of_contents
+from linewright.sources.csv_records import balanced, records_in_folder, records_of_contents
 from linewright.sources.files import Location
 from linewright.sources.tables import CSV_FILES
 from linewright.sources.warehouse import Release
@@ -15,7 +15,7 @@ def landing_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the folder's table of files if it has one, else of its `*.csv` files."""
     if Location(spark, CSV_FILES.path(folder)).exists():
         return records_of_contents(CSV_FILES.read(spark, folder))
-    return records_in_folder(spark, folder)
+    return balanced(records_in_folder(spark, folder))
 
 
 def load_records(release: Release, records: DataFrame) -> DataFrame:

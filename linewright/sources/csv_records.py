@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewright.distributed.lookup import Lookup
-from linewright.distributed.rows import core_count, fills_all_cores
+from linewright.distributed.rows import occupy_all_cores
 from linewright.functions.csv import has_odd_quotes, split_records
 from linewright.sources.scratch import pin
 
@@ -19,16 +19,13 @@ _BLOCK = ("file_id", "block")
 
 
 def records_of_contents(files: DataFrame) -> DataFrame:
-    """The records of files held one to a row. A file with no records gives one row of nulls.
+    """The records of files held one to a row. A file with no records gives one row of nulls."""
+    return balanced(_split_contents(occupy_all_cores(files, "file_id")))
 
-    Parsing costs far more than moving text. So if the scan alone can't occupy the cluster, the
-    files are dealt out, and then their records, of which one file may hold most.
-    """
-    if fills_all_cores(files):
-        return _split_contents(files)
-    tasks = core_count(files)
-    records = _split_contents(files.repartition(tasks, "file_id"))
-    return records.repartition(tasks, "file_id", "record_no")
+
+def balanced(records: DataFrame) -> DataFrame:
+    """Records shared evenly between tasks for parsing, even if one file holds most of them."""
+    return occupy_all_cores(records, "file_id", "record_no")
 
 
 def records_in_folder(spark: SparkSession, folder: str) -> DataFrame:
