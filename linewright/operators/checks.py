@@ -18,7 +18,7 @@ from linewright.functions.dates import MONTH_FIRST, YEAR_FIRST, has_layout
 from linewright.functions.logic import any_of, holds, named_rows, names_where
 from linewright.functions.numbers import UNSIGNED_DECIMAL, percent
 from linewright.functions.text import is_missing, is_padded, matches, normal_id
-from linewright.operators.cleaning import stage_as_text
+from linewright.operators.cleaning import ID_COLUMNS, stage_as_text
 from linewright.schema import KEY
 
 # What well-formed identifiers look like.
@@ -60,6 +60,11 @@ def is_sloppy_label(text: Column) -> Column:
     return is_padded(text) | (text == F.lower(text))
 
 
+def is_sloppy_id(text: Column) -> Column:
+    """An identifier with outer spaces or lower-case letters."""
+    return text != normal_id(text)
+
+
 def written_as(layout: str) -> CellTest:
     """A test for dates in a layout other than the standard one."""
     return lambda text: has_layout(text, layout)
@@ -86,6 +91,14 @@ ROW_CHECKS = {
     "malformed_product_id": Check({"product_id": malformed(PRODUCT_ID)}),
 }
 
+# The standard checks miss six of the kinds that defect injection makes. These catch them.
+BLIND_SPOT_CHECKS = {
+    "negative_quantity": Check({"quantity": is_negative_amount}),
+    "negative_discount": Check({"discount": is_negative_amount}),
+    "null_state_province": Check({"state_province": is_missing}),
+    **{f"whitespace_case_{name}": Check({name: is_sloppy_id}) for name in ID_COLUMNS},
+}
+
 
 def issue_counts(
     raw: DataFrame,

@@ -1,6 +1,6 @@
 """How well the quality checks and cleaning cope with known defects."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +9,29 @@ from linewright.distributed.rows import spread
 from linewright.functions.logic import any_of, named_rows
 from linewright.functions.numbers import whole_total
 from linewright.operators import cleaning
-from linewright.operators.checks import ROW_CHECKS
+from linewright.operators.checks import ROW_CHECKS, Check
 from linewright.operators.defects import INJECTED_MARKERS, STANDARD_DEFECTS, Defect
 from linewright.schema import KEY, TYPED_SCHEMA, VALUE_COLUMNS
 
 
-def detection_coverage(typed: DataFrame, defects: Sequence[Defect] = STANDARD_DEFECTS) -> DataFrame:
+def detection_coverage(
+    typed: DataFrame,
+    defects: Sequence[Defect] = STANDARD_DEFECTS,
+    checks: Mapping[str, Check] = ROW_CHECKS,
+) -> DataFrame:
     """Apply each defect alone to every eligible line, and count what happens.
 
     A damaged line is *detected* if it meets a check that the sound line doesn't, and *restored*
     if cleaning gives the same result for both. A defect changes one cell, so equal cells are
     counted first, and each distinct one is damaged, checked and cleaned only once.
     """
-    counts = {defect.name: _outcome_counts(defect) for defect in defects}
+    counts = {defect.name: _outcome_counts(defect, checks) for defect in defects}
     names = ["defect_type", "eligible_rows", "detected_rows", "restored_rows"]
     columns = sorted({defect.column for defect in defects})
-    return _sound_cells(typed, columns).agg(named_rows(names, counts))
+    return _sound_cells(typed, columns, checks).agg(named_rows(names, counts))
 
 
-def _sound_cells(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _sound_cells(typed: DataFrame, columns: list[str], checks: Mapping[str, Check]) -> DataFrame:
     """Count cells by their text and by all else that decides a defect's outcome.
 
     That is whether cleaning keeps the line, and which of the column's checks it meets already.
@@ -36,22 +40,22 @@ def _sound_cells(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = {
         column: [
             F.lit("") if column == KEY else F.col(column),
-            *(F.col(name) & (column in check.tests) for name, check in ROW_CHECKS.items()),
+            *(F.col(name) & (column in check.tests) for name, check in checks.items()),
         ]
         for column in columns
     }
-    cell = ["column_name", "text", *ROW_CHECKS]
+    cell = ["column_name", "text", *checks]
     return (
         spread(typed)
         .withColumns({"kept": cleaning.is_survivor(), **texts})
-        .withColumns({name: check.met for name, check in ROW_CHECKS.items()})
+        .withColumns({name: check.met for name, check in checks.items()})
         .select("kept", named_rows(cell, cells))
         .groupBy("kept", *cell)
         .count()
     )
 
 
-def _outcome_counts(defect: Defect) -> list[Column]:
+def _outcome_counts(defect: Defect, checks: Mapping[str, Check]) -> list[Column]:
     """Aggregates over `_sound_cells`: the eligible, the detected and the restored lines."""
     sound = F.col("text")
     value = sound.try_cast(TYPED_SCHEMA[defect.column].dataType)
@@ -61,7 +65,7 @@ def _outcome_counts(defect: Defect) -> list[Column]:
         damaged = defect.damage(value, F.lit(INJECTED_MARKERS.index("N/A")))
         newly_met = [
             ~F.col(name) & check.tests[defect.column](damaged)
-            for name, check in ROW_CHECKS.items()
+            for name, check in checks.items()
             if defect.column in check.tests
         ]
         detected = any_of([~always, *newly_met])

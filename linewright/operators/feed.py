@@ -4,6 +4,7 @@ Each feed row is a whole *version* of one line. Versions are ordered by `changed
 `feed_id`, never by arrival, so no result depends on how the feed is split or ordered.
 """
 
+from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -140,6 +141,13 @@ def version_history(lines: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def lines_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The lines of a version history as they stood at a moment, to reproduce a report of then."""
+    has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
+    has_not_ended = F.col("is_current") | (F.col("valid_to") > moment)
+    return history.where(has_begun & has_not_ended).select(*LINE_COLUMNS)
+
+
 def judge_batches(feed: DataFrame, clean: DataFrame) -> DataFrame:
     """One verdict per delivery. `clean` is the feed, cleaned within each `batch_id`."""
     batch = ["batch_id"]

@@ -67,6 +67,11 @@ def dq_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.dq_summary(RAW_LINES.read(spark, data_dir), checks={})
 
 
+def dq_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the wrong signs, missing states and sloppy ids that the ten standard checks miss."""
+    return checks.dq_summary(RAW_LINES.read(spark, data_dir), checks.BLIND_SPOT_CHECKS, key=None)
+
+
 def dq_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checks before and after cleaning, to show which defects remain."""
     raw = RAW_LINES.read(spark, data_dir)

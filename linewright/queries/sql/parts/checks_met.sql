@@ -1,8 +1,6 @@
 -- The names of the row checks that a raw row meets.
 list_sort(list_distinct([
-    if(regexp_matches(sales, '^ *-')
-       AND regexp_full_match(translate(trim(sales, ' '), '$,-', ''), '[0-9]+\.?[0-9]*'),
-       'negative_sales', NULL),
+    if({{is_negative: sales}}, 'negative_sales', NULL),
     if(regexp_matches(trim(sales, ' '), '(?s)^\$.'), 'currency_formatted_sales', NULL),
     if({{missing: customer_name}}, 'null_customer_name', NULL),
     if({{missing: postal_code}}, 'null_postal_code', NULL),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linewright.operators import checks, cleaning, defects
+from linewright.operators.coverage import detection_coverage
 from linewright.plans import dirty_dataset
 from linewright.queries import defects as queries
 from linewright.schema import RAW_SCHEMA, VALUE_COLUMNS
@@ -190,6 +191,15 @@ def test_coverage_equals_checking_and_cleaning_every_damaged_copy(spark, awkward
     assert found["malformed_order_id"]["detected_rows"] == 0
 
 
+def test_the_extra_checks_leave_no_blind_spot(spark):
+    def missed(row_checks):
+        report = detection_coverage(typed_frame(spark, *plain_lines(3)), checks=row_checks)
+        return report.where("detected_rows < eligible_rows").count()
+
+    assert missed(checks.ROW_CHECKS) == 6
+    assert missed(checks.ROW_CHECKS | checks.BLIND_SPOT_CHECKS) == 0
+
+
 def test_an_empty_ledger_gives_empty_results(spark, empty_data):
     assert queries.make_dirty_dataset(spark, empty_data).isEmpty()
     assert {row.dirty_rows for row in queries.defect_manifest(spark, empty_data).collect()} == {0}

@@ -6,13 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linewright.operators.feed import lines_as_of, merge_feed, open_ledger, version_history
 from linewright.plans import ledger, outputs
 from linewright.queries import feed as queries
 from linewright.queries.definitions import sql_definition
+from linewright.sources.scratch import pin
 from linewright.sources.tables import CSV_FILES, FEED, LEDGER
 from linewright.sources.warehouse import Warehouse
 from linewright.streaming import monitors, versions
 from tests.support import (
+    NEW_YEAR,
     add_rows,
     assert_same_rows,
     feed_frame,
@@ -128,6 +131,15 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert warehouse.read(monitors.HOURLY_INTAKE).first()[1:] == (1, 1, 86_460)
 
 
+def test_the_history_reproduces_the_ledger_of_any_moment(spark, awkward_data):
+    lines, feed = LEDGER.read(spark, awkward_data), FEED.read(spark, awkward_data)
+    history = pin(version_history(lines, feed))
+    for hours in (-1, 30, 999):
+        moment = NEW_YEAR + timedelta(hours=hours)
+        then = merge_feed(open_ledger(lines), feed.where(feed.changed_at <= moment))
+        assert_same_rows(lines_as_of(history, moment), then.select(*lines.columns))
+
+
 def test_a_bad_batch_is_quarantined_whole_and_once(spark, tmp_path):
     rows = [feed_row(1), feed_row(2, batch_id=2), feed_row(3, row_id=2, batch_id=2, discount="1.5")]
     warehouse = Warehouse(spark, str(tmp_path))
