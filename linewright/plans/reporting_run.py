@@ -27,8 +27,9 @@ def run_reports(
 ) -> DataFrame:
     """Turn a landing folder of CSV files into tables and exports. Returns the run's summary.
 
-    Give a `run_id`, such as the business date, to make the run resumable: started again with the
-    same id, it skips the stages that have finished. Without one, every stage is redone.
+    Give a `run_id`, such as the business date, to make the run resumable: if it is interrupted and
+    started again with the same id, it skips the stages that have finished. A run that came to its
+    end, whether complete or stopped by a constraint, is always redone from the input.
     """
     require_settings(input_dir=input_dir, output_dir=output_dir)
     if not Location(spark, input_dir).exists():
@@ -36,6 +37,7 @@ def run_reports(
     run = ReportingRun(Warehouse(spark, output_dir), run_id)
     if run.build_tables(lambda release: load_records(release, landing_records(spark, input_dir))):
         run.export()
+    run.close()
     return run.summary()
 
 
@@ -71,6 +73,11 @@ class ReportingRun:
         """Export the clean lines and all reports as CSV."""
         self._run_stage("export", _export)
 
+    def close(self) -> None:
+        """Record that there is nothing left to resume."""
+        with self._warehouse.release() as release:
+            del release.notes["run"]
+
     def summary(self) -> DataFrame:
         """One row with the run's status and its main counts and totals."""
         found = self._warehouse.snapshot()

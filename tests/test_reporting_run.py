@@ -10,7 +10,8 @@ from linewright import cli
 from linewright.plans import outputs, reporting_run
 from linewright.plans.acceptance import check_run
 from linewright.plans.publishing import publish_extracts
-from linewright.plans.reporting_run import run_reports
+from linewright.plans.recovery_drill import Stopped, StoppingWarehouse
+from linewright.plans.reporting_run import ReportingRun, run_reports
 from linewright.plans.settings import MissingSetting
 from linewright.sources.tables import LEDGER
 from linewright.sources.warehouse import Warehouse
@@ -75,6 +76,18 @@ def test_a_restart_goes_on_after_the_last_finished_stage(run, warehouse, monkeyp
 
     assert run(raw_line(1), run_id="monday").status == "complete"
     assert warehouse.snapshot().paths(outputs.CLEAN) == stopped.paths(outputs.CLEAN)
+    assert run(raw_line(1), raw_line(2), run_id="monday").clean_rows == 2
+
+
+def test_corrected_files_are_read_under_the_id_of_a_run_that_the_gate_stopped(run):
+    assert run(raw_line(quantity="0"), run_id="monday").status == "stopped"
+    assert run(raw_line(quantity="1"), run_id="monday").status == "complete"
+
+
+def test_another_id_does_not_resume_an_interrupted_run(spark, run, warehouse):
+    interrupted = ReportingRun(StoppingWarehouse(warehouse, "profile"), "monday")
+    with pytest.raises(Stopped):
+        interrupted.build_tables(lambda release: release.write(outputs.RAW, raw_frame(spark)))
     assert run(raw_line(1), raw_line(2), run_id="tuesday").clean_rows == 2
 
 
