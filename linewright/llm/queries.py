@@ -4,14 +4,24 @@ The folder holds the Parquet tables `documents` (doc_id, text, source), `labels`
 `benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewright.llm import recipe
 from linewright.llm.decontamination import flag_contamination
+from linewright.llm.extraction import extract_main_text
 from linewright.llm.recipe import read_table
+from linewright.llm.search import quantized, top_inner_products
+from linewright.llm.secret_scan import BASE_KINDS, scan_secrets
 from linewright.llm.sharding import shuffle_into_shards, write_shards
 from linewright.llm.simhash import near_duplicate_groups
+from linewright.llm.starter.findings import starter_secret_model
+from linewright.llm.starter.pages import starter_labeller
+from linewright.llm.starter.urls import labelled_urls
+from linewright.llm.tokens import count_tokens
+from linewright.llm.urls import UrlModel, judge_urls
 from linewright.sources.scratch import scratch_folder
 
 
@@ -42,6 +52,53 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without menus, adverts, comments and other boilerplate."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, starter_labeller()).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact best matches, among all other vectors, of those with an id divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantized(F.col("embedding"), recipe.VECTOR_SCALE).alias("embedding")
+    )
+    asking = vectors.where(F.col("vec_id") % recipe.QUERY_EVERY == 0)
+    return top_inner_products(asking, vectors, recipe.NEIGHBOURS)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the base findings, and the spans of all findings."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(spans, ",")
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return scan_secrets(docs, starter_secret_model()).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows the context window.
+
+    The tokenizer's folder defaults to the local one that the variable TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counts = count_tokens(docs, f"{folder}/{recipe.TOKENIZER_FILE}")
+    return counts.withColumn("over_limit", F.col("n_tokens") > recipe.CONTEXT_TOKENS)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -60,6 +117,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= recipe.MIN_QUALITY).cast("int"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page's URL: by a rule if one fits, else by the model."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, UrlModel.fit(labelled_urls(spark)), recipe.URL_RULES).drop("url")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, which one, and how much of it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

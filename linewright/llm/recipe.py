@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linewright.llm.mixing import Mix, rotating_weights
 from linewright.llm.quality import QualityClassifier
+from linewright.llm.urls import ALLOW, BLOCK
 
 MIN_QUALITY = 0.3
 LABEL_FOLDS = 5
@@ -18,6 +19,15 @@ MAX_EPOCHS = 2
 
 SHARDS = 16
 
+VECTOR_SCALE = 1024
+QUERY_EVERY = 100
+NEIGHBOURS = 10
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
+
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a corpus folder, with whatever columns it has."""

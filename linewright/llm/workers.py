@@ -72,10 +72,10 @@ def over_rows(work: Callable[..., object], returns: str, *columns: Column | str)
     return over_batches(run, returns, *columns)
 
 
-def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
-    """The whole texts, about `CHUNK_BYTES` at a time. Broken UTF-8 is read as U+FFFD."""
+def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[str]]:
+    """The whole texts, about `chunk_bytes` at a time. Broken UTF-8 is read as U+FFFD."""
     raw = texts.cast(pa.large_binary())
-    chunk_of = np.cumsum(pc.binary_length(raw).fill_null(0).to_numpy()) // CHUNK_BYTES
+    chunk_of = np.cumsum(pc.binary_length(raw).fill_null(0).to_numpy()) // chunk_bytes
     borders = [0, *(np.flatnonzero(np.diff(chunk_of)) + 1), len(raw)]
     for start, end in zip(borders, borders[1:], strict=False):
         yield [(text or b"").decode(errors="replace") for text in raw[start:end].to_pylist()]
