@@ -24,6 +24,25 @@ from linewright.llm.tokens import count_tokens
 from linewright.llm.urls import UrlModel, judge_urls
 from linewright.sources.scratch import scratch_folder
 
+# What `nearest_vectors` returns, stated by brute force in DuckDB's dialect.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS steps
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT asking.vec_id AS query_id, other.vec_id,
+           list_inner_product(asking.steps, other.steps)::BIGINT AS score
+    FROM vectors asking JOIN vectors other ON asking.vec_id <> other.vec_id
+    WHERE asking.vec_id % 100 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+       vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+
 
 def shard_listing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the documents as shuffled shards of equal length, and list what the files hold.
