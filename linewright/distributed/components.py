@@ -13,17 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewright.distributed.lookup import Lookup
-from linewright.sources.scratch import pin
+from linewright.distributed.rows import gather
+from linewright.sources.scratch import pin, temporary_pins
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`(node, component)` for every node in `links`, a table of two id columns.
 
-    A component is named after one of its nodes.
+    A component is named after one of its nodes. The passes' tables are removed at the end.
     """
-    links = pin(links.toDF("a", "b"))
+    with temporary_pins(links.sparkSession) as keep:
+        return keep(_labels(pin(links.toDF("a", "b"))))
+
+
+def _labels(links: DataFrame) -> DataFrame:
     passes: list[Lookup] = []
     while not passes or not links.isEmpty():
+        links = gather(links)
         moves = Lookup(_best_neighbours(links, ranking=len(passes) // 2), ["node"])
         passes.append(moves)
         links = pin(_contract(links, moves))

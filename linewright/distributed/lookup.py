@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
-from linewright.distributed.rows import is_small
+from linewright.distributed.rows import gather, is_small
 from linewright.functions.logic import all_of
 from linewright.functions.numbers import whole_total
 from linewright.sources.scratch import pin
@@ -74,8 +74,7 @@ def only_where_needed(
 def _measure(stored: DataFrame) -> int:
     """A stored table's bytes in memory, which its compressed files may badly understate."""
     row_bytes = sum(map(_cell_bytes, stored.schema), F.lit(16))
-    rows = stored.coalesce(1) if is_small(stored) else stored
-    return rows.agg(whole_total(row_bytes)).first()[0]
+    return gather(stored).agg(whole_total(row_bytes)).first()[0]
 
 
 def _cell_bytes(field: StructField) -> Column:

@@ -57,6 +57,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(min(_core_count(df), SMALL_INPUT_TASKS))
 
 
+def gather(stored: DataFrame) -> DataFrame:
+    """Read a small table in one task, where grouping it needs no shuffle; any other as it is."""
+    return stored.coalesce(1) if is_small(stored) else stored
+
+
 def occupy_all_cores(df: DataFrame, *unique_key: str) -> DataFrame:
     """Like `spread`, for work so costly that a shuffle pays whenever a core might stay idle.
 

@@ -4,10 +4,14 @@ Intermediate results are written there, not kept on executors, so losing an exec
 loses them. What an application wrote is removed when it ends.
 """
 
+import atexit
+import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +49,14 @@ def pin(df: DataFrame) -> DataFrame:
     return write_table(df, scratch_folder(df.sparkSession))
 
 
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `scratch_scope`, and a function that pins the one result which is to outlive it."""
+    lasting = scratch_folder(spark)
+    with scratch_scope(spark):
+        yield lambda result: write_table(result, lasting)
+
+
 def write_table(df: DataFrame, empty_folder: str) -> DataFrame:
     """Write `df` as Parquet and return a DataFrame that reads it back."""
     df.write.mode("append").parquet(empty_folder)
@@ -58,5 +70,12 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linewright-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """A folder for a local session that names none. The session's settings stay as they are."""
+    folder = tempfile.mkdtemp(prefix="linewright-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).as_uri()

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from linewright.sources.files import Location
-from linewright.sources.scratch import pin, scratch_folder, scratch_scope
+from linewright.sources.scratch import pin, scratch_folder, scratch_scope, temporary_pins
 from linewright.sources.warehouse import MissingOutput, Warehouse
 
 
@@ -73,8 +73,20 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch_folder(SimpleNamespace(sparkContext=cluster, conf={}))
 
 
-def test_pinned_rows_go_to_the_configured_folder(spark):
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    files = pin(spark.range(3)).inputFiles()
-    root = root or spark.sparkContext.getCheckpointDir()
-    assert files and all(Path(root).name in file for file in files)
+def test_pinned_rows_go_to_the_configured_folder(spark, tmp_path):
+    session = SimpleNamespace(**vars(spark), sparkContext=spark.sparkContext)
+    session.conf = {"spark.checkpoint.dir": str(tmp_path)}
+    assert Path(scratch_folder(session)).parent == tmp_path
+
+
+def test_a_local_session_keeps_its_settings(spark):
+    before = spark.sparkContext.getCheckpointDir()
+    assert pin(spark.range(3)).count() == 3
+    assert spark.sparkContext.getCheckpointDir() == before
+
+
+def test_only_the_result_outlives_temporary_pins(spark):
+    with temporary_pins(spark) as keep:
+        step = pin(spark.range(3))
+        result = keep(step.where("id > 0"))
+    assert result.count() == 2 and not Location(spark, step.inputFiles()[0]).exists()
