@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -117,13 +118,20 @@ class SecretModel:
         steps: int = 1200,
         seed: int = 42,
     ) -> SecretModel:
-        """Train on findings in random order; the first few are set aside for calibration."""
+        """Train on findings in random order; the first few are set aside for calibration.
+
+        The network learns each finding as a scan would meet it: as the candidates that overlap it.
+        """
         inputs, kinds, answers = [], [], []
         for before, value, after, is_secret in examples:
             text, start, end = before + value + after, len(before), len(before) + len(value)
-            inputs.append(char_cnn.encode(text, start, end))
-            kinds.append({c.kind for c in candidates(text) if c.start < end and start < c.end})
-            answers.append(is_secret)
+            spans = defaultdict(set)
+            for found in candidates(text):
+                if found.value_start < end and start < found.end:
+                    spans[found.value_start, found.end].add(found.kind)
+            inputs += [char_cnn.encode(text, *span) for span in spans]
+            kinds += spans.values()
+            answers += [is_secret] * len(spans)
         labels = np.array(answers, np.float32)
         if len(np.unique(labels)) < 2:
             raise ValueError("training needs both true and false findings")

@@ -90,6 +90,7 @@ def _look_alike(prose: Prose) -> tuple[str, str]:
                 [
                     (f"{prose.name()}.{prose.randrange(99)}@|", _host(prose)),
                     (f"|@{_host(prose)}", f"{prose.name()}{prose.name()}.{prose.randrange(99)}"),
+                    ("data:|;base64,", prose.choice(["image/png", "image/jpeg", "font/woff2"])),
                     (embedded, prose.characters(BASE62 + "+/", 40, 96)),
                 ]
             ),
