@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewright.llm.words import hashed_words, scrambled
-from linewright.llm.workers import ship_package, text_chunks
+from linewright.llm.workers import prepare_workers, text_chunks
 
 SUMMARY_FEATURES = 4
 
@@ -46,7 +46,7 @@ class RandomIndexing:
         Each task sums up its own texts, and a shuffle by block of slots adds the tasks' sums.
         They are integers, so the order of adding doesn't matter.
         """
-        ship_package(texts.sparkSession)
+        prepare_workers(texts.sparkSession)
         totals = (
             texts.toDF("text")
             .select(F.col("text").cast("string"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linewright.distributed.rows import top_rows
 from linewright.llm.kdtree import KDTree
 from linewright.llm.records import named
-from linewright.llm.workers import ship_package
+from linewright.llm.workers import prepare_workers
 from linewright.sources.scratch import pin
 
 WAVE_GROWTH = 8
@@ -83,7 +83,7 @@ def top_inner_products(
     def best_of(hits: DataFrame) -> DataFrame:
         return top_rows(hits, ["number"], [F.desc("score"), F.asc("id")], k, "rank")
 
-    ship_package(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     best = best_of(search_wave(asking.withColumn("floor", F.lit(None).cast("long")), 0, 0))
     for first in takewhile(lambda shard: shard < shards, (WAVE_GROWTH**wave for wave in count())):
         best = pin(best)

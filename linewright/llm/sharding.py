@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from linewright.distributed.ordered import SortedGroups
 from linewright.functions.numbers import whole_total
 from linewright.llm.records import DIGEST, ROW, Census, row_bytes, unpacked
-from linewright.llm.workers import ship_package
+from linewright.llm.workers import BATCH_BYTES, prepare_workers
 
 
 def shuffle_into_shards(
@@ -56,7 +56,7 @@ def shuffle_into_shards(
         order = fisher_yates(len(rows), np.random.default_rng([seed % 2**64, number]))
         position = end["running_count"][0].as_py() + np.arange(-len(rows), 0)
         shard = np.searchsorted(shard_starts, position, side="right") - 1
-        return pa.table(
+        placed = pa.table(
             {
                 ROW: rows[ROW].take(settled.take(order)),
                 "shard": shard.astype(np.int32),
@@ -64,8 +64,10 @@ def shuffle_into_shards(
                 "bucket": np.full(len(rows), number, np.int32),
             }
         )
+        batch_rows = max(1, len(placed) * BATCH_BYTES // placed.nbytes)
+        return pa.Table.from_batches(placed.to_batches(batch_rows))
 
-    ship_package(records.sparkSession)
+    prepare_workers(records.sparkSession)
     scattered = census.rows().withColumn("bucket", bucket)
     places = StructType.fromDDL("shard int, slot long, bucket int")
     shuffled = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linewright.llm.pretokens import pre_tokenizer
 from linewright.llm.records import ROW, named, unpacked
-from linewright.llm.workers import over_batches, over_texts, ship_package, text_chunks
+from linewright.llm.workers import over_batches, over_texts, prepare_workers, text_chunks
 from linewright.sources.files import Location
 from linewright.sources.scratch import pin
 
@@ -91,7 +91,7 @@ def _vocabulary(texts: DataFrame, definition: Broadcast[str]) -> DataFrame:
     def pieces(pre_tokens: list[str]) -> list[int]:
         return list(map(pre_tokenizer(definition.value).pieces, pre_tokens))
 
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     return (
         texts.mapInArrow(tally, "pre_token string, occurrences long")
         .groupBy("pre_token")

@@ -19,13 +19,21 @@ from pyspark.sql.types import DataType
 from linewright.sources.files import Location
 from linewright.sources.scratch import scratch_folder
 
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _equipped: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on every executor, including those that join later."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on every executor, and bound the batches that it is handed.
+
+    A batch is held several times over outside the heap, by the JVM and by Python. A session that
+    has its own setting for their size keeps it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     package = Path(__file__).resolve().parents[1]
     # A package that was imported from an archive has come through `--py-files` already.
     if spark.sparkContext in _equipped or not package.is_dir():
@@ -46,7 +54,7 @@ def over_batches(work: Callable[..., pa.Array], returns: str, *columns: Column |
     def run(*arrays: pa.Array) -> pa.Array:
         return work(*arrays)
 
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     # The mark keeps the optimizer from copying the call into filters and so running it twice.
     return F.arrow_udf(run, returns).asNondeterministic()(*columns)
 
@@ -75,7 +83,8 @@ def over_rows(work: Callable[..., object], returns: str, *columns: Column | str)
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[str]]:
     """The whole texts, about `chunk_bytes` at a time. Broken UTF-8 is read as U+FFFD."""
     raw = texts.cast(pa.large_binary())
-    chunk_of = np.cumsum(pc.binary_length(raw).fill_null(0).to_numpy()) // chunk_bytes
+    sizes = pc.binary_length(raw).fill_null(0).to_numpy()
+    chunk_of = (np.cumsum(sizes) - sizes) // chunk_bytes
     borders = [0, *(np.flatnonzero(np.diff(chunk_of)) + 1), len(raw)]
     for start, end in zip(borders, borders[1:], strict=False):
         yield [(text or b"").decode(errors="replace") for text in raw[start:end].to_pylist()]
