@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewright.distributed.lookup import Lookup
+from linewright.distributed.ordered import SortedGroups
 from linewright.functions.logic import any_of
 
 DEFAULT_SEED = 42
+ROWS_FOR_ONE_TASK = 100_000
 
 _LEAST_DRAW = -(1 << 63)
 _DRAWS = 1 << 64
@@ -33,8 +35,11 @@ def draw_limit(probability: float | Fraction) -> Column:
 
 
 def sample_rows(df: DataFrame, key: str, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly `count` rows, or all if there are fewer. For small counts; see `sample_strata`."""
-    return df.orderBy(draw(seed, "sample", key), key).limit(count)
+    """Exactly `count` rows, or all if there are fewer: those with the least draws."""
+    if count <= ROWS_FOR_ONE_TASK:
+        return df.orderBy(draw(seed, "sample", key), key).limit(count)
+    whole = df.withColumn("_stratum", F.lit(0))
+    return sample_strata(whole, key, ["_stratum"], lambda _: F.lit(count), seed).select(df.columns)
 
 
 def sample_strata(
@@ -80,16 +85,18 @@ def exact_draw_limits(
 
     A draw is null for a row that isn't eligible. One scan counts the eligible rows. A second
     keeps only the draws low enough to matter, `margin` standard deviations more than the count,
-    and is repeated with a wider net in the unlikely case that it catches too few.
+    and is repeated with a wider net in the unlikely case that it catches too few. A sample too
+    large for one task has its limit found by a distributed ranking instead.
     """
     drawn = df.select(*(value.alias(name) for name, value in draws.items()))
     eligible = drawn.agg(*(F.count(name).alias(name) for name in draws)).first()
     limits = {name: draw_limit(1 if counts[name] else 0) for name in draws}
-    nets = {
-        name: (count + margin * (math.sqrt(count) + 1)) / eligible[name]
-        for name, count in counts.items()
-        if 0 < count < eligible[name]
-    }
+    nets = {}
+    for name, count in counts.items():
+        if ROWS_FOR_ONE_TASK < count < eligible[name]:
+            limits[name] = F.lit(_nth_least(drawn.select(name).dropna(), count))
+        elif 0 < count < eligible[name]:
+            nets[name] = (count + margin * (math.sqrt(count) + 1)) / eligible[name]
     while nets:
         caught = {name: F.col(name) <= draw_limit(share) for name, share in nets.items()}
         lowest = {
@@ -103,3 +110,8 @@ def exact_draw_limits(
         limits |= {name: F.lit(found[name]) for name in nets}
         nets = {name: 2 * share for name, share in nets.items() if found[name] is None}
     return limits
+
+
+def _nth_least(draws: DataFrame, rank: int) -> int:
+    ranked = SortedGroups.of(draws, [], draws.columns).with_totals(rank=F.lit(1)).rows
+    return ranked.where(F.col("running_rank") == rank).first()[0]

@@ -1,7 +1,7 @@
 """Forecasting monthly sales per region and category.
 
 A single series is too noisy to show its own seasons. So growth and a factor per calendar month are
-fitted to the total of all series, and each series gets its recent share of that total.
+fitted to the total of all series, and each series gets its share of that total.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +14,8 @@ from linewright.functions.numbers import exact_total, rounded
 from linewright.operators.trends import SERIES
 from linewright.sources.scratch import pin
 
-HISTORY_MONTHS = 48
-
-_MAX_MONTHLY_GROWTH = 0.05
+# A month that is off by more than this many typical deviations counts as off by just that.
+_FREAK_DEVIATIONS = 3
 
 
 def forecast_sales(lines: DataFrame, horizon: int = 6) -> DataFrame:
@@ -35,7 +34,7 @@ def forecast_sales(lines: DataFrame, horizon: int = 6) -> DataFrame:
     dated = sold.select("*", named_rows(["kind", "origin"], origins)).withColumn(
         "ahead", F.months_between("month", "origin").cast("int")
     )
-    is_history = F.col("ahead").between(1 - HISTORY_MONTHS, 0)
+    is_history = F.col("ahead") <= 0
     levels = dated.groupBy(*SERIES, "kind", "origin").agg(
         exact_total(F.when(is_history, F.col("sales"))).alias("past_sales")
     )
@@ -63,27 +62,33 @@ def _months_ahead(horizon: int) -> Column:
 def _pattern(history: DataFrame, horizon: int) -> DataFrame:
     """Per kind and month ahead, the expected total as a `factor` of the whole history's total.
 
-    The fit sees at most `HISTORY_MONTHS` monthly totals. Growth is the median change from one year
-    to the next, and a calendar month's level is its median once growth is taken out, so a single
-    freak month moves neither. A calendar month without history gets the median of all months.
+    The fit sees one total for every month of the history. Growth is the median change from one
+    year to the next. A calendar month's level is its mean once growth is taken out and freak
+    months are drawn in towards its median. A calendar month without history gets the mean of all.
     """
-    ahead, log_total = F.col("ahead"), F.log("total")
-    same_season = Window.partitionBy("kind", F.pmod(ahead, F.lit(12))).orderBy(ahead)
+    ahead, growth, level = F.col("ahead"), F.col("growth"), F.col("level")
+    all_months = Window.partitionBy("kind")
+    same_season = Window.partitionBy("kind", F.pmod(ahead, F.lit(12)))
 
     def since_last_time(value: Column) -> Column:
-        return value - F.lag(value).over(same_season)
+        return value - F.lag(value).over(same_season.orderBy(ahead))
+
+    def typical(value: Column) -> Column:
+        return F.coalesce(F.median(value).over(all_months), F.lit(0.0))
 
-    growth = F.coalesce(F.median("change").over(Window.partitionBy("kind")), F.lit(0.0))
-    limit = F.lit(_MAX_MONTHLY_GROWTH)
-    distance = F.col("target") - ahead
-    projected = log_total + F.col("growth") * distance
-    expected = F.coalesce(F.median(F.when(distance % 12 == 0, projected)), F.median(projected))
+    usual = F.median(level).over(same_season)
+    leeway = _FREAK_DEVIATIONS * typical(12 * F.abs(F.col("change") - growth))
+    projected = level + growth * F.col("target")
+    in_season = (F.col("target") - ahead) % 12 == 0
+    expected = F.coalesce(F.avg(F.when(in_season, projected)), F.avg(projected))
     return (
         history.groupBy("kind", "ahead")
         .agg(F.sum("sales").alias("total"))
         .where(F.col("total") > 0)
-        .withColumn("change", since_last_time(log_total) / since_last_time(ahead))
-        .withColumn("growth", F.greatest(-limit, F.least(limit, growth)))
+        .withColumn("change", since_last_time(F.log("total")) / since_last_time(ahead))
+        .withColumn("growth", typical(F.col("change")))
+        .withColumn("level", F.log("total") - growth * ahead)
+        .withColumn("level", F.greatest(usual - leeway, F.least(usual + leeway, level)))
         .withColumn("target", _months_ahead(horizon))
         .groupBy("kind", "target")
         .agg((F.exp(expected) / F.sum("total")).alias("factor"))

@@ -3,6 +3,9 @@
 A line loses money when its discount leaves less of the list price than the goods cost. The model
 learns that cost share per product, leaning on the sub-category and the whole ledger where a product
 has few lines. A logistic regression then turns the *headroom* that is left into a probability.
+
+Shares are compared on the scale `x / (1 + |x|)`. It keeps their order, so the worst losses count
+in full as losses, but no single wild price can carry a product's mean away.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -24,17 +27,16 @@ _COST_TABLES = {
 
 # Shares are summed as whole millionths, so the model doesn't depend on the order of additions.
 _MILLION = 1_000_000
-_MAX_COST_SHARE = 3.0
+_HEADROOM_STEPS = 4000
 _PRIOR_LINES = 0.5
 
 
 def train_loss_model(lines: DataFrame, warehouse: Warehouse) -> Snapshot:
     """Learn from typed lines, and publish the model as three tables."""
-    list_amount = F.try_divide(F.col("sales").cast("double"), 1 - F.col("discount").cast("double"))
-    share = F.try_divide((F.col("sales") - F.col("profit")).cast("double"), list_amount)
+    cost = (F.col("sales") - F.col("profit")) * (1 - F.col("discount"))
     examples = lines.withColumns(
         {
-            "cost": F.when(share.between(0, _MAX_COST_SHARE), (share * _MILLION).cast("long")),
+            "cost": (_scaled_share(cost, F.col("sales")) * _MILLION).cast("long"),
             "label": (F.col("profit") < 0).cast("int"),
         }
     )
@@ -76,13 +78,20 @@ def _with_headroom(lines: DataFrame, model: Snapshot, usual_cost: float) -> Data
     for table, keys in _COST_TABLES.items():
         known = Lookup(model.read(table), keys, stored=True).join(lines, "left")
         lines = known.withColumn("estimate", refined(F.col("estimate"))).select(*lines.columns)
-    return lines.withColumn("headroom", 1 - F.col("discount") - F.col("estimate") / _MILLION)
+    paid = _scaled_share(1 - F.col("discount"), F.lit(1))
+    return lines.withColumn("headroom", paid - F.col("estimate") / _MILLION)
+
+
+def _scaled_share(part: Column, whole: Column) -> Column:
+    """`part / whole` on the bounded scale; null only if both are 0."""
+    return F.try_divide(part.cast("double"), (F.abs(part) + F.abs(whole)).cast("double"))
 
 
 def _fit_curve(examples: DataFrame) -> dict[str, float]:
-    """Fit on line counts per thousandth of headroom: at most 8,002 rows for any number of lines."""
-    counts = examples.groupBy(F.rint(F.col("headroom") * 1000).alias("step"), "label").count()
+    """Fit on line counts per step of headroom: at most 32,002 rows for any number of lines."""
+    step = F.rint(F.col("headroom") * _HEADROOM_STEPS) / _HEADROOM_STEPS
+    counts = examples.groupBy(step.alias("step"), "label").count()
     training = counts.repartition(1).sortWithinPartitions("step", "label")
-    training = training.withColumn("features", array_to_vector(F.array(F.col("step") / 1000)))
+    training = training.withColumn("features", array_to_vector(F.array("step")))
     fitted = LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-4).fit(training)
     return {"slope": float(fitted.coefficients[0]), "intercept": float(fitted.intercept)}

@@ -4,48 +4,59 @@ Candidates come from value counts and summaries. Each is then measured exactly o
 by the same code that would later run it.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewright.distributed.concurrent import side_by_side
-from linewright.distributed.rows import union_all
-from linewright.distributed.sampling import DEFAULT_SEED, draw
+from linewright.distributed.rows import spread, union_all
 from linewright.functions.logic import named_rows
 from linewright.functions.text import is_marker, known_value, value_shape
 from linewright.operators import cleaning
 from linewright.operators.profiling import dependency_spread, value_counts
 from linewright.operators.rules import check_rules
-from linewright.schema import KEY, VALUE_COLUMNS
+from linewright.schema import VALUE_COLUMNS
 from linewright.sources.scratch import pin
 
-# A rule is suggested if the ledger breaks it on at most this share of lines.
-MAX_VIOLATION_SHARE = 0.03
-
-# Columns that may determine others, and those that they may determine.
-_DETERMINANTS = (*cleaning.ID_COLUMNS, "postal_code", "state_province", "sub_category")
 _DESCRIPTIVE = tuple(name for name in VALUE_COLUMNS if name not in cleaning.NUMBER_FORMATS)
 
-# A value or shape is listed if one line in this many has it, which also bounds a list's length.
-_LISTED_ONE_IN = 200
-_LONGEST_LIST = {"allowed": 25, "shape": 3}
-_RANGE_QUANTILES = (0.0005, 0.9995)
-_MIN_AGREEMENT = 0.75
+
+@dataclass(frozen=True)
+class Thresholds:
+    """What makes a rule worth suggesting.
+
+    The ledger may break it on `max_violation_share` of the lines at most. A list names every
+    value or shape that one line in `listed_one_in` has, and a range spans `range_quantiles`. A
+    key's first line can't break a dependency, so `min_agreement` of all further lines must keep it.
+    """
+
+    max_violation_share: float = 0.03
+    listed_one_in: int = 200
+    range_quantiles: tuple[float, float] = (0.0005, 0.9995)
+    min_agreement: float = 0.75
 
 
-def suggest_rules(ledger: DataFrame, existing: DataFrame) -> DataFrame:
+def suggest_rules(
+    ledger: DataFrame, existing: DataFrame, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Rules of a column and kind that `existing` lacks, with their record on the ledger.
 
     The settings have the rule table's form, and the tolerance is about twice the ledger's own rate.
     The extra kind `dependency` says that the column `depends_on` determines the rule's column.
     """
-    text = cleaning.stage_as_text(ledger)
+    text = cleaning.stage_as_text(spread(ledger))
     measured = side_by_side(
-        ledger.sparkSession, [lambda: _value_rules(ledger, existing), lambda: _dependencies(text)]
+        ledger.sparkSession,
+        [
+            lambda: _value_rules(ledger, existing, thresholds),
+            lambda: _dependencies(text, thresholds),
+        ],
     )
     rate = F.try_divide("violations", "rows_checked")
     return (
         union_all(measured)
-        .where(rate <= MAX_VIOLATION_SHARE)
+        .where(rate <= thresholds.max_violation_share)
         .select(
             "column_name",
             "rule_kind",
@@ -60,10 +71,10 @@ def suggest_rules(ledger: DataFrame, existing: DataFrame) -> DataFrame:
     )
 
 
-def _value_rules(ledger: DataFrame, existing: DataFrame) -> DataFrame:
+def _value_rules(ledger: DataFrame, existing: DataFrame, thresholds: Thresholds) -> DataFrame:
     rule = ["column_name", "rule_kind"]
     candidates = pin(
-        union_all([_bound_candidates(ledger), _list_candidates(ledger)])
+        union_all([_bound_candidates(ledger, thresholds), _list_candidates(ledger, thresholds)])
         .join(existing, rule, "anti")
         .withColumns({"rule_id": F.xxhash64(*rule), "max_per_thousand": F.lit(None).cast("int")})
     )
@@ -71,11 +82,11 @@ def _value_rules(ledger: DataFrame, existing: DataFrame) -> DataFrame:
     return candidates.join(results, ["rule_id", *rule])
 
 
-def _bound_candidates(ledger: DataFrame) -> DataFrame:
+def _bound_candidates(ledger: DataFrame, thresholds: Thresholds) -> DataFrame:
     """`required` for every column, `range` for numbers and `length` for free text."""
 
     def bounds(number: Column) -> tuple[Column, Column]:
-        ends = F.percentile_approx(number.cast("double"), list(_RANGE_QUANTILES))
+        ends = F.percentile_approx(number.cast("double"), list(thresholds.range_quantiles))
         return F.floor(ends[0]), F.ceil(ends[1])
 
     def roomy_bounds(number: Column) -> tuple[Column, Column]:
@@ -98,28 +109,27 @@ def _bound_candidates(ledger: DataFrame) -> DataFrame:
     return ledger.agg(named_rows(names, rows)).drop("number")
 
 
-def _list_candidates(ledger: DataFrame) -> DataFrame:
-    """`allowed` and `shape` rules for columns in which few values or shapes are common."""
+def _list_candidates(ledger: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """`allowed` and `shape` rules that list each column's common values and shapes."""
     value = F.trim("value")
     forms = {"allowed": [value], "shape": [value_shape(value, keep_case=False)]}
-    longest = F.create_map(*(F.lit(item) for pair in _LONGEST_LIST.items() for item in pair))
     return (
         value_counts(ledger, _DESCRIPTIVE)
         .where(~is_marker(F.col("value")))
         .select("column_name", "lines", named_rows(["rule_kind", "form"], forms))
         .groupBy("column_name", "rule_kind", "form")
         .agg(F.sum("lines").alias("lines"))
-        .where(F.col("lines") * _LISTED_ONE_IN >= ledger.agg(F.count("*")).scalar())
+        .where(F.col("lines") * thresholds.listed_one_in >= ledger.agg(F.count("*")).scalar())
         .groupBy("column_name", "rule_kind")
         .agg(F.sort_array(F.collect_list("form")).alias("allowed_values"))
-        .where(F.size("allowed_values") <= longest[F.col("rule_kind")])
     )
 
 
-def _dependencies(text: DataFrame) -> DataFrame:
-    pairs = _likely_dependencies(text)
+def _dependencies(text: DataFrame, thresholds: Thresholds) -> DataFrame:
+    pairs = _possible_dependencies(text, thresholds)
     if not pairs:
         return text.sparkSession.createDataFrame([], "depends_on string")
+    lines, violations = F.sum("line_items"), F.sum("deviating_lines")
     return (
         dependency_spread(text, pairs)
         .groupBy(
@@ -128,36 +138,43 @@ def _dependencies(text: DataFrame) -> DataFrame:
             F.col("key_column").alias("depends_on"),
         )
         .agg(
-            F.sum("line_items").alias("rows_checked"), F.sum("deviating_lines").alias("violations")
+            lines.alias("rows_checked"),
+            violations.alias("violations"),
+            _is_dependency(lines, F.count("*"), violations, thresholds).alias("holds"),
         )
+        .where("holds")
     )
 
 
-def _likely_dependencies(text: DataFrame) -> list[tuple[str, str]]:
-    """Screen all column pairs in one scan: do two random lines with the same key mostly agree?
+def _possible_dependencies(text: DataFrame, thresholds: Thresholds) -> list[tuple[str, str]]:
+    """The pairs of descriptive columns that one scan of all lines can't rule out.
 
-    Keys with a single line prove nothing and are left out. One row per determinant is collected.
+    A hash bit sorts the dependent values into two camps. Under each key, at least as many lines
+    deviate as the smaller camp has, so a pair that fails by this count fails by the true one too.
     """
-
-    def two_lines_agree(name: str) -> Column:
-        return (F.min_by(name, "draw") == F.max_by(name, "draw")).alias(name)
-
     digests = text.select(
-        draw(DEFAULT_SEED, "dependencies", KEY).alias("draw"),
-        *(F.xxhash64(name).alias(name) for name in _DESCRIPTIVE),
+        *(F.when(~is_marker(F.col(name)), F.xxhash64(name)).alias(name) for name in _DESCRIPTIVE)
     )
-    keys = named_rows(["determinant", "key"], {name: [name] for name in _DETERMINANTS})
-    agreement = (
+    keys = named_rows(["determinant", "key"], {name: [name] for name in _DESCRIPTIVE})
+    camps = {name: (F.count(name), F.count_if(F.col(name) < 0)) for name in _DESCRIPTIVE}
+    lines, first_camp = F.col("lines"), F.col("first_camp")
+    least_violations = F.sum(F.least(first_camp, lines - first_camp))
+    possible = _is_dependency(F.sum(lines), F.count("*"), least_violations, thresholds)
+    pairs = (
         digests.select("*", keys)
+        .where(F.col("key").isNotNull())
         .groupBy("determinant", "key")
-        .agg(F.count("*").alias("lines"), *map(two_lines_agree, _DESCRIPTIVE))
-        .where(F.col("lines") > 1)
-        .groupBy("determinant")
-        .agg(*(F.avg(F.col(name).cast("int")).alias(name) for name in _DESCRIPTIVE))
+        .agg(named_rows(["dependent", "lines", "first_camp"], camps))
+        .where((lines > 0) & (F.col("determinant") != F.col("dependent")))
+        .groupBy("determinant", "dependent")
+        .agg(possible.alias("possible"))
     )
-    return sorted(
-        (row.determinant, name)
-        for row in agreement.take(len(_DETERMINANTS))
-        for name in _DESCRIPTIVE
-        if name != row.determinant and row[name] >= _MIN_AGREEMENT
+    return sorted((row.determinant, row.dependent) for row in pairs.collect() if row.possible)
+
+
+def _is_dependency(lines: Column, keys: Column, violations: Column, limits: Thresholds) -> Column:
+    return (
+        (lines > keys)
+        & (violations <= limits.max_violation_share * lines)
+        & (violations <= (1 - limits.min_agreement) * (lines - keys))
     )

@@ -2,6 +2,7 @@
 
 import math
 from functools import partial
+from itertools import count
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +15,8 @@ from linewright.operators import measures
 from linewright.sources.scratch import pin
 
 _POINTS_PER_TASK = 50_000
+_MOST_STEPS = 60
+_TOLERANCE = 0.01
 
 
 def behaviour_clusters(
@@ -26,13 +29,7 @@ def behaviour_clusters(
     customers = _customer_figures(lines)
     placed = customers.withColumn("point", _standardised_point(customers))
     centres = _centres(placed.groupBy("point").count(), clusters, restarts, seed)
-
-    def distance(centre: list[float]) -> Column:
-        return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
-
-    distances = F.array(*map(distance, sorted(centres))).cast("array<double>")
-    nearest = F.array_position(distances, F.array_min(distances)).cast("int")
-    return placed.select(*customers.columns, nearest.alias("cluster_no"))
+    return placed.select(*customers.columns, _nearest(sorted(centres)).alias("cluster_no"))
 
 
 def _customer_figures(lines: DataFrame) -> DataFrame:
@@ -74,19 +71,55 @@ def _centres(points: DataFrame, clusters: int, restarts: int, seed: int) -> list
     """Centres for distinct points weighted by `count`, each nearest to at least one point."""
     points = pin(points)
     distinct = points.count()
-    if distinct > clusters:
-        # k-means draws its starts per partition, so the layout must follow from the data alone.
-        training = (
-            points.repartition(math.ceil(distinct / _POINTS_PER_TASK), "point")
-            .sortWithinPartitions("point")
-            .select(array_to_vector(F.col("point")).alias("features"), "count")
-        )
-        runs = [
-            KMeans(k=clusters, seed=seed + run, weightCol="count", maxIter=60, tol=0.01)
-            for run in range(restarts)
-        ]
-        models = side_by_side(points.sparkSession, [partial(run.fit, training) for run in runs])
-        for model in sorted(models, key=lambda model: model.summary.trainingCost):
-            if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-                return [centre.tolist() for centre in model.clusterCenters()]
-    return [row.point for row in points.orderBy(F.desc("count"), "point").take(clusters)]
+    if distinct <= clusters:
+        return [row.point for row in points.collect()]
+    # k-means draws its starts per partition, so the layout must follow from the data alone.
+    training = (
+        points.repartition(math.ceil(distinct / _POINTS_PER_TASK), "point")
+        .sortWithinPartitions("point")
+        .select(array_to_vector(F.col("point")).alias("features"), "count")
+    )
+    runs = [
+        KMeans(k=clusters, seed=seed + run, weightCol="count", maxIter=_MOST_STEPS, tol=_TOLERANCE)
+        for run in range(restarts)
+    ]
+    models = side_by_side(points.sparkSession, [partial(run.fit, training) for run in runs])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    centres = [centre.tolist() for centre in best.clusterCenters()]
+    if sum(size > 0 for size in best.summary.clusterSizes) == clusters:
+        return centres
+    return reseeded_centres(points, centres, clusters)
+
+
+def reseeded_centres(
+    points: DataFrame, centres: list[list[float]], clusters: int
+) -> list[list[float]]:
+    """Go on with k-means, putting a new centre on the farthest point while a cluster is empty.
+
+    `points` must hold at least `clusters` distinct values of `point`, each with a `count`.
+    """
+    weight = F.col("count")
+    axes = (F.col("point")[axis] for axis in range(len(centres[0])))
+    mean = F.array(*(F.round(F.sum(axis * weight) / F.sum(weight), 12) for axis in axes))
+    for step in count():
+        farthest = F.max(F.struct(F.array_min(_distances(centres)), "point"))
+        groups = points.groupBy(_nearest(centres)).agg(mean, farthest).collect()
+        _, means, outliers = zip(*sorted(groups), strict=True)
+        if len(means) < clusters:
+            centres = [*means, max(outliers).point]
+        elif step >= _MOST_STEPS or max(map(math.dist, centres, means)) <= _TOLERANCE:
+            return centres
+        else:
+            centres = list(means)
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    distances = _distances(centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _distances(centres: list[list[float]]) -> Column:
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+
+    return F.array(*map(squared_distance, centres)).cast("array<double>")

@@ -26,7 +26,7 @@ def bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     products = Lookup(_frequent_products(items, large, min_orders), ["product_id"])
 
     proposing = products.join(items).where(~F.array_contains("spared", F.col("order_id")))
-    pairs = _count_pairs(large.join(proposing, "left"))
+    pairs = pin(_count_pairs(large.join(proposing, "left")))
     for side in "ab":
         pairs = products.join(pairs, on=[f"product_id_{side}"]).withColumnsRenamed(
             {"orders": f"orders_{side}", "spared": f"spared_{side}"}

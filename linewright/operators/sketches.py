@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linewright.distributed.lookup import Lookup
 from linewright.functions.dates import month_label, month_start
 from linewright.functions.logic import named_rows
 from linewright.functions.text import normal_id
 from linewright.operators.profiling import cells
+from linewright.sources.scratch import pin
 
 KEY_COLUMNS = ("order_id", "customer_id", "product_id", "postal_code")
 
@@ -46,23 +48,35 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(
     lines: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:
-    """Per segment, order values whose ranks are within `1 / accuracy` of the percentiles."""
-    shares = [percentile / 100 for percentile in percentiles]
+    """Per segment, order values whose ranks are within `1 / accuracy` of the percentiles.
+
+    The sketch works on doubles, which can't tell large amounts apart. So each estimate is traced
+    back to the exact order values behind it, and the one that reaches the wanted rank is taken.
+    """
+    values = pin(
+        lines.groupBy("segment", "order_id").agg(F.sum("sales").alias("value")).drop("order_id")
+    )
+    rough, estimate = F.col("value").cast("double"), F.col("estimate")
+    sketch = F.percentile_approx(rough, [percentile / 100 for percentile in percentiles], accuracy)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
+    estimates = (
+        values.groupBy("segment")
+        .agg(F.count("*").alias("orders"), sketch.alias("estimates"))
+        .select("segment", "orders", F.explode(by_percentile).alias("percentile", "estimate"))
+    )
+    quantile = ("segment", "percentile", "orders")
+    rank = F.sum("count").over(Window.partitionBy(*quantile).orderBy(F.asc_nulls_first("exact")))
+    reaches = F.col("rank") * 100 >= F.col("orders") * F.col("percentile")
+    first_to_reach = F.min(F.when(reaches, F.col("exact")))
     return (
-        lines.groupBy("segment", "order_id")
-        .agg(F.sum("sales").alias("value"))
-        .groupBy("segment")
-        .agg(
-            F.count("*").alias("orders"),
-            F.percentile_approx("value", shares, accuracy).alias("values"),
-        )
-        .select("segment", "orders", F.posexplode_outer("values").alias("place", "order_value"))
-        .select(
-            "segment",
-            F.get(F.lit(list(percentiles)), "place").alias("percentile"),
-            "orders",
-            "order_value",
-        )
+        Lookup(estimates, ["segment"])
+        .join(values)
+        .where(rough <= estimate)
+        .groupBy(*quantile, F.when(rough == estimate, F.col("value")).alias("exact"))
+        .count()
+        .withColumn("rank", rank)
+        .groupBy(*quantile)
+        .agg(F.coalesce(first_to_reach, F.max("exact")).alias("order_value"))
     )
 
 

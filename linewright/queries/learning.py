@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linewright.models import anomalies, filing, forecast, losses, margins, rule_mining, segments
 from linewright.operators.cleaning import clean_orders
 from linewright.schema import KEY
+from linewright.sources.scratch import pin
 from linewright.sources.tables import LEDGER, RAW_LINES, RULES
 from linewright.sources.warehouse import Warehouse
 
@@ -44,7 +45,7 @@ def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 
 def anomalous_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the newly cleaned lines by how much they differ from what is usual in the ledger."""
-    lines = clean_orders(RAW_LINES.read(spark, data_dir))
+    lines = pin(clean_orders(RAW_LINES.read(spark, data_dir)))
     return anomalies.anomaly_scores(LEDGER.read(spark, data_dir), lines)
 
 

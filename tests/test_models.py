@@ -119,15 +119,29 @@ def test_filing_learns_from_training_products_only(spark):
     assert filing.predict_sub_categories(typed_frame(spark, lines[4])).first()[-1] is None
 
 
-def test_the_forecast_beats_last_years_mean(spark, large_data):
-    sold = Counter()
-    for line in stored_rows(LEDGER, large_data):
-        if date(2023, 7, 1) <= line["order_date"] < date(2024, 7, 1):
-            sold[line["region"], line["category"]] += float(line["sales"])
-    rows = learning.monthly_sales_forecast(spark, large_data).where("kind = 'backtest'").collect()
+@pytest.mark.parametrize("last_month", range(1, 13))
+def test_the_forecast_beats_last_years_mean(spark, large_data, last_month):
+    age = F.months_between(F.lit(date(2024, last_month, 1)), F.trunc("order_date", "month"))
+    lines = LEDGER.read(spark, large_data).where(age >= 0)
+    year_before = lines.where(age.between(6, 17)).groupBy("region", "category").sum("sales")
+    sold = Counter({row[:2]: float(row[2]) for row in year_before.collect()})
+    rows = forecast.forecast_sales(lines).where("kind = 'backtest'").collect()
     error = sum(abs(float(row.actual_sales) - row.predicted_sales) for row in rows)
     naive = sum(abs(float(row.actual_sales) - sold[row[:2]] / 12) for row in rows)
-    assert error <= 0.75 * naive
+    assert error <= (0.75 if last_month == 12 else 0.9) * naive
+
+
+def test_the_forecast_uses_the_oldest_months_and_follows_any_growth(spark):
+    def predicted(lines):
+        rows = forecast.forecast_sales(typed_frame(spark, *lines)).where("kind = 'forecast'")
+        return keyed(rows.where("region = 'West'"), "month", "predicted_sales")
+
+    months = [date(2016 + n // 12, n % 12 + 1, 1) for n in range(96)]
+    regions = ["West"] * 24 + ["East"] * 72
+    steady = [typed_line(order_date=d, region=r, sales=100) for d, r in zip(months, regions)]
+    assert set(predicted(steady).values()) == {25}
+    booming = [typed_line(order_date=day, sales=100 * 1.2**n) for n, day in enumerate(months[:36])]
+    assert predicted(booming)["2019-01"] == pytest.approx(100 * 1.2**36, rel=1e-5)
 
 
 def test_the_backtest_does_not_see_its_own_months(spark, awkward_data):
@@ -185,6 +199,24 @@ def test_customer_clusters_are_nearly_optimal(spark, request, data):
     assert cost <= 1.08 * min(map(converged_cost, range(10)))
 
 
+def test_an_empty_cluster_is_reseeded_and_k_means_goes_on(spark):
+    places = [(0.0, 900), (1.0, 900), (2.0, 900), (50.0, 1), (52.0, 1), (100.0, 1)]
+    points = spark.createDataFrame([([x], n) for x, n in places], "point array<double>, count long")
+    assert sorted(segments.reseeded_centres(points, [[0.0], [0.0], [999.0]], 3)) == [[1], [51], [100]]
+
+
+def test_the_worst_losses_are_learned_from(spark, tmp_path):
+    profits = {"sound": [30, 35], "thin": [-5, -8], "ruinous": [-900, -5000]}
+    lines = [
+        typed_line(product_id=product, sales=100, profit=profit)
+        for product in [*profits, *["sound"] * 8]
+        for profit in profits[product]
+    ]
+    model = losses.train_loss_model(typed_frame(spark, *lines), Warehouse(spark, str(tmp_path)))
+    scored = losses.score_losses(typed_frame(spark, typed_line(product_id="ruinous")), model)
+    assert scored.first().loss_probability > 0.99
+
+
 def test_customer_figures_and_clusters_do_not_depend_on_the_layout(spark, awkward_data):
     lines = LEDGER.read(spark, awkward_data)
     found = segments.behaviour_clusters(lines)
@@ -248,6 +280,8 @@ def test_suggested_rules_are_new_sensible_and_runnable(spark, medium_data):
     assert ("region", "dependency", "state_province") in rules
     assert ("customer_id", "dependency", "order_id") in rules
     assert ("customer_id", "dependency", "product_id") not in rules
+    assert ("sub_category", "dependency", "product_name") in rules
+    assert len(rules["state_province", "allowed", None].allowed_values) > 30
 
     runnable = suggested.where("rule_kind <> 'dependency'")
     runnable = runnable.withColumn("rule_id", F.xxhash64("column_name", "rule_kind"))
