@@ -70,3 +70,26 @@ def sum_with_repeats(
 def repeated_keys(df: DataFrame, *keys: str) -> DataFrame:
     """The keys that occur on more than one row."""
     return df.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+
+
+def maybe_repeated_keys(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """Every non-null integer key that repeats within its group, and some neighbours of a few.
+
+    Only one row per block is shuffled. Its masks show the keys that occur an even number of
+    times. If twice each doesn't explain the block's row count, all its keys are suspect.
+    """
+    value = F.col(key)
+    blocks = (
+        df.where(value.isNotNull())
+        .groupBy(*by, block_of(value).alias("_block"))
+        .agg(
+            F.count("*").alias("_rows"),
+            F.bit_or(bit_of(value)).alias("_seen"),
+            F.bit_xor(bit_of(value)).alias("_odd"),
+        )
+    )
+    seen = F.col("_seen")
+    even, surplus = seen.bitwiseXOR(F.col("_odd")), F.col("_rows") - F.bit_count(seen)
+    suspects = F.when(surplus == F.bit_count(even), even).otherwise(seen)
+    found = explode_bits(blocks.where(surplus > 0), suspects, "_place")
+    return found.select(*by, (F.col("_block") * BLOCK_SIZE + F.col("_place")).alias(key))

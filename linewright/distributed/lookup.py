@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
+from linewright.distributed.keys import BLOCK_SIZE, bit_of, block_of, has_bit
 from linewright.distributed.rows import gather, is_small
 from linewright.functions.logic import all_of
 from linewright.functions.numbers import whole_total
@@ -15,6 +16,8 @@ BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 100_000
 SALTED_KEYS = 10_000
 
+_MASK_ROW_BYTES = 32
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -60,15 +63,27 @@ def only_where_needed(
     """`work(rows)`, for work that shuffles but that most keys don't need.
 
     On rows whose key isn't among the distinct `needed_keys`, `shortcut` must give the same result
-    without a shuffle. If those keys can be broadcast, only their rows go through `work`. Otherwise
-    all rows do, as telling them apart would take a shuffle as well.
+    without a shuffle. If those keys can be broadcast, only their rows go through `work`. Up to
+    fifty times as many are broadcast as a bit filter, which lets some other keys through as well.
+    Beyond that all rows go through, as telling them apart would take a shuffle too.
     """
     if is_small(rows):
         return work(rows)
     needed = Lookup(needed_keys, needed_keys.columns)
-    if not needed.is_small:
+    if needed.is_small:
+        return shortcut(needed.join(rows, "anti")).unionByName(work(needed.join(rows, "semi")))
+    bits = BROADCAST_BYTES // _MASK_ROW_BYTES * BLOCK_SIZE
+    if needed.table.count() > bits:
         return work(rows)
-    return shortcut(needed.join(rows, "anti")).unionByName(work(needed.join(rows, "semi")))
+
+    place = F.pmod(F.xxhash64(*needed.keys), F.lit(bits))
+    masks = needed.table.groupBy(block_of(place).alias("_block")).agg(
+        F.bit_or(bit_of(place)).alias("_mask")
+    )
+    is_marked = (block_of(place) == F.col("_block")) & has_bit("_mask", place % BLOCK_SIZE)
+    marks = F.broadcast(pin(masks))
+    unmarked, marked = (rows.join(marks, is_marked, how) for how in ("anti", "semi"))
+    return shortcut(unmarked).unionByName(work(marked))
 
 
 def _measure(stored: DataFrame) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from linewright.distributed.keys import repeated_keys
+from linewright.distributed.keys import maybe_repeated_keys
 from linewright.distributed.lookup import only_where_needed
 from linewright.distributed.rows import ascending, filter_computed, first_rows, spread
 from linewright.functions.dates import ISO_DATE, MONTH_FIRST, YEAR_FIRST, has_layout, parse_date
@@ -120,8 +120,8 @@ def clean_orders(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     lines = spread(raw.select(*within, *LINE_COLUMNS))
     return only_where_needed(
         lines,
-        repeated_keys(lines, *keys),
-        work=lambda rows: dedupe_by_key(survivors(rows), keys),
+        maybe_repeated_keys(lines, KEY, within),
+        work=lambda rows: _least_rows(survivors(rows), keys),
         shortcut=survivors,
     )
 
@@ -185,8 +185,16 @@ def dedupe_by_key(
 ) -> DataFrame:
     """Keep one row per key: the first by `order`, or else the least in all other columns.
 
-    The choice doesn't depend on how the input is ordered or partitioned.
+    The choice doesn't depend on how the input is ordered or partitioned. Rows with a null in the
+    key all stay, since nothing says that they are the same line.
     """
+    has_key = all_of(F.isnotnull(name) for name in keys)
+    return _least_rows(df.where(has_key), keys, order).unionByName(df.where(~has_key))
+
+
+def _least_rows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None
+) -> DataFrame:
     others = [name for name in df.columns if name not in keys]
     return first_rows(df, keys, order or ascending(*(others or keys)))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from linewright.distributed.rows import spread, union_all
+from linewright.distributed.sums import rounded_sum
 from linewright.functions.dates import month_label, month_start
 from linewright.functions.logic import named_rows
 from linewright.functions.numbers import (
@@ -25,10 +26,6 @@ from linewright.schema import AMOUNT, EXACT_TOTAL
 
 _AMOUNTS = ("sales", "profit")
 
-# Any finite decimal number in ASCII, and the finest type whose sum still fills a report column.
-_ANY_NUMBER = r"\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?0*[0-9]{1,4})?\s*"
-_FINE_AMOUNT = DecimalType(38, 17)
-
 
 def dirty_amount(name: str) -> Column:
     """A raw amount without currency signs; null if it is padded, misspelled or oversized."""
@@ -119,11 +116,11 @@ def run_summary(raw: DataFrame, quality: DataFrame, clean: DataFrame | None) ->
     """One row that sums up a run. `clean` is None if the run was stopped without a clean table.
 
     Dirty sales here take in every value that is a number in any spelling, padded or not.
+    They are null if their sum is too large for the column.
     """
-    bare = strip_currency(F.col("sales"))
-    amount = F.when(matches(bare, _ANY_NUMBER), bare.try_cast(_FINE_AMOUNT))
+    dirty_sales = rounded_sum(raw.select(strip_currency(F.col("sales"))))
     parts = [
-        raw.agg(F.count("*").alias("raw_rows"), rounded(F.try_sum(amount)).alias("dirty_sales")),
+        raw.agg(F.count("*").alias("raw_rows"), dirty_sales.alias("dirty_sales")),
         quality.agg(F.sum("issue_count").alias("dq_found")),
     ]
     if clean is None:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from linewright.schema import FEED_SCHEMA, RAW_SCHEMA, TYPED_SCHEMA
 from linewright.sources.tables import CSV_FILES, FEED, LEDGER, RAW_LINES, RULES
@@ -61,6 +62,12 @@ def frame(spark, rows, schema) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+def table(spark, schema: str, rows) -> DataFrame:
+    """A DataFrame of tuples, with columns such as `"a long, b string"`."""
+    fields = StructType.fromDDL(schema)
+    return frame(spark, [dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
 def raw_frame(spark, *rows) -> DataFrame:
     return frame(spark, list(rows), RAW_SCHEMA)
 

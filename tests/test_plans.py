@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from linewright.distributed import lookup, rows
+from linewright.distributed.keys import maybe_repeated_keys
 from linewright.operators import checks, constraints, coverage, defects, reports
+from linewright.operators.baskets import bought_together
 from linewright.operators.cleaning import clean_orders
 from linewright.sources.tables import LEDGER, RAW_LINES
 
@@ -52,6 +55,24 @@ def test_with_few_repeated_keys_a_report_reads_only_its_columns(spark, small_dat
     assert "product_name" in repeated_keys and "product_name" not in unique_keys
 
 
+def test_with_too_many_repeated_keys_to_list_most_rows_still_skip_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(rows, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 8000)
+    lines = spark.range(-9000, 11_000).union(spark.range(-9000, 11_000, 20)).union(spark.range(1))
+    split = lookup.only_where_needed(
+        lines,
+        maybe_repeated_keys(lines, "id"),
+        work=lambda some: some.withColumn("shuffled", F.lit(True)),
+        shortcut=lambda some: some.withColumn("shuffled", F.lit(False)),
+    )
+    assert split.count() == lines.count() and split.where("id % 20 = 0 AND NOT shuffled").isEmpty()
+    assert 2100 < split.where("shuffled").count() < 4000
+
+
+def test_product_pairs_are_made_once(spark, awkward_data, as_if_huge, plan_of):
+    assert "tile_a" not in plan_of(bought_together(LEDGER.read(spark, awkward_data)))
+
+
 def test_injection_needs_no_shuffle_and_no_join(spark, small_data, plan_of):
     plan = plan_of(defects.dirty_rows(defects.inject_exact(LEDGER.read(spark, small_data))))
     assert "Exchange" not in plan and "Join" not in plan
