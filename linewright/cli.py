@@ -2,15 +2,19 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linewright.distributed.sampling import DEFAULT_SEED
+from linewright.operators.constraints import ConstraintError
 from linewright.plans import dirty_dataset
 from linewright.plans.acceptance import check_run
-from linewright.plans.reporting_run import run_reports
+from linewright.plans.loading import BadInput
+from linewright.plans.reporting_run import run_reports, run_strictly
 from linewright.plans.settings import MissingSetting
 from linewright.queries.catalog import all_queries, stores_outputs
 from linewright.session import build_session
@@ -25,6 +29,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     try:
         return args.command(args) or 0
+    except (BadInput, ConstraintError) as error:
+        print(f"{type(error).__name__}: {error}", file=sys.stderr)
+        return FAILED
     except (FileNotFoundError, MissingOutput, MissingSetting) as error:
         parser.error(str(error))
     except AnalysisException as error:
@@ -49,7 +56,11 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     run = command("run", _run, input="landing folder of CSV files", output="warehouse folder")
-    run.add_argument("--run-id", help="a restart with the same id skips finished stages")
+    mode = run.add_mutually_exclusive_group()
+    mode.add_argument("--run-id", help="a restart with the same id skips finished stages")
+    mode.add_argument(
+        "--strict", action="store_true", help="fail on any refused file; keep the last good exports"
+    )
 
     dirty = command(
         "dirty",
@@ -83,7 +94,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(args: argparse.Namespace) -> int | None:
     """Load CSV files, count defects, clean, validate, report and export."""
-    summary = run_reports(_spark(args), args.input, args.output, args.run_id).first()
+    job = run_strictly if args.strict else partial(run_reports, run_id=args.run_id)
+    summary = job(_spark(args), args.input, args.output).first()
     for name, value in summary.asDict().items():
         print(f"{name:<18} {'-' if value is None else value}")
     return None if summary.status == "complete" else FAILED

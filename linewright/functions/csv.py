@@ -26,7 +26,9 @@ READ_DIALECT = {**_DIALECT, "charToEscapeQuoteEscaping": '"', "nullValue": "\ufd
 _PARSER_LINE_END = "\uffff"
 
 _RECORD = r'(?!\z)((?:[^"\r\n]+|"[^"]*"?|\r(?!\n))*+)(?:\r?\n|\z)'
-_FIELD = r'(?>(?:"[^"]*")++|[^",][^,]*|)'
+_QUOTED = r'(?:"[^"]*")++'
+# A quote inside an unquoted field is ordinary, but only a quoted field can span lines.
+_FIELD = rf'(?>{_QUOTED}|[^",\n][^,\n]*|)'
 _INTEGER = r" *[+-]?[0-9]+ *"
 
 
@@ -40,6 +42,19 @@ def has_fields(record: Column, count: int) -> Column:
     return matches(record, f"(?:{_FIELD},){{{count - 1}}}+{_FIELD}")
 
 
+def separators_in_line(line: Column, starts_record: Column, ends_record: Column) -> Column:
+    """The number of field borders on one line of a longer record; null if it is malformed.
+
+    Every line break of a sound record lies inside quotes, so each line can be judged alone.
+    """
+    opened = F.when(starts_record, line).otherwise(F.concat(F.lit('"'), line))
+    closed = F.concat(opened, F.when(ends_record, ",").otherwise('",'))
+    is_sound = F.when(ends_record, matches(closed, f"(?:{_FIELD},)++")).otherwise(
+        matches(closed, f"(?:{_FIELD},(?=.))*+{_QUOTED},")
+    )
+    return F.when(is_sound, F.regexp_count(closed, F.lit(f"{_FIELD},")) - 1)
+
+
 def has_integer_key(record: Column) -> Column:
     """Whether a record's first field is null or a 64-bit integer."""
     field = F.substring_index(record, ",", 1)

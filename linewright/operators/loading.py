@@ -16,20 +16,35 @@ from linewright.sources.csv_records import FILE, records_of_contents
 ACCEPTED_STATUSES = ("loaded", "empty")
 
 
+def parse_records(records: DataFrame) -> DataFrame:
+    """Each record's faults and, for a data record without any, its fields as the struct `line`."""
+    is_data, record = F.col("record_no") > 0, F.col("record")
+    judged = records.withColumns(
+        {
+            "open_quote": csv.has_odd_quotes(record),
+            "bad_count": is_data & ~csv.has_fields(record, len(LINE_COLUMNS)),
+            "bad_key": is_data & ~csv.has_integer_key(record),
+        }
+    )
+    line = F.when(is_data & ~F.col("bad_count"), csv.parse_record(record, LINE_COLUMNS))
+    return judged.withColumn("line", line).drop("record")
+
+
 def judge_files(records: DataFrame) -> DataFrame:
     """One row per file: its status, its number of data records and its first bad record.
 
     A file with an open quote has no reliable record borders, so both numbers are null for it.
     """
-    is_data = F.col("record_no") > 0
-    record = F.col("record")
-    bad_count = is_data & ~csv.has_fields(record, len(LINE_COLUMNS))
-    bad_key = is_data & ~csv.has_integer_key(record)
-    findings = records.groupBy(*FILE).agg(
-        (F.count_if(csv.has_odd_quotes(record)) == 0).alias("closed"),
-        F.count_if(is_data).alias("data_records"),
-        F.min(F.when(bad_count, F.col("record_no"))).alias("first_bad_count"),
-        F.min(F.when(bad_key, F.col("record_no"))).alias("first_bad_key"),
+    return judge_parsed(parse_records(records))
+
+
+def judge_parsed(parsed: DataFrame) -> DataFrame:
+    """`judge_files`, for the result of `parse_records`."""
+    findings = parsed.groupBy(*FILE).agg(
+        (F.count_if("open_quote") == 0).alias("closed"),
+        F.count_if(F.col("record_no") > 0).alias("data_records"),
+        F.min(F.when(F.col("bad_count"), F.col("record_no"))).alias("first_bad_count"),
+        F.min(F.when(F.col("bad_key"), F.col("record_no"))).alias("first_bad_key"),
     )
     closed = F.col("closed")
     first_bad = F.least("first_bad_count", "first_bad_key")
@@ -57,12 +72,14 @@ def is_accepted() -> Column:
 
 def raw_lines(records: DataFrame) -> DataFrame:
     """`file_id` and the raw columns, by position, for each data record of sound files."""
-    return (
-        records.where(F.col("record_no") > 0)
-        .withColumn("line", csv.parse_record(F.col("record"), LINE_COLUMNS))
-        .select("file_id", "line.*")
-        .withColumn(KEY, F.col(KEY).try_cast("long"))
-    )
+    line = csv.parse_record(F.col("record"), LINE_COLUMNS)
+    return parsed_lines(records.withColumn("line", line))
+
+
+def parsed_lines(parsed: DataFrame) -> DataFrame:
+    """`raw_lines`, for the result of `parse_records`."""
+    lines = parsed.where(F.col("record_no") > 0).select("file_id", "line.*")
+    return lines.withColumn(KEY, F.col(KEY).try_cast("long"))
 
 
 def content_digest() -> Column:

@@ -13,12 +13,11 @@ from linewright.operators import defects as injection
 from linewright.operators.cleaning import clean_orders, stage_as_text
 from linewright.operators.coverage import compare_tables
 from linewright.operators.defects import RATE_BASE, STANDARD_DEFECTS, Defect
-from linewright.plans.loading import landing_records, load_records
+from linewright.plans.loading import load_folder, read_csv
 from linewright.plans.settings import require_settings
 from linewright.schema import CSV_HEADINGS, FRACTION, TYPED_SCHEMA
-from linewright.sources.csv_tables import read_csv, write_csv
+from linewright.sources.csv_tables import write_csv
 from linewright.sources.files import Location
-from linewright.sources.scratch import pin
 from linewright.sources.warehouse import Release, Warehouse
 
 DIRTY_CSV = "dirty_orders_csv"
@@ -46,7 +45,7 @@ def make_dirty_dataset(
     """
     require_settings(input_path=input_path, output_dir=output_dir, manifest_path=manifest_path)
     if input_path.endswith(".csv"):
-        typed = pin(read_csv(spark, input_path, TYPED_SCHEMA))
+        typed = read_csv(spark, input_path, TYPED_SCHEMA)
     else:
         typed = spark.read.schema(TYPED_SCHEMA).parquet(input_path)
     injected = injection.inject_exact(typed, defects, seed)
@@ -120,11 +119,11 @@ def round_trip(typed: DataFrame, warehouse: Warehouse, seed: int = DEFAULT_SEED)
     """Corrupt, write as CSV, load and clean; then compare with cleaning the sound lines."""
     with warehouse.release() as release:
         folder = _write_dirty_csv(release, injection.inject_exact(typed, seed=seed))
-        raw = load_records(release, landing_records(warehouse.spark, folder))
+        raw = load_folder(release, folder)
     return compare_tables(clean_orders(raw), clean_orders(stage_as_text(typed)))
 
 
 def _write_dirty_csv(release: Release, injected: DataFrame) -> str:
-    folder = release.folder(DIRTY_CSV)
+    folder = release.export(DIRTY_CSV)
     write_csv(injection.dirty_rows(injected).toDF(*CSV_HEADINGS), folder)
     return folder

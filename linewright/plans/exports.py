@@ -17,7 +17,7 @@ from linewright.sources.warehouse import Release, Snapshot
 
 def export_clean(release: Release) -> None:
     """Export the stored clean table in key order, as files that continue each other."""
-    folder = release.folder(outputs.export_of(outputs.CLEAN))
+    folder = release.export(outputs.export_of(outputs.CLEAN))
     write_sorted_csv(release.read(outputs.CLEAN), folder, [KEY])
 
 
@@ -25,7 +25,7 @@ def export_reports(release: Release) -> None:
     """Export the stored quality summary and business reports, one sorted file each."""
 
     def export(report: str) -> None:
-        folder = release.folder(outputs.export_of(report))
+        folder = release.export(outputs.export_of(report))
         write_report_csv(release.read(report), folder, reading_order(report))
 
     exports = [partial(export, report) for report in outputs.EXPORTED_REPORTS]

@@ -1,25 +1,136 @@
-"""Loading a landing folder of CSV deliveries into the raw table."""
+"""Loading a landing folder of CSV deliveries into the raw table.
 
-from pyspark.sql import DataFrame, SparkSession
+Every file in the folder is a delivery, whatever its name, depth or size, and is either loaded or
+listed with a reason. A file without content has nothing to load. Contents are split and parsed
+once; the verdicts and the raw table both come from that stored result.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from linewright.distributed.lookup import Lookup
-from linewright.operators.loading import is_accepted, judge_files, raw_lines
+from linewright.distributed.rows import gather, union_all
+from linewright.functions.logic import any_of
+from linewright.operators.loading import is_accepted, judge_parsed, parse_records, parsed_lines
 from linewright.plans import outputs
+from linewright.schema import KEY, LINE_COLUMNS, RAW_SCHEMA
 from linewright.sources.csv_records import balanced, records_in_folder, records_of_contents
 from linewright.sources.files import Location
+from linewright.sources.scratch import pin, scratch_scope
 from linewright.sources.tables import CSV_FILES
 from linewright.sources.warehouse import Release
 
+HIDDEN = "hidden_name"
+
+_TABLE_ENDING = ".parquet"
+_NAMED_IN_ERRORS = 5
+
+
+class NoInput(FileNotFoundError):
+    """A landing folder is missing or holds no delivery."""
+
+
+class BadInput(ValueError):
+    """A delivery that must load wholly has a file or a value that doesn't."""
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The parsed records of a landing folder, and one verdict per file."""
+
+    parsed: DataFrame
+    verdicts: DataFrame
+
+    @property
+    def refused(self) -> DataFrame:
+        return self.verdicts.where(~is_accepted())
+
+    def sound_lines(self, stored_refusals: DataFrame | None = None) -> DataFrame:
+        """`file_id` and the raw columns of all files but the `refused` ones."""
+        refused = pin(self.refused) if stored_refusals is None else stored_refusals
+        refused_ids = Lookup(refused.select("file_id"), ["file_id"], stored=True)
+        return parsed_lines(refused_ids.join(self.parsed, "anti"))
+
+    def raise_if_refused(self) -> None:
+        """Raise `BadInput` unless every file loads."""
+        if files := self.refused.orderBy("file_name").take(_NAMED_IN_ERRORS):
+            raise BadInput(", ".join(f"{file.file_name}: {file.status}" for file in files))
 
-def landing_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the folder's table of files if it has one, else of its `*.csv` files."""
+
+def read_delivery(spark: SparkSession, folder: str, own_output: Location | None = None) -> Delivery:
+    """Parse and judge all files of a folder, but for those below `own_output`.
+
+    A data folder delivers the rows of its table of files too; its other tables are no deliveries.
+    Spark can't read a file with a hidden name, such as `_a.csv`, so that is refused as `HIDDEN`.
+    """
+    root = Location(spark, folder)
+    if not root.exists():
+        raise NoInput(f"there is no input folder {folder}")
+    sources, skipped = [], []
     if Location(spark, CSV_FILES.path(folder)).exists():
-        return records_of_contents(CSV_FILES.read(spark, folder))
-    return balanced(records_in_folder(spark, folder))
+        sources.append(records_of_contents(CSV_FILES.read(spark, folder)))
+        skipped = [name for name in root.names() if name.endswith(_TABLE_ENDING)]
+    if own_output is not None and own_output.full_name().startswith(f"{root.full_name()}/"):
+        skipped.append(own_output.full_name().removeprefix(f"{root.full_name()}/"))
+
+    def is_delivered(name: Column) -> Column:
+        inside = (F.concat(name, F.lit("/")).startswith(f"{other}/") for other in skipped)
+        return ~any_of([F.lit(False), *inside])
 
+    hidden = []
+    if _holds_files(root, {(root / name).path for name in skipped}):
+        prefixes = tuple(f"{other}/" for other in skipped)
+        hidden = [name for name in root.hidden_files() if not name.startswith(prefixes)]
+        sources.append(balanced(records_in_folder(spark, folder, len(LINE_COLUMNS), is_delivered)))
+    if not sources:
+        raise NoInput(f"{folder} holds no file")
 
-def load_records(release: Release, records: DataFrame) -> DataFrame:
+    parsed = pin(parse_records(union_all(sources)))
+    verdicts = judge_parsed(gather(parsed))
+    if hidden:
+        names = spark.range(1).select(F.explode(F.lit(hidden)).alias("file_name"))
+        unread = names.withColumns({"file_id": F.xxhash64("file_name"), "status": F.lit(HIDDEN)})
+        verdicts = union_all([verdicts, unread])
+    return Delivery(parsed, verdicts)
+
+
+def load_folder(release: Release, folder: str) -> DataFrame:
     """Store the lines of all sound files and a list of the refused ones. Returns the lines."""
-    refused = release.write(outputs.REFUSED_FILES, judge_files(records).where(~is_accepted()))
-    sound = Lookup(refused.select("file_id"), ["file_id"], stored=True).join(records, "anti")
-    return release.write(outputs.RAW, raw_lines(sound))
+    with scratch_scope(release.root.spark):
+        return store_delivery(release, read_delivery(release.root.spark, folder, release.root))
+
+
+def store_delivery(release: Release, delivery: Delivery) -> DataFrame:
+    """`load_folder`, for a delivery that has been read already."""
+    refused = release.write(outputs.REFUSED_FILES, delivery.refused)
+    return release.write(outputs.RAW, delivery.sound_lines(refused))
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
+    """All lines of a headed CSV file or folder, in the raw or the typed schema, or none.
+
+    One damaged record, or one value that its column's type can't take, raises `BadInput` at once,
+    whichever columns the caller goes on to use.
+    """
+    delivery = read_delivery(spark, path)
+    delivery.raise_if_refused()
+    lines = parsed_lines(delivery.parsed)
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
+    converted = [f.name for f in schema if f.name != KEY and f.dataType != StringType()]
+    if converted:
+        lost = any_of(typed[name].isNull() & F.isnotnull(name) for name in converted)
+        if example := lines.where(lost).select(KEY, *converted).first():
+            raise BadInput(f"a value doesn't fit its column in {example.asDict()}")
+    return lines.select(*(value.alias(name) for name, value in typed.items()))
+
+
+def _holds_files(place: Location, skipped: set[str]) -> bool:
+    """Whether there is any file other than an empty marker such as `_SUCCESS`."""
+    if place.path in skipped:
+        return False
+    if place.is_folder():
+        return any(_holds_files(place / name, skipped) for name in place.names())
+    return place.size() > 0 or not place.path.rpartition("/")[2].startswith(("_", "."))

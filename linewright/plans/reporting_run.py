@@ -4,21 +4,26 @@ Each stage is one release, so its outputs appear together or not at all, and a f
 earlier stages published. The first stage withdraws all results of earlier runs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linewright.distributed.concurrent import side_by_side
 from linewright.operators.checks import dq_summary
+from linewright.operators.constraints import raise_if_violated
+from linewright.operators.loading import is_accepted
 from linewright.operators.reconciliation import run_summary
 from linewright.plans import exports, outputs
-from linewright.plans.loading import landing_records, load_records
+from linewright.plans.loading import BadInput, load_folder, read_delivery, store_delivery
 from linewright.plans.publishing import store_clean_orders, store_reports
 from linewright.plans.settings import require_settings
-from linewright.sources.files import Location
+from linewright.sources.scratch import scratch_scope
 from linewright.sources.warehouse import Release, Warehouse
 
+HELD_BACK = "held_back"
+
 Stage = Callable[[Release], object]
 
 
@@ -30,17 +35,42 @@ def run_reports(
     Give a `run_id`, such as the business date, to make the run resumable: if it is interrupted and
     started again with the same id, it skips the stages that have finished. A run that came to its
     end, whether complete or stopped by a constraint, is always redone from the input.
+
+    A folder without any file raises `NoInput`, and leaves earlier results as they are.
     """
     require_settings(input_dir=input_dir, output_dir=output_dir)
-    if not Location(spark, input_dir).exists():
-        raise FileNotFoundError(f"there is no input folder {input_dir}")
     run = ReportingRun(Warehouse(spark, output_dir), run_id)
-    if run.build_tables(lambda release: load_records(release, landing_records(spark, input_dir))):
+    if run.build_tables(lambda release: load_folder(release, input_dir)):
         run.export()
     run.close()
     return run.summary()
 
 
+def run_strictly(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """`run_reports` for a scheduler: all or nothing, so the exports are always the last good ones.
+
+    Raises `NoInput` if nothing was delivered, `BadInput` if any file is refused, and
+    `ConstraintError` if the gate stops the run. After `BadInput` nothing has been loaded, and the
+    table of refused files lists the whole delivery, its sound files as `HELD_BACK`.
+    """
+    require_settings(input_dir=input_dir, output_dir=output_dir)
+    warehouse = Warehouse(spark, output_dir)
+    run = ReportingRun(warehouse)
+    with scratch_scope(spark):
+        delivery = read_delivery(spark, input_dir, warehouse.root)
+        try:
+            delivery.raise_if_refused()
+        except BadInput:
+            status = F.when(is_accepted(), HELD_BACK).otherwise(F.col("status"))
+            warehouse.write(outputs.REFUSED_FILES, delivery.verdicts.withColumn("status", status))
+            raise
+        if run.build_tables(partial(store_delivery, delivery=delivery), keep=outputs.EXPORTS):
+            run.export()
+    run.close()
+    raise_if_violated(dict(warehouse.read(outputs.VIOLATIONS).collect()))
+    return run.summary()
+
+
 class ReportingRun:
     """The stages of one run, publishing to one warehouse."""
 
@@ -51,14 +81,15 @@ class ReportingRun:
         resumes = run_id is not None and earlier.get("id") == run_id
         self._finished: list[str] = earlier["finished"] if resumes else []
 
-    def build_tables(self, load: Stage) -> bool:
+    def build_tables(self, load: Stage, keep: Collection[str] = ()) -> bool:
         """Run `load`, which stores the raw table, and the stages up to the reports.
 
-        Returns False if a broken constraint stopped the run before the reports.
+        Earlier outputs are withdrawn, but for those in `keep`. Returns False if a broken
+        constraint stopped the run before the reports.
         """
 
         def start_afresh(release: Release) -> None:
-            release.withdraw(*outputs.ALL)
+            release.withdraw(*(name for name in outputs.ALL if name not in keep))
             load(release)
 
         self._run_stage("load", start_afresh)

@@ -7,6 +7,7 @@ from linewright.operators.cleaning import clean_orders
 from linewright.operators.rules import check_rules
 from linewright.plans import outputs
 from linewright.schema import KEY
+from linewright.sources.files import Location, path_within
 from linewright.sources.tables import LEDGER, RAW_LINES, RULES
 from linewright.sources.warehouse import Warehouse
 
@@ -80,7 +81,7 @@ def dq_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_dq_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the defect counts from a random tenth of the raw rows."""
-    position = ["_metadata.file_name", "_metadata.row_index"]
+    position = [path_within(Location(spark, RAW_LINES.path(data_dir))), "_metadata.row_index"]
     return checks.estimate_issues(RAW_LINES.read(spark, data_dir), position)
 
 

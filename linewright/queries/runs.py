@@ -7,7 +7,7 @@ from linewright.operators.cleaning import clean_orders
 from linewright.operators.loading import audit_files
 from linewright.plans import exports, outputs, publishing
 from linewright.plans.acceptance import check_run
-from linewright.plans.loading import landing_records, load_records
+from linewright.plans.loading import load_folder
 from linewright.plans.recovery_drill import stop_and_restart
 from linewright.plans.reporting_run import run_reports
 from linewright.sources.scratch import scratch_folder
@@ -25,7 +25,7 @@ def csv_to_reports_run(
 def load_raw_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the lines of all sound CSV files as the raw table, and list the refused files."""
     with Warehouse(spark, output_dir).release() as release:
-        return load_records(release, landing_records(spark, data_dir))
+        return load_folder(release, data_dir)
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,15 @@
 Both readers return `(file_id, file_name, record_no, record)`. The header is record 0.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewright.distributed.lookup import Lookup
-from linewright.distributed.rows import occupy_all_cores
-from linewright.functions.csv import has_odd_quotes, split_records
+from linewright.distributed.rows import occupy_all_cores, union_all
+from linewright.functions.csv import has_odd_quotes, separators_in_line, split_records
+from linewright.sources.files import Location, path_within
 from linewright.sources.scratch import pin
 
 FILE = ("file_id", "file_name")
@@ -16,6 +19,9 @@ FILE = ("file_id", "file_name")
 WHOLE_FILE_BYTES = 48 << 20
 
 _BLOCK = ("file_id", "block")
+_MARK_BYTES = 3
+# The endings by which Spark decompresses a file.
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def records_of_contents(files: DataFrame) -> DataFrame:
@@ -28,29 +34,49 @@ def balanced(records: DataFrame) -> DataFrame:
     return occupy_all_cores(records, "file_id", "record_no")
 
 
-def records_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder's `*.csv` files. A file's id is a hash of its name.
+def records_in_folder(
+    spark: SparkSession,
+    folder: str,
+    fields: int | None = None,
+    wanted: Callable[[Column], Column] = F.isnotnull,
+) -> DataFrame:
+    """The records of the visible files at any depth of a folder, or of one file.
 
-    Small files are read whole, with no shuffle. Larger ones are shared between tasks, so a
-    single file can have any size, line breaks inside quotes included.
+    A file's name is its path within the folder, which `wanted` may test, and its id is a hash of
+    that. Small files are read whole, with no shuffle. Larger and compressed ones are read by
+    lines and shared between tasks, so a single file can have any size, line breaks inside quotes
+    included. If such a record of several lines is malformed, or hasn't the given number of
+    `fields`, it is never put together; a blank record stands for it.
     """
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    # Spark reports names as parts of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    root = Location(spark, folder)
+    name = path_within(root)
     file = (F.xxhash64(name).alias("file_id"), name.alias("file_name"))
-    small = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").where(is_small)
-    large = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(~is_small)
+
+    def read(**options: object) -> DataFrame:
+        return spark.read.text(folder, recursiveFileLookup=True, **options).where(wanted(name))
+
+    small = read(wholetext=True).where(_is_whole())
     records = _split_contents(small.select(*file, F.col("value").alias("content")))
+    large = read(lineSep="\n").where(~_is_whole())
     if large.isEmpty():
         return records
     lines = large.select(
         *file,
+        F.when(~_is_compressed(), F.col("_metadata.file_size")).alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
         has_odd_quotes(F.col("value")).cast("int").alias("flips"),
     )
-    return records.unionByName(_join_lines(_number_records(_count_within_blocks(lines))))
+    return records.unionByName(_join_lines(_number_records(_count_within_blocks(lines)), fields))
+
+
+def _is_compressed() -> Column:
+    return F.col("_metadata.file_name").rlike(_COMPRESSED)
+
+
+def _is_whole() -> Column:
+    return (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES) & ~_is_compressed()
 
 
 def _split_contents(files: DataFrame) -> DataFrame:
@@ -81,20 +107,24 @@ def _number_records(lines: DataFrame) -> DataFrame:
     earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried, odd_lines = F.col("carried_parity"), F.col("odd_lines")
     starts = F.when(carried == 1, odd_lines).otherwise(F.col("line_no") - odd_lines)
-    ends_open = F.sum("flips").over(in_file) % 2 == 1
+    # Lines and their line feeds add up to the file, less a byte-order mark that the reader drops.
+    lacks_last_feed = (F.sum("bytes").over(in_file) - F.col("file_bytes")).isin(1, 1 - _MARK_BYTES)
+    is_last_block = F.col("block") == F.max("block").over(in_file)
     blocks = (
         lines.groupBy(*_BLOCK)
         .agg(
             F.sum("flips").alias("flips"),
             F.max("line_no").alias("line_no"),
             F.max("odd_lines").alias("odd_lines"),
+            F.sum(F.octet_length("line") + 1).alias("bytes"),
+            F.max("file_bytes").alias("file_bytes"),
         )
         .withColumn("carried_parity", F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2)
         .select(
             *_BLOCK,
             carried,
             F.coalesce(F.sum(starts).over(earlier), F.lit(0)).alias("records_before"),
-            F.when(ends_open, F.sum(starts).over(in_file) - 1).alias("open_record"),
+            F.when(lacks_last_feed & is_last_block, F.col("line_no")).alias("unfed_line"),
         )
     )
     return (
@@ -102,24 +132,34 @@ def _number_records(lines: DataFrame) -> DataFrame:
         .join(lines)
         .withColumn("record_no", F.col("records_before") + starts - 1)
         .withColumn("is_start", F.col("parity") == carried)
+        .withColumn("has_line_feed", ~F.col("line_no").eqNullSafe(F.col("unfed_line")))
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put records of several lines together; all other lines are records as they stand.
+def _join_lines(lines: DataFrame, fields: int | None) -> DataFrame:
+    """Put sound records of several lines together; all other lines are records as they stand.
 
-    A quote that never closes would gather the rest of the file in one task. Its first line
-    stands for that record: it shows the same fault, and the file is refused for it.
+    Stray quotes would gather everything between them in one task, so records are first judged
+    line by line. A lone quote stands for one that never closes: it shows the same fault.
     """
-    is_whole = F.col("is_start") & (F.col("flips") == 0)
-    is_open = F.col("record_no").eqNullSafe(F.col("open_record"))
+    line, is_start = F.col("line"), F.col("is_start")
+    is_end = is_start == (F.col("flips") == 0)
+    ends_in_crlf = is_end & F.col("has_line_feed") & line.endswith("\r")
+    lines = lines.withColumn("line", F.left(line, F.length(line) - ends_in_crlf.cast("int")))
+
+    record = [*FILE, "record_no"]
+    parts = lines.where(~(is_start & is_end))
+    separators = separators_in_line(line, is_start, is_end)
+    is_sound = F.bool_or(is_end) & (F.count(separators) == F.count("*"))
+    if fields is not None:
+        is_sound &= F.sum(separators) == fields - 1
+    stand_in = F.when(~F.bool_or(is_end), '"').when(~is_sound, "")
+    broken = Lookup(parts.groupBy(*record).agg(stand_in.alias("record")).dropna(), record)
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    joined = pin(
-        lines.where(~is_whole & (F.col("is_start") | ~is_open))
-        .groupBy(*FILE, "record_no")
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
+    joined = (
+        broken.join(parts, "anti")
+        .groupBy(*record)
+        .agg(F.array_join(in_order["line"], "\n").alias("record"))
     )
-    line = F.col("line")
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    whole = lines.where(is_whole).select(*joined.columns)
-    return whole.unionByName(joined).select(*FILE, "record_no", record.alias("record"))
+    whole = lines.where(is_start & is_end).select(*record, line.alias("record"))
+    return union_all([whole, pin(joined), broken.table])

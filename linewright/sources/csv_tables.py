@@ -1,4 +1,4 @@
-"""Writing tables as CSV and reading them back without losing anything.
+"""Writing tables as CSV without losing anything.
 
 Spark's defaults trim values, escape with a backslash and confuse null with the empty string.
 The options here keep padding, double the quotes, and write null as nothing and "" as `""`.
@@ -6,11 +6,9 @@ The options here keep padding, double the quotes, and write null as nothing and
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
 
-from linewright.functions.csv import READ_DIALECT, WRITE_DIALECT
-from linewright.schema import RAW_SCHEMA
+from linewright.functions.csv import WRITE_DIALECT
 from linewright.sources.files import Location
 
 # Files of this many ordinary lines are small enough to be loaded again without a shuffle.
@@ -20,18 +18,6 @@ ROWS_PER_FILE = 100_000
 MAX_PARTS = 100_000
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA, line_breaks: bool = True
-) -> DataFrame:
-    """Read trusted, headed CSV by position. A malformed record fails the job that reads it.
-
-    Set `line_breaks=False` if no field holds one; Spark can then split large files. For
-    deliveries that may be damaged, use `plans.loading`, which refuses only the bad files.
-    """
-    reader = spark.read.options(**READ_DIALECT).schema(schema)
-    return reader.csv(path, header=True, multiLine=line_breaks, mode="FAILFAST")
-
-
 def write_csv(df: DataFrame, empty_folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write headed CSV files in no particular order. A limit of 0 rows means no limit."""
     if Location(df.sparkSession, empty_folder).holds_files():

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -26,11 +28,47 @@ class Location:
     def holds_files(self) -> bool:
         return self.exists() and self._fs.listStatusIterator(self._path).hasNext()
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
+    def names(self) -> Iterator[str]:
+        """The names of all that lies directly inside this folder."""
+        return (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+
     def folder_names(self) -> list[str]:
         """The names of the folders directly inside this one."""
         entries = self._fs.listStatus(self._path) if self.exists() else ()
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def full_name(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._path).toString().rstrip("/")
+
+    def hidden_files(self) -> Iterator[str]:
+        """The files with content below this folder that Spark won't read, relative to it.
+
+        Those are all with a name, or in a folder with a name, that starts with `_` or `.`, or
+        that marks an unfinished copy. The JVM sifts the listing, one level at a time.
+        """
+        root = self.full_name()
+        level = re.sub(r"[][\\*?{}]", r"\\\g<0>", root)
+        while self._matching(f"{level}/*"):
+            for entry in self._matching(f"{level}/{{[_.]*,*._COPYING_}}"):
+                files = self._fs.listFiles(entry.getPath(), True)
+                while files.hasNext():
+                    if (file := files.next()).getLen():
+                        yield file.getPath().toString().removeprefix(f"{root}/")
+            level += "/*"
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder another path, which must be free."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target.path)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -52,13 +90,15 @@ class Location:
         """Create a file that readers see complete or not at all. It must not exist yet."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         draft.write_text(text)
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(self.path)
+        draft.move_to(self)
 
     def new_folder(self) -> NewFolder:
         """Make an empty folder with a unique name inside this one."""
         return NewFolder(self)
 
+    def _matching(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(pattern)) or ()
+
 
 class NewFolder(Location):
     """A folder that this process has made. Nothing else can be removed by the library."""
@@ -75,3 +115,13 @@ class NewFolder(Location):
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+def path_within(root: Location) -> Column:
+    """The path of a row's file below `root`, or its name if `root` is that file."""
+    file_system = "^[^/]*(?://[^/]*)?"
+    depth = re.sub(file_system, "", root.full_name()).count("/")
+    above = f"{file_system}+(?:/[^/]+(?=/)){{0,{depth}}}/"
+    relative = F.regexp_replace("_metadata.file_path", above, "")
+    # Spark reports paths as URIs, in which a plus sign stands for itself.
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))

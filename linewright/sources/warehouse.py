@@ -7,13 +7,19 @@ current folders. Readers follow the newest such file::
     <root>/_releases/00000003.json
 
 So a stopped job never shows half a table, a rerun replaces results under running readers, and
-no data is renamed, which object stores do slowly. Superseded folders are left for the owner's
+no table is renamed, which object stores do slowly. Superseded folders are left for the owner's
 retention policy. One application writes to a warehouse at a time.
+
+*Exports* are for tools that know nothing of this. Once released, each is moved to an address that
+never changes, and the export that lay there joins the superseded folders::
+
+    <root>/exports/clean_orders_csv/part-*.csv
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -24,9 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linewright.distributed.concurrent import side_by_side
+from linewright.distributed.rows import gather
 from linewright.sources.files import Location, NewFolder
 from linewright.sources.scratch import scratch_folder, write_table
 
+EXPORTS = "exports"
+FOLDERS_PER_TIER = 8
+
 
 class MissingOutput(LookupError):
     """The warehouse has no such output, or it isn't of the kind asked for."""
@@ -44,10 +54,16 @@ class Snapshot:
         return name in self.outputs
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold an output: one, unless it has been appended to."""
+        """Where an output lies: one folder, unless it is appended to or kept by key range."""
         if name not in self:
             raise MissingOutput(f"{self.root.path} has no output named {name!r}")
-        return [f"{self.root.path}/{name}/{folder}" for folder in self.outputs[name]["folders"]]
+        output = self.outputs[name]
+        if "files" in output:
+            return [f"{self.root.path}/{name}/{file}" for _, _, file in output["files"]]
+        folders = [self.root / f"{name}/{folder}" for folder in output["folders"]]
+        if output["schema"] is None and not folders[0].exists():
+            return [(self.root / f"{EXPORTS}/{name}").path]
+        return [folder.path for folder in folders]
 
     def read(self, name: str) -> DataFrame:
         paths = self.paths(name)
@@ -75,9 +91,25 @@ class Release(Snapshot):
         return write_table(df, self._add_folder(name, [], df.schema.jsonValue()))
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to a table, and return just those rows as stored."""
-        earlier = self.outputs[name]["folders"] if name in self else []
-        return write_table(df, self._add_folder(name, earlier, df.schema.jsonValue()))
+        """Add rows to a table, and return just those rows as stored.
+
+        Whenever `FOLDERS_PER_TIER` folders of one tier have gathered, they are first rewritten as
+        one of the next. So both the number of folders and the rewrites of a row grow only with
+        the logarithm of the number of appends.
+        """
+        earlier = self.outputs.get(name, {"folders": []})
+        folders, schema = earlier["folders"], df.schema.jsonValue()
+        tiers = earlier.get("tiers", [0] * len(folders))
+        while tiers and tiers[-FOLDERS_PER_TIER:] == [tiers[-1]] * FOLDERS_PER_TIER:
+            alike = df.sparkSession.read.schema(df.schema).parquet(
+                *self.paths(name)[-FOLDERS_PER_TIER:]
+            )
+            write_table(gather(alike), self._add_folder(name, folders[:-FOLDERS_PER_TIER], schema))
+            folders = self.outputs[name]["folders"]
+            tiers = [*tiers[:-FOLDERS_PER_TIER], tiers[-1] + 1]
+        added = write_table(df, self._add_folder(name, folders, schema))
+        self.outputs[name]["tiers"] = [*tiers, 0]
+        return added
 
     def write_all(
         self, replace: Mapping[str, DataFrame], append: Mapping[str, DataFrame] | None = None
@@ -87,10 +119,16 @@ class Release(Snapshot):
         writes += [partial(self.append, name, df) for name, df in (append or {}).items()]
         return side_by_side(self.root.spark, writes)
 
-    def folder(self, name: str) -> str:
-        """Replace an output that isn't a table, and return the empty folder to fill."""
+    def export(self, name: str) -> str:
+        """Replace an export, and return the empty folder to fill."""
         return self._add_folder(name, [], None)
 
+    def new_folder(self, name: str) -> NewFolder:
+        """An empty folder for an output's files. It is removed if the release is discarded."""
+        folder = (self.root / name).new_folder()
+        self._made.setdefault(name, []).append(folder)
+        return folder
+
     def withdraw(self, *names: str) -> None:
         """Hide outputs from readers. Only files that this release wrote for them are removed."""
         for name in names:
@@ -103,8 +141,7 @@ class Release(Snapshot):
         self.withdraw(*self._made)
 
     def _add_folder(self, name: str, earlier: list[str], schema: dict | None) -> str:
-        folder = (self.root / name).new_folder()
-        self._made.setdefault(name, []).append(folder)
+        folder = self.new_folder(name)
         self.outputs[name] = {"folders": [*earlier, folder.name], "schema": schema}
         return folder.path
 
@@ -133,31 +170,45 @@ class Warehouse:
     def release(self) -> Iterator[Release]:
         """Publish all that the block writes when it ends, or nothing if it raises."""
         count = self._release_count()
-        release = Release(self._load(count))
+        base = self._load(count)
+        release = Release(base)
         try:
             yield release
         except Exception:
             release.discard()
             raise
         self.commit(count + 1, release)
+        self._move_exports(base, release)
 
     def superseded(self) -> list[str]:
         """Folders that the current release doesn't use. Ask while no job is writing."""
         snapshot = self.snapshot()
-        current = {path for name in snapshot.outputs for path in snapshot.paths(name)}
-        found = (
+        return [
             f"{self.root.path}/{name}/{folder}"
             for name in self.root.folder_names()
             for folder in (self.root / name).folder_names()
             if NewFolder.NAME.fullmatch(folder)
-        )
-        return [path for path in found if path not in current]
+            and (name not in snapshot or folder not in snapshot.outputs[name]["folders"])
+        ]
 
     def commit(self, number: int, release: Release) -> None:
         """The one step that makes a release visible. It fails if the number is taken."""
         content = {"outputs": release.outputs, "notes": release.notes}
         self._release_file(number).create_whole(json.dumps(content))
 
+    def _move_exports(self, base: Snapshot, release: Release) -> None:
+        """Bring the fixed addresses up to date, also with a move that a stop has left undone."""
+        for name, output in (base.outputs | release.outputs).items():
+            if output["schema"] is not None:
+                continue
+            written = self.root / f"{name}/{output['folders'][0]}"
+            is_new = name in release and written.exists()
+            address = self.root / f"{EXPORTS}/{name}"
+            if (is_new or name not in release) and address.exists():
+                address.move_to(self.root / f"{name}/{uuid.uuid4().hex}")
+            if is_new:
+                written.move_to(address)
+
     def _load(self, number: int) -> Snapshot:
         if number == 0:
             return Snapshot(self.root, {}, {})

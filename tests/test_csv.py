@@ -1,5 +1,6 @@
 """CSV files in and out. All contents, the damaged ones too, are made up for the tests."""
 
+import gzip
 import random
 from pathlib import Path
 
@@ -7,16 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from linewright.operators.loading import judge_files, raw_lines
-from linewright.plans import outputs
+from linewright.plans import loading, outputs
+from linewright.plans.loading import BadInput, read_csv, read_delivery
 from linewright.queries import runs
 from linewright.schema import TYPED_SCHEMA
 from linewright.sources import csv_records
 from linewright.sources.csv_records import records_in_folder, records_of_contents
-from linewright.sources.csv_tables import read_csv, write_csv, write_report_csv
+from linewright.sources.csv_tables import write_csv, write_report_csv
+from linewright.sources.scratch import pin
 from linewright.sources.tables import CSV_FILES, RAW_LINES
 from linewright.sources.warehouse import Warehouse
 from tests.awkward_tables import csv_text
-from tests.support import assert_same_rows, dicts, keyed, raw_frame, raw_line, stored_rows
+from tests.support import add_rows, assert_same_rows, dicts, keyed, raw_frame, raw_line, stored_rows
 
 HARD_TEXTS = [None, "", " ", ",", '"', '""', '",', "\n", "\r\n", "\r", "\\", '\\"', "NULL"]
 HARD_TEXTS += ["\x00", "\x01", "#", "\u2028", "\ufeff", "\uffff"]
@@ -99,10 +102,77 @@ def test_files_are_never_mixed_with_earlier_ones(spark, tmp_path):
         write_csv(spark.range(1), str(tmp_path))
 
 
-def test_the_strict_reader_fails_on_a_bad_key(spark, tmp_path):
-    (tmp_path / "bad.csv").write_text(csv_text([raw_line("x")]))
-    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
-        read_csv(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize(
+    ("content", "reason"),
+    [
+        (csv_text([raw_line(), raw_line("x")]), "bad_row_id"),
+        (csv_text([raw_line()]) + "\n", "bad_field_count"),
+        (csv_text([raw_line()]).replace("20.2500", '"20.25'), "open_quote"),
+        (csv_text([raw_line(quantity="many")]), "many"),
+    ],
+    ids=["key", "blank line", "quote", "type"],
+)
+def test_the_strict_reader_fails_before_any_column_is_chosen(spark, tmp_path, content, reason):
+    (tmp_path / "bad.csv").write_text(content)
+    with pytest.raises(BadInput, match=reason):
+        read_csv(spark, str(tmp_path / "bad.csv"), TYPED_SCHEMA)
+
+
+def test_a_carriage_return_is_data_unless_it_ends_a_record(spark, tmp_path, either_reader):
+    inside = raw_line(1, city="a\r\nb")
+    contents = {
+        "inside": csv_text([inside], "\r\n"),
+        "bare": csv_text([raw_line(2)] * 20)[:-1] + "\r",
+        "marked": "\ufeff" + csv_text([raw_line(3)])[:-1] + "\r",
+        "after quotes": csv_text([raw_line(4, profit="1,0")])[:-1] + "\r",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    delivery = read_delivery(spark, str(tmp_path))
+    assert keyed(delivery.refused, "file_name", "status") == {"after quotes": "bad_field_count"}
+    ends = [raw_line(key, profit="20.2500\r") for key in (2, 3)]
+    expected = raw_frame(spark, inside, *[raw_line(2)] * 19, *ends)
+    assert_same_rows(delivery.sound_lines().drop("file_id"), expected)
+
+
+def test_every_delivered_file_is_loaded_or_listed(spark, tmp_path):
+    landing = tmp_path / "landing zone"
+    names = ["a.csv", "B.CSV", "day2/a.csv", "x=1/plain", "o.csv.gz", "_c.csv", "d/.e/f", "g._COPYING_"]
+    for key, name in enumerate(names):
+        content = csv_text([raw_line(key)]).encode()
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_bytes(gzip.compress(content) if name.endswith("gz") else content)
+    (landing / "_SUCCESS").touch()
+    add_rows(CSV_FILES, landing, [{"file_id": 1, "content": csv_text([raw_line(9)])}])
+
+    loaded = runs.load_raw_orders(spark, str(landing), str(tmp_path / "out"))
+    assert keyed(loaded, "row_id").keys() == {0, 1, 2, 3, 4, 9}
+    refused = Warehouse(spark, str(tmp_path / "out")).read(outputs.REFUSED_FILES)
+    assert keyed(refused, "file_name", "status") == dict.fromkeys(names[5:], loading.HIDDEN)
+
+
+@pytest.mark.parametrize(
+    ("opening", "closing"),
+    [('12" rule', '6" rule'), ('"12 rule', '6" rule'), ('"12 rule', 'rule",6')],
+)
+def test_the_text_between_stray_quotes_is_never_joined(
+    spark, tmp_path, monkeypatch, opening, closing
+):
+    lines = [raw_line(product_name="FIRST"), *[raw_line()] * 500, raw_line(product_name="LAST")]
+    content = csv_text(lines).replace("FIRST", opening).replace("LAST", closing)
+    (tmp_path / "a.csv").write_text(content)
+    as_small = dicts(read_delivery(spark, str(tmp_path)).refused)
+    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
+    assert dicts(read_delivery(spark, str(tmp_path)).refused) == as_small != []
+    records = records_in_folder(spark, str(tmp_path), fields=21).collect()
+    assert max(len(row.record) for row in records) < 500
+
+
+def test_contents_are_split_only_once(spark, small_data, monkeypatch, capsys):
+    monkeypatch.setattr(loading, "pin", lambda df: df.explain() or pin(df))
+    delivery = read_delivery(spark, small_data)
+    delivery.sound_lines().explain()
+    assert capsys.readouterr().out.count("Generate posexplode(regexp_extract_all") == 1
 
 
 def test_the_export_is_sorted_across_files_and_lossless(spark, awkward_data, tmp_path, monkeypatch):

@@ -3,15 +3,30 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from linewright.distributed import sampling
 from linewright.distributed.sampling import sample_strata
+from linewright.operators import sketches
 from linewright.queries import analysis, defects, quality
 from linewright.sources.tables import LEDGER, RAW_LINES
 from linewright.sources.warehouse import Warehouse
-from tests.support import add_rows, assert_same_rows, dicts, keyed, raw_line, stored_rows
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    dicts,
+    keyed,
+    raw_frame,
+    raw_line,
+    stored_rows,
+    typed_frame,
+    typed_line,
+)
 
 
 @pytest.fixture(params=["large_data", "awkward_data", "empty_data"])
@@ -95,3 +110,34 @@ def test_order_value_quantiles_have_nearly_the_right_rank(spark, data):
         slack = orders / 1000 + 1
         assert orders == len(values) and first <= last
         assert first - slack <= orders * percentile / 100 <= last + slack
+
+
+def test_files_of_the_same_name_are_sampled_independently(spark, tmp_path):
+    rows = raw_frame(spark, *[raw_line()] * 8).toArrow()
+    for day in range(300):
+        folder = Path(RAW_LINES.path(tmp_path)) / f"day={day}"
+        folder.mkdir(parents=True)
+        pq.write_table(rows, folder / "part-0.parquet")
+    assert 190 < quality.sampled_dq_estimate(spark, str(tmp_path)).first().sample_rows < 290
+
+
+def test_quantiles_are_real_order_values_beyond_the_precision_of_doubles(spark):
+    orders = {f"O{n}": Decimal("9999999999.8999") - n * Decimal("0.0001") for n in range(8)}
+    lines = [typed_line(order_id=order, sales=last) for order, last in orders.items()]
+    lines += [typed_line(order_id=order, sales=9_999_999_999) for order in orders] * 1001
+    found = sketches.order_value_quantiles(typed_frame(spark, *lines))
+    values = sorted(last + 1001 * 9_999_999_999 for last in orders.values())
+    wanted = {25: values[1], 50: values[3], 75: values[5], 90: values[7], 99: values[7]}
+    assert keyed(found, "percentile", "order_value") == wanted
+
+
+def test_large_samples_are_the_same_rows_without_one_task_holding_them(spark, monkeypatch):
+    def picks():
+        rows, draw = spark.range(5000), sampling.draw(1, "test", "id")
+        limit = sampling.exact_draw_limits(rows, {"a": draw}, {"a": 700})["a"]
+        samples = (sampling.sample_rows(rows, "id", 700), rows.where(draw <= limit))
+        return [keyed(sample, "id") for sample in samples]
+
+    small = picks()
+    monkeypatch.setattr(sampling, "ROWS_FOR_ONE_TASK", 10)
+    assert picks() == small and list(map(len, small)) == [700, 700]

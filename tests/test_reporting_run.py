@@ -1,5 +1,6 @@
 """The main job from CSV files to exports: reruns, failures, restarts and the command line."""
 
+import csv
 import json
 from pathlib import Path
 
@@ -7,16 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from linewright import cli
+from linewright.operators.constraints import ConstraintError
 from linewright.plans import outputs, reporting_run
 from linewright.plans.acceptance import check_run
+from linewright.plans.loading import BadInput, NoInput
 from linewright.plans.publishing import publish_extracts
 from linewright.plans.recovery_drill import Stopped, StoppingWarehouse
-from linewright.plans.reporting_run import ReportingRun, run_reports
+from linewright.plans.reporting_run import ReportingRun, run_reports, run_strictly
 from linewright.plans.settings import MissingSetting
-from linewright.sources.tables import LEDGER
+from linewright.queries.catalog import all_queries
+from linewright.sources.tables import LEDGER, RAW_LINES
 from linewright.sources.warehouse import Warehouse
 from tests.awkward_tables import csv_text
-from tests.support import keyed, raw_frame, raw_line
+from tests.support import add_rows, keyed, raw_frame, raw_line, typed_line
 
 
 @pytest.fixture
@@ -35,6 +39,54 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "out"))
 
 
+def exported(root: Path, name: str, column: str) -> set[str]:
+    """A column of an export, as a tool without Spark finds it."""
+    files = (root / "exports" / name).rglob("*.csv")
+    return {row[column] for file in files for row in csv.DictReader(file.read_text().splitlines())}
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "column"),
+    [
+        ("export_clean_csv", "clean_orders_csv", "sub_category"),
+        ("export_report_csv", "top_products_csv", "sub_category"),
+        ("make_dirty_dataset", "dirty_orders_csv", "Sub-Category"),
+    ],
+)
+def test_a_fixed_address_holds_just_the_latest_export(spark, tmp_path, job, name, column):
+    for label in ("first", "second"):
+        add_rows(RAW_LINES, tmp_path / label, [raw_line(sub_category=label)])
+        add_rows(LEDGER, tmp_path / label, [typed_line(sub_category=label)])
+        all_queries()[job](spark, str(tmp_path / label), str(tmp_path / "out"))
+        assert exported(tmp_path / "out", name, column) == {label}
+
+
+def test_a_strict_run_fails_loudly_and_keeps_the_last_good_exports(spark, tmp_path, warehouse):
+    def deliver(*files):
+        landing = tmp_path / f"landing{len(list(tmp_path.iterdir()))}"
+        (landing / "shop").mkdir(parents=True)
+        (landing / "_SUCCESS").touch()
+        for number, line in enumerate(files):
+            (landing / f"shop/{number}.csv").write_text(csv_text([line]))
+        return str(landing), warehouse.root.path
+
+    assert run_strictly(spark, *deliver(raw_line(1))).first().status == "complete"
+    for job in (run_strictly, run_reports):
+        with pytest.raises(NoInput):
+            job(spark, *deliver())
+    with pytest.raises(BadInput, match="shop/1.csv: bad_row_id"):
+        run_strictly(spark, *deliver(raw_line(2), raw_line("x")))
+    listed = keyed(warehouse.read(outputs.REFUSED_FILES), "file_name", "status")
+    assert listed == {"shop/0.csv": "held_back", "shop/1.csv": "bad_row_id"}
+    assert keyed(warehouse.read(outputs.RAW), "row_id").keys() == {1}
+    with pytest.raises(ConstraintError, match="chk_quantity_positive"):
+        run_strictly(spark, *deliver(raw_line(3, quantity="0")))
+    assert exported(tmp_path / "out", "clean_orders_csv", "row_id") == {"1"}
+
+    run_strictly(spark, *deliver(raw_line(4)))
+    assert exported(tmp_path / "out", "clean_orders_csv", "row_id") == {"4"}
+
+
 def test_missing_settings_are_refused(spark, tmp_path):
     with pytest.raises(MissingSetting, match="input_dir, output_dir"):
         run_reports(spark, " ", None)

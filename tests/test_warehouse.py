@@ -59,6 +59,15 @@ def test_the_newest_release_is_found_at_any_count(warehouse):
         assert warehouse.snapshot().notes == {"number": number}
 
 
+def test_many_appends_leave_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("linewright.sources.warehouse.FOLDERS_PER_TIER", 2)
+    for number in range(17):
+        with warehouse.release() as release:
+            release.append("log", spark.range(number, number + 1, 1, 1))
+        assert len(release.paths("log")) == number.bit_count() + 1
+    assert sorted(row.id for row in warehouse.read("log").collect()) == list(range(17))
+
+
 def test_a_scratch_scope_removes_only_its_own_folders(spark):
     outside = Location(spark, scratch_folder(spark))
     with scratch_scope(spark):
