@@ -35,10 +35,10 @@ def refusal_reason() -> Column:
     return F.coalesce(cleaning.rejection_reason(), first_name_where(LINE_CONSTRAINTS.breaches()))
 
 
-def usable_versions(feed: DataFrame) -> DataFrame:
-    """The usable feed rows, cleaned, with their stamps."""
+def usable_versions(feed: DataFrame, *more: Column) -> DataFrame:
+    """The usable feed rows, cleaned, with their stamps and any `more` columns."""
     rows = cleaning.convert_lines(spread(feed))
-    return filter_computed(rows, is_usable()).select(*LINE_COLUMNS, *STAMP)
+    return filter_computed(rows, is_usable()).select(*LINE_COLUMNS, *STAMP, *more)
 
 
 def unusable_rows(feed: DataFrame) -> DataFrame:
@@ -73,17 +73,17 @@ def open_ledger(lines: DataFrame) -> DataFrame:
 
 def merge_feed(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     """An open ledger after each line's newest usable version has replaced it or been added."""
-    versions = usable_versions(feed)
-    return only_where_needed(ledger, _keys_of(feed), lambda lines: _merge(lines, versions))
+    latest = latest_versions(usable_versions(feed))
+    return only_where_needed(ledger, _keys_of(feed), lambda lines: apply_versions(lines, latest))
 
 
 def _keys_of(feed: DataFrame) -> DataFrame:
     return feed.select(KEY).distinct()
 
 
-def _merge(ledger: DataFrame, versions: DataFrame) -> DataFrame:
-    """Both sides of the join have one row per key, however often a line was corrected."""
-    offers = latest_versions(versions).select(KEY, F.struct(*VALUE_COLUMNS, *STAMP).alias("offer"))
+def apply_versions(ledger: DataFrame, latest: DataFrame) -> DataFrame:
+    """Open ledger lines after an offer of one version per key, which wins if it is newer."""
+    offers = latest.select(KEY, F.struct(*VALUE_COLUMNS, *STAMP).alias("offer"))
     offered_stamp = F.struct(*(F.col(f"offer.{name}") for name in STAMP))
     is_opening_line = F.col("action").isNotNull() & F.col("feed_id").isNull()
     wins, opening, values = F.col("wins"), F.col("opening"), F.struct(*VALUE_COLUMNS)

@@ -1,45 +1,54 @@
 """Jobs that bring the stored ledger and its monthly trend up to date from the feed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewright.distributed.lookup import Lookup
 from linewright.distributed.rows import union_all
-from linewright.functions.dates import month_label, month_start
+from linewright.functions.dates import month_label, month_start, utc_day
 from linewright.functions.numbers import exact_total, rounded, whole_total
 from linewright.operators import feed as versions
-from linewright.operators import measures
 from linewright.operators.cleaning import clean_orders
+from linewright.operators.closes import DAY, daily_closes
+from linewright.plans.differences import OrderTally
 from linewright.schema import KEY
-from linewright.sources.scratch import pin
-from linewright.sources.warehouse import Warehouse
+from linewright.sources.keyed import KeyedTable
+from linewright.sources.scratch import pin, scratch_scope
+from linewright.sources.warehouse import Release, Warehouse
 
-LEDGER = "ledger"
+LEDGER = KeyedTable("ledger", (KEY,))
 FEED_QUARANTINE = "feed_quarantine"
 BATCH_VERDICTS = "batch_verdicts"
 ACCEPTED_LINES = "accepted_lines"
 REFUSED_BATCH_ROWS = "refused_batch_rows"
+CLOSES = "daily_closes"
 TREND = "ledger_monthly_trend"
 
+# The trend has a ledger of its own, which holds exactly the versions that it has counted.
+_TREND_LEDGER = KeyedTable("trend_ledger", (KEY,))
+_TREND_ORDERS = OrderTally("trend_orders", "month")
+
 
 def open_ledger(lines: DataFrame, warehouse: Warehouse) -> None:
     """Store typed lines as the ledger, unless the warehouse has one already."""
-    if LEDGER not in warehouse.snapshot():
-        warehouse.write(LEDGER, versions.open_ledger(lines))
+    if LEDGER.name not in warehouse.snapshot():
+        with warehouse.release() as release:
+            LEDGER.create(release, versions.open_ledger(lines))
 
 
 def merge_feed(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge feed rows into the stored ledger and quarantine the unusable ones, in one release.
 
-    Rows may come in any number of merges, in any order and more than once. Returns the ledger.
+    Rows may come in any number of merges, in any order and more than once. Only the ledger's
+    files around their keys are read and rewritten. Returns the ledger.
     """
-    with warehouse.release() as release:
+    with scratch_scope(warehouse.spark), warehouse.release() as release:
         unusable = versions.unusable_rows(feed)
         if FEED_QUARANTINE in release:
             unusable = unusable.join(release.read(FEED_QUARANTINE), "feed_id", "anti")
-        merged = versions.merge_feed(release.read(LEDGER), feed)
-        ledger, _ = release.write_all({LEDGER: merged}, append={FEED_QUARANTINE: unusable})
-    return ledger
+        release.append(FEED_QUARANTINE, unusable)
+        _merge_into(release, LEDGER, feed)
+    return release.read(LEDGER.name)
 
 
 def gate_batches(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -61,18 +70,44 @@ def gate_batches(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     return verdicts
 
 
+def close_days(lines: DataFrame, feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store a close for each day of the feed that has none yet, and return all closes.
+
+    `lines` is the opening ledger and `feed` all that has arrived since. A stored close is final.
+    """
+    days = feed.select(utc_day("received_at").alias(DAY)).distinct()
+    if CLOSES in (stored := warehouse.snapshot()):
+        days = days.join(stored.read(CLOSES), DAY, "anti")
+        if days.isEmpty():
+            return stored.read(CLOSES)
+    with scratch_scope(warehouse.spark), warehouse.release() as release:
+        release.append(CLOSES, daily_closes(lines, feed).join(days, DAY, "semi"))
+    return release.read(CLOSES)
+
+
 def refresh_trend(lines: DataFrame, feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Restate the months of the stored trend that the feed touches, and keep all others.
 
-    `lines` is the opening ledger and `feed` all that has arrived since. The first call stores the
-    opening trend. Returns every month, with its change against that opening trend.
+    The first call stores the trend of `lines`, the opening ledger; later calls don't read them.
+    `feed` may hold just the new rows, or earlier ones again. The work depends only on the lines
+    that it touches. Returns every month, with its change against the opening trend.
     """
     if TREND not in warehouse.snapshot():
-        opening = _monthly_totals(_trend_facts(lines))
-        kept = {f"opening_{name}": F.col(name) for name in ("line_items", "sales")}
-        warehouse.write(TREND, opening.withColumns({**kept, "touched": F.lit(False)}))
-
-    trend = warehouse.write(TREND, _restate(warehouse.read(TREND), lines, feed))
+        with scratch_scope(warehouse.spark), warehouse.release() as release:
+            _TREND_LEDGER.create(release, versions.open_ledger(lines))
+            opening = _TREND_ORDERS.start(release, _with_month(lines))
+            kept = {f"opening_{name}": F.col(name) for name in ("line_items", "sales")}
+            release.write(TREND, _per_month(opening.withColumns({**kept, "changes": F.lit(0)})))
+
+    with scratch_scope(warehouse.spark), warehouse.release() as release:
+        before, after = map(_with_month, _merge_into(release, _TREND_LEDGER, feed))
+        parts = [
+            release.read(TREND),
+            _TREND_ORDERS.differences(release, before, after),
+            _touched_months(before).withColumn("changes", F.lit(-1)),
+            _touched_months(after).withColumn("changes", F.lit(1)),
+        ]
+        trend = release.write(TREND, _per_month(union_all(parts)))
     return trend.select(
         month_label("month").alias("month"),
         "orders",
@@ -81,44 +116,39 @@ def refresh_trend(lines: DataFrame, feed: DataFrame, warehouse: Warehouse) -> Da
         rounded("profit").alias("total_profit"),
         (F.col("line_items") - F.col("opening_line_items")).alias("line_items_change"),
         rounded(F.col("sales") - F.col("opening_sales")).alias("sales_change"),
-        "touched",
+        (F.col("changes") > 0).alias("touched"),
     )
 
 
-def _monthly_totals(lines: DataFrame) -> DataFrame:
-    sums = (exact_total(name).alias(name) for name in ("sales", "profit"))
-    return lines.groupBy("month").agg(measures.orders(), measures.line_items(), *sums)
+def _merge_into(
+    release: Release, ledger: KeyedTable, feed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Merge the feed, and return the lines with its keys as they were and as they are now."""
+    latest = pin(versions.latest_versions(versions.usable_versions(feed)))
+    excerpt = ledger.excerpt(release, latest, [KEY])
+    after = pin(versions.apply_versions(excerpt.matching, latest))
+    excerpt.replace(after)
+    return excerpt.matching, after
 
 
-def _trend_facts(lines: DataFrame, *more: Column) -> DataFrame:
-    month = month_start("order_date").alias("month")
-    return lines.select(KEY, month, "order_id", "sales", "profit", *more)
+def _with_month(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("month", month_start("order_date"))
 
 
-def _restate(trend: DataFrame, lines: DataFrame, feed: DataFrame) -> DataFrame:
-    merged = versions.merge_feed(versions.open_ledger(lines), feed)
-    moved_from = month_start("opening.order_date").alias("moved_from")
-    changes = pin(_trend_facts(merged.where(F.col("action") != "unchanged"), moved_from))
-    either_month = F.explode(F.array("month", "moved_from")).alias("month")
-    touched = changes.select(either_month).dropna().distinct()
-    # A month restated earlier is redone too, as a later version may have undone its correction.
-    # There is at most one row per calendar month to broadcast.
-    stale = F.broadcast(touched.unionByName(trend.where("touched").select("month")))
-    opening = trend.join(stale, "month", "semi").select(
-        "month", "opening_line_items", "opening_sales"
-    )
-    unchanged = _trend_facts(lines).join(stale, "month", "semi").join(changes, KEY, "anti")
-    current = _monthly_totals(union_all([unchanged, changes]))
-    counts = ("orders", "line_items", "opening_line_items")
+def _touched_months(lines: DataFrame) -> DataFrame:
+    """For each line that differs from the opening ledger, its month now and its month then."""
+    either = F.explode(F.array("month", month_start("opening.order_date"))).alias("month")
+    return lines.where(F.col("action") != "unchanged").select(either).dropna()
+
+
+def _per_month(parts: DataFrame) -> DataFrame:
+    counts = ("orders", "line_items", "opening_line_items", "changes")
     amounts = ("sales", "profit", "opening_sales")
-    restated = (
-        union_all([current, opening, touched.withColumn("touched", F.lit(True))])
-        .groupBy("month")
+    return (
+        parts.groupBy("month")
         .agg(
             *(whole_total(name).alias(name) for name in counts),
             *(exact_total(name).alias(name) for name in amounts),
-            (F.count("touched") > 0).alias("touched"),
         )
         .where(F.col("line_items") + F.col("opening_line_items") > 0)
     )
-    return trend.join(stale, "month", "anti").unionByName(restated)

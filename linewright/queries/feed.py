@@ -52,6 +52,14 @@ def refresh_monthly_trend(
     return ledger.refresh_trend(lines, feed, Warehouse(spark, output_dir))
 
 
+def daily_ledger_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the headline figures as they were known after each day of the feed."""
+    lines, feed = LEDGER.read(spark, data_dir), FEED.read(spark, data_dir)
+    return ledger.close_days(lines, feed, Warehouse(spark, output_dir))
+
+
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

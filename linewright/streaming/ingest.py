@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewright.distributed.lookup import Lookup
-from linewright.operators.loading import content_digest, is_accepted, judge_files, raw_lines
+from linewright.operators.loading import (
+    content_digest,
+    is_accepted,
+    judge_parsed,
+    parse_records,
+    parsed_lines,
+)
 from linewright.plans import outputs
 from linewright.sources.csv_records import records_of_contents
+from linewright.sources.keyed import KeyedTable
 from linewright.sources.scratch import pin
 from linewright.sources.warehouse import Release, Snapshot
 from linewright.streaming.runner import StreamJob
 
-DELIVERIES = "deliveries"
+DELIVERIES = KeyedTable("deliveries", ("digest",))
 
 
 def csv_ingest(files: DataFrame) -> StreamJob:
@@ -22,7 +29,7 @@ def csv_ingest(files: DataFrame) -> StreamJob:
 def ingested_contents(snapshot: Snapshot) -> DataFrame:
     """One row per distinct content received so far, with its deliveries and what was loaded."""
     return (
-        snapshot.read(DELIVERIES)
+        snapshot.read(DELIVERIES.name)
         .groupBy("digest")
         .agg(
             F.min("file_id").alias("first_file_id"),
@@ -37,26 +44,25 @@ def ingested_contents(snapshot: Snapshot) -> DataFrame:
 
 def _ingest(release: Release, files: DataFrame) -> None:
     arrivals = pin(
-        files.groupBy(content_digest().alias("digest")).agg(
+        files.groupBy(F.hex(content_digest()).alias("digest")).agg(
             F.min("file_id").alias("file_id"),
             F.count("*").alias("deliveries"),
             F.min("received_at").alias("received_at"),
         )
     )
-    unseen = arrivals
-    if DELIVERIES in release:
-        unseen = arrivals.join(release.read(DELIVERIES), "digest", "anti")
-    new_files = Lookup(unseen.select("file_id"), ["file_id"]).join(files, "semi")
-    verdicts = Lookup(judge_files(records_of_contents(new_files)).drop("file_name"), ["file_id"])
-    judged = verdicts.join(files)
+    no_outcome = {"accepted": F.lit(None).cast("boolean"), "rows_loaded": F.lit(None).cast("long")}
+    known = DELIVERIES.excerpt(release, arrivals.withColumns(no_outcome), ["digest"])
+    unseen = Lookup(arrivals.join(known.matching, "digest", "anti").select("file_id"), ["file_id"])
+    parsed = pin(parse_records(records_of_contents(unseen.join(files, "semi"))))
+    verdicts = Lookup(judge_parsed(parsed).drop("file_name"), ["file_id"])
     outcomes = verdicts.table.select(
         "file_id",
         is_accepted().alias("accepted"),
         F.when(is_accepted(), F.col("data_records")).otherwise(0).alias("rows_loaded"),
     )
     additions = {
-        outputs.RAW: raw_lines(records_of_contents(judged.where(is_accepted()))),
-        outputs.REFUSED_FILES: judged.where(~is_accepted()),
-        DELIVERIES: arrivals.join(outcomes, "file_id", "left"),
+        outputs.RAW: parsed_lines(verdicts.join(parsed).where(is_accepted())),
+        outputs.REFUSED_FILES: verdicts.join(files).where(~is_accepted()),
     }
     release.write_all({}, append=additions)
+    known.add(pin(arrivals.join(outcomes, "file_id", "left")))

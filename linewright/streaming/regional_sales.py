@@ -1,43 +1,36 @@
 """Keeping the regional sales report current while lines are added and corrected.
 
-The report is maintained by differences. A newer version adds its own figures and withdraws those
-of the version that it replaces. An order starts or stops counting in a region when its number of
-lines there leaves or reaches zero. Stored history is only ever looked up and appended to.
+The report is maintained by differences, from the stored versions that it counts. An increment
+reads and rewrites only the files around its own lines and orders.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewright.distributed.rows import union_all
-from linewright.functions.logic import named_rows
-from linewright.functions.numbers import exact_total, percent, rounded, whole_total
+from linewright.functions.numbers import exact_total, percent, rounded
 from linewright.operators.feed import STAMP, latest_versions, open_ledger, usable_versions
+from linewright.plans.differences import OrderTally
 from linewright.schema import KEY
-from linewright.sources.scratch import pin
+from linewright.sources.keyed import KeyedTable
+from linewright.sources.scratch import pin, scratch_scope
 from linewright.sources.warehouse import Release, Snapshot, Warehouse
-from linewright.streaming.history import rows_sharing_keys
 from linewright.streaming.runner import StreamJob
 
 REPORT = "live_sales_by_region"
 
-_VERSIONS = "counted_versions"
-_ORDER_CHANGES = "region_order_changes"
-_FACTS = ("region", "order_id", "sales", "profit")
-_ORDER = ("order_id", "region")
+_VERSIONS = KeyedTable("counted_versions", (KEY,))
+_ORDERS = OrderTally("region_orders", "region")
+_COUNTED = (KEY, *STAMP, "region", "order_id", "sales", "profit")
 
 
 def open_report(lines: DataFrame, warehouse: Warehouse) -> None:
     """Start the report from the ledger's lines, unless the warehouse has one already."""
     if REPORT in warehouse.snapshot():
         return
-    with warehouse.release() as release:
-        _, orders = release.write_all(
-            {
-                _VERSIONS: open_ledger(lines).select(KEY, *STAMP, *_FACTS),
-                _ORDER_CHANGES: _per_order(lines.withColumn("sign", F.lit(1))),
-            }
-        )
-        release.write(REPORT, _per_region(orders.withColumn("orders", F.lit(1))))
+    with scratch_scope(warehouse.spark), warehouse.release() as release:
+        _VERSIONS.create(release, open_ledger(lines).select(*_COUNTED))
+        release.write(REPORT, _per_region(_ORDERS.start(release, lines)))
 
 
 def regional_sales(feed: DataFrame) -> StreamJob:
@@ -51,47 +44,21 @@ def current_report(snapshot: Snapshot) -> DataFrame:
 
 
 def _apply(release: Release, rows: DataFrame) -> None:
-    moves = _replacements(release.read(_VERSIONS), usable_versions(rows))
-    signed = {1: [f"new.{name}" for name in _FACTS], -1: [f"old.{name}" for name in _FACTS]}
-    entries = moves.select(named_rows(["sign", *_FACTS], signed)).where(F.isnotnull("order_id"))
-    history = release.read(_ORDER_CHANGES)
-    _, changes = release.write_all(
-        {}, append={_VERSIONS: moves.select(KEY, "new.*"), _ORDER_CHANGES: _per_order(entries)}
-    )
-
-    earlier = rows_sharing_keys(history, changes, _ORDER)
-    before = whole_total("lines_before")
-    after = before + F.sum("line_items")
-    differences = (
-        union_all([changes, earlier.select(*_ORDER, F.col("line_items").alias("lines_before"))])
-        .groupBy(*_ORDER)
-        .agg(((after > 0).cast("int") - (before > 0).cast("int")).alias("orders"), *_sums())
-    )
+    offers = pin(latest_versions(usable_versions(rows).select(*_COUNTED)))
+    counted = _VERSIONS.excerpt(release, offers, [KEY])
+    winners = pin(latest_versions(counted.matching.unionByName(offers)))
+    counted.replace(winners)
+    differences = _ORDERS.differences(release, counted.matching, winners)
     release.write(REPORT, _per_region(union_all([release.read(REPORT), differences])))
 
 
-def _replacements(counted: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per line that changes: its `new` version, and the `old` one that has counted so far."""
-
-    def newest(versions: DataFrame, name: str) -> DataFrame:
-        return latest_versions(versions).select(KEY, F.struct(*STAMP, *_FACTS).alias(name))
-
-    offers = pin(newest(arrived, "new"))
-    pairs = offers.join(newest(rows_sharing_keys(counted, offers, [KEY]), "old"), KEY, "left")
-    return pin(pairs.where(F.col("old").isNull() | (F.col("new") > F.col("old"))))
-
-
-def _per_order(entries: DataFrame) -> DataFrame:
-    sign = F.col("sign")
-    signed = {"line_items": sign, **{name: sign * F.col(name) for name in ("sales", "profit")}}
-    orders = entries.withColumns(signed).groupBy(*_ORDER).agg(*_sums())
-    return orders.sortWithinPartitions(*_ORDER)
-
-
 def _per_region(parts: DataFrame) -> DataFrame:
     return (
         parts.groupBy("region")
-        .agg(F.sum("orders").alias("orders"), *_sums())
+        .agg(
+            *(F.sum(name).alias(name) for name in ("orders", "line_items")),
+            *(exact_total(name).alias(name) for name in ("sales", "profit")),
+        )
         .where(F.col("line_items") > 0)
         .withColumns(
             {
@@ -101,8 +68,3 @@ def _per_region(parts: DataFrame) -> DataFrame:
             }
         )
     )
-
-
-def _sums() -> list[Column]:
-    amounts = (exact_total(name).alias(name) for name in ("sales", "profit"))
-    return [F.sum("line_items").alias("line_items"), *amounts]

@@ -13,43 +13,41 @@ from linewright.functions.dates import MICROS_PER_MINUTE, floor_divide
 from linewright.functions.logic import holds
 from linewright.functions.text import normal_id
 from linewright.schema import KEY
+from linewright.sources.keyed import KeyedTable
+from linewright.sources.scratch import pin
 from linewright.sources.warehouse import Release, Snapshot
-from linewright.streaming.history import rows_sharing_keys
 from linewright.streaming.runner import StreamJob
 
 SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
 
-_JOB = "order_sessions"
-_ACTIVITY = "order_activity"
-_RESTATEMENTS = "session_restatements"
 _SLOT = ("order_id", "slot")
+_ACTIVITY = KeyedTable("order_activity", (*_SLOT, KEY))
+_SESSIONS = KeyedTable("order_sessions", ("order_id", "session_start"))
 
 
 def order_sessions(feed: DataFrame) -> StreamJob:
     """Keep each order's sessions current. Rows without an order id are ignored."""
     rows = feed.select(normal_id(F.col("order_id")).alias("order_id"), KEY, "changed_at")
-    return StreamJob(_JOB, rows.where(F.col("order_id") != ""), _restate)
+    return StreamJob("order_sessions", rows.where(F.col("order_id") != ""), _restate)
 
 
 def current_sessions(snapshot: Snapshot) -> DataFrame:
-    """The latest statement of every order's sessions. `is_first` marks its first entry."""
-    latest = F.max("increment").over(Window.partitionBy("order_id"))
-    stated = snapshot.read(_RESTATEMENTS).withColumn("latest", latest)
-    return stated.where(F.col("increment") == F.col("latest")).drop("increment", "latest")
+    """Every order's sessions. `is_first` marks its first entry."""
+    return snapshot.read(_SESSIONS.name)
 
 
 def _restate(release: Release, rows: DataFrame) -> None:
     moment = F.unix_micros("changed_at")
     slot = floor_divide(moment, SESSION_GAP_MICROS).alias("slot")
-    slots = rows.groupBy("order_id", slot, KEY).agg(
-        F.count("*").alias("rows"), F.min(moment).alias("first"), F.max(moment).alias("last")
+    slots = pin(
+        rows.groupBy("order_id", slot, KEY).agg(
+            F.count("*").alias("rows"), F.min(moment).alias("first"), F.max(moment).alias("last")
+        )
     )
-    history = release.read(_ACTIVITY) if _ACTIVITY in release else None
-    activity = release.append(_ACTIVITY, slots.sortWithinPartitions("order_id"))
-    if history is not None:
-        activity = activity.unionByName(rows_sharing_keys(history, activity, ["order_id"]))
-    increment = F.lit(release.notes[_JOB]).cast("long")
-    release.append(_RESTATEMENTS, _sessions(activity).withColumn("increment", increment))
+    history = _ACTIVITY.excerpt(release, slots, ["order_id"])
+    history.add(slots)
+    sessions = pin(_sessions(history.matching.unionByName(slots)))
+    _SESSIONS.excerpt(release, sessions, ["order_id"]).replace(sessions)
 
 
 def _sessions(activity: DataFrame) -> DataFrame:

@@ -3,51 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewright.operators.cleaning import convert_lines
-from linewright.operators.feed import refusal_reason
+from linewright.operators.feed import unusable_rows, usable_versions
 from linewright.schema import KEY, LINE_COLUMNS
+from linewright.sources.keyed import KeyedTable
+from linewright.sources.scratch import pin
 from linewright.sources.warehouse import Release
 from linewright.streaming.runner import StreamJob
 
 VERSION_LOG = "line_version_log"
 QUARANTINE = "stream_quarantine"
 
-_SALTS = 1024
+_LOGGED = KeyedTable("logged_version_digests", (KEY, "digest"))
 
 
 def version_log(feed: DataFrame) -> StreamJob:
     """Append each distinct usable version once, and every unusable row to a quarantine.
 
-    Redeliveries are recognised at any distance by a digest kept in Spark's state store. They are
-    dropped in two steps, first within salted subgroups, so that a version sent a billion times
-    doesn't flood one task.
+    Redeliveries are recognised at any distance by digests that are stored by line, so the
+    executors keep no state and an increment reads only the digests around its own lines.
     """
-    is_refused = F.col("reason").isNotNull()
-    version = F.to_json(F.struct(F.unix_micros("changed_at").alias("changed"), *LINE_COLUMNS))
-    # A refused row stands for itself, so it passes both steps.
-    identity = F.when(is_refused, F.col("feed_id").cast("string")).otherwise(version)
-    rows = (
-        convert_lines(feed, keep_raw=True)
-        .withColumn("reason", refusal_reason())
-        .withColumns(
-            {
-                "raw": F.when(is_refused, F.col("raw")),
-                "digest": F.unhex(F.sha2(identity, 256)),
-                "salt": F.pmod(F.hash("feed_id"), F.lit(_SALTS)),
-            }
-        )
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-    )
-    return StreamJob("version_log", rows, _append)
+    return StreamJob("version_log", feed, _append)
 
 
 def _append(release: Release, rows: DataFrame) -> None:
-    is_refused = F.col("reason").isNotNull()
-    refused = ("feed_id", "batch_id", "changed_at", "received_at", KEY, "raw.*", "reason")
-    rows.persist()
-    try:
-        release.append(VERSION_LOG, rows.where(~is_refused).select("changed_at", *LINE_COLUMNS))
-        release.append(QUARANTINE, rows.where(is_refused).select(*refused))
-    finally:
-        rows.unpersist()
+    version = F.to_json(F.struct(F.unix_micros("changed_at").alias("changed"), *LINE_COLUMNS))
+    distinct = usable_versions(rows).select("changed_at", *LINE_COLUMNS).distinct()
+    arrived = pin(distinct.withColumn("digest", F.unhex(F.sha2(version, 256))))
+    digests = arrived.select(*_LOGGED.order)
+    logged = _LOGGED.excerpt(release, digests, _LOGGED.order)
+    logged.replace(digests)
+    unseen = arrived.join(logged.matching, "digest", "anti").drop("digest")
+    release.write_all({}, append={VERSION_LOG: unseen, QUARANTINE: unusable_rows(rows)})

@@ -6,7 +6,7 @@ import pytest
 
 from linewright.distributed import lookup, ordered, rows, similarity
 from linewright.operators import baskets
-from linewright.sources import csv_records, csv_tables
+from linewright.sources import csv_records, csv_tables, keyed
 
 
 @contextmanager
@@ -39,4 +39,5 @@ def lowered_limits(spark):
         patch.setattr(baskets, "TILE_PRODUCTS", 3)
         patch.setattr(csv_records, "WHOLE_FILE_BYTES", 1000)
         patch.setattr(csv_tables, "ROWS_PER_FILE", 50)
+        patch.setattr(keyed, "FILE_ROWS", 100)
         yield

@@ -11,7 +11,7 @@ from linewright.plans import ledger, outputs
 from linewright.queries import feed as queries
 from linewright.queries.definitions import sql_definition
 from linewright.sources.scratch import pin
-from linewright.sources.tables import CSV_FILES, FEED, LEDGER
+from linewright.sources.tables import CSV_FILES, FEED, LEDGER, InputTable
 from linewright.sources.warehouse import Warehouse
 from linewright.streaming import monitors, versions
 from tests.support import (
@@ -166,3 +166,51 @@ def test_a_refresh_restates_only_touched_months_and_follows_an_undone_correction
     assert refresh([typed_line(1)], move) == moved
     undone = {"2023-01": (1, 0, False), "2023-03": (1, 0, False)}
     assert refresh([typed_line(1)], move, feed_row(2, minute=1)) == undone
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "merge_feed_upsert",
+        "refresh_monthly_trend",
+        "stream_clean_lines",
+        "stream_order_sessions",
+        "stream_sales_by_region",
+    ],
+)
+def test_a_small_increment_leaves_the_files_of_other_keys(spark, tmp_path, monkeypatch, name):
+    def stored_files():
+        getattr(queries, name)(spark, str(tmp_path), str(tmp_path / "out"))
+        tables = Warehouse(spark, str(tmp_path / "out")).snapshot().outputs.values()
+        return {file for table in tables for _, _, file in table.get("files", ())}
+
+    monkeypatch.setattr("linewright.sources.keyed.FILE_ROWS", 10)
+    orders = {key: f"SO-2023-{key}" for key in range(100, 180)}
+    add_rows(LEDGER, tmp_path, [typed_line(key, order_id=orders[key]) for key in orders])
+    add_rows(FEED, tmp_path, [feed_row(key, key, order_id=orders[key]) for key in orders])
+    before = stored_files()
+    if not name.startswith("stream"):
+        monkeypatch.setattr(queries, "FEED", InputTable(f"later/{FEED.name}", FEED.schema))
+    moved = {"minute": 1, "region": "East", "order_date": "2023-02-01"}
+    far_apart = [feed_row(1000 + key, key, order_id=orders[key], **moved) for key in (100, 179)]
+    add_rows(queries.FEED, tmp_path, far_apart)
+    assert len(before) >= 8 and len(before & stored_files()) == len(before) * 3 // 4
+
+
+def test_closes_follow_arrival_and_are_final(spark, tmp_path):
+    def close(*rows):
+        add_rows(FEED, tmp_path, rows)
+        closes = queries.daily_ledger_close(spark, str(tmp_path), str(tmp_path / "out")).collect()
+        return sorted((row.close_date.day, *row[1:9]) for row in closes)
+
+    day = timedelta(days=1)
+    add_rows(LEDGER, tmp_path, [typed_line(1, sales=10), typed_line(2, order_id="B", sales=5)])
+    first = (1, 3, 1, 1, 1, 3, 1, 1, 37)
+    unusable = feed_row(3, quantity="0")
+    assert close(feed_row(1, 2, 9, sales="20"), feed_row(2, 3, sales="7"), unusable) == [first]
+
+    backdated = feed_row(4, 4, customer_id="C", sales="100")
+    outdated, undone = feed_row(5, 2, 5, day, sales="1"), feed_row(6, 3, 1, 2 * day, sales="1")
+    later = [(2, 1, 0, 0, 0, 4, 1, 2, 137), (3, 2, 0, 0, 0, 4, 1, 2, 137)]
+    assert close(backdated, outdated, undone, feed_row(7, 3, 2, 2 * day, sales="7")) == [first, *later]
+    assert close() == [first, *later]
