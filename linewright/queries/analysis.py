@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linewright.operators import baskets, breakdowns, sketches, trends
+from linewright.operators.profit_bridge import profit_bridge
 from linewright.sources.tables import LEDGER
 from linewright.sources.warehouse import Warehouse
 
@@ -65,3 +66,8 @@ def approx_distinct_rollup(
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of order values in each segment."""
     return sketches.order_value_quantiles(LEDGER.read(spark, data_dir))
+
+
+def profit_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each sub-category's yearly change in profit by volume, price, cost and range."""
+    return profit_bridge(LEDGER.read(spark, data_dir))

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewright.operators import audits, cleaning, reconciliation
+from linewright.distributed.lookup import Lookup
+from linewright.operators import audits, cleaning, reconciliation, recovery
 from linewright.schema import KEY
 from linewright.sources.tables import RAW_LINES
 from linewright.sources.warehouse import Warehouse
 
 QUARANTINE = "rejected_rows"
 REPAIR_LOG = "repair_log"
+RECOVERED = "recovered_lines"
+STILL_LOST = "lost_rows"
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,10 @@ def filter_valid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one raw row per key, the least in column order, without cleaning it."""
+    """Keep one raw row per key, the least in column order, without cleaning it.
+
+    Rows without a key all stay.
+    """
     return cleaning.dedupe_by_key(RAW_LINES.read(spark, data_dir))
 
 
@@ -102,3 +108,15 @@ def reconciliation_by_month_region(spark: SparkSession, data_dir: str) -> DataFr
     """Locate the months and regions whose figures the defects distort."""
     raw = RAW_LINES.read(spark, data_dir)
     return reconciliation.reconciliation_by_month_region(raw, cleaning.clean_orders(raw))
+
+
+def recover_rejected_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the lines that were lost only to a spelling, and the raw rows that stay lost."""
+    lost = recovery.lost_rows(RAW_LINES.read(spark, data_dir))
+    with Warehouse(spark, output_dir).release() as release:
+        recovered = release.write(RECOVERED, recovery.recover_lines(lost))
+        found = Lookup(recovered.select(KEY), [KEY], stored=True)
+        release.write(STILL_LOST, found.join(lost, "anti"))
+    return recovered

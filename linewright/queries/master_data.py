@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewright.operators import identity, repairs, rollups
+from linewright.operators import feed, identity, repairs, rollups
 from linewright.operators.cleaning import clean_orders
+from linewright.plans.loading import read_delivery
+from linewright.plans.mart import publish_mart
+from linewright.plans.repaired_ledger import publish_repaired
 from linewright.schema import KEY
-from linewright.sources.tables import LEDGER, RAW_LINES
+from linewright.sources.scratch import pin
+from linewright.sources.tables import FEED, LEDGER, RAW_LINES
 from linewright.sources.warehouse import Warehouse
 
 FILLS = "missing_value_fills"
@@ -66,3 +70,23 @@ def customer_master(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store a table with the best record and the lifetime figures of each customer."""
     customers = rollups.customer_master(LEDGER.read(spark, data_dir))
     return Warehouse(spark, output_dir).write(CUSTOMERS, customers)
+
+
+def publish_repaired_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the ledger with all of these repairs applied, and a log of every change."""
+    return publish_repaired(LEDGER.read(spark, data_dir), Warehouse(spark, output_dir))
+
+
+def build_sales_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the clean lines of all three channels as facts with shared dimensions."""
+    ledger = feed.open_ledger(LEDGER.read(spark, data_dir))
+    channels = {
+        "ledger": feed.merge_feed(ledger, FEED.read(spark, data_dir)),
+        "extract": clean_orders(RAW_LINES.read(spark, data_dir)),
+        "shops": clean_orders(pin(read_delivery(spark, data_dir).sound_lines())),
+    }
+    return publish_mart(channels, Warehouse(spark, output_dir))
