@@ -8,8 +8,8 @@ from linewright.llm.decontamination import Overlap, drop_contaminated, flag_cont
 from linewright.llm.starter.prose import Prose
 from linewright.llm.tiling import greedy_tiles
 from linewright.llm.words import hashed_words
-from tests.llm.support import LONG_TEXT, keeps_clashes, numbered, odd_documents, table
-from tests.support import dicts, keyed
+from tests.llm.support import LONG_TEXT, keeps_clashes, numbered, odd_documents
+from tests.support import dicts, keyed, table
 
 ITEMS = "item_id long, text string"
 

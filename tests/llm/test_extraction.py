@@ -10,8 +10,8 @@ from linewright.llm import bilstm, learning, queries, recipe
 from linewright.llm.extraction import BlockLabeller, extract_main_text
 from linewright.llm.html_blocks import parse_page
 from linewright.llm.starter.pages import labelled_pages, starter_labeller
-from tests.llm.support import assert_true_gradients, keeps_clashes, table, with_clashes
-from tests.support import dicts, keyed
+from tests.llm.support import assert_true_gradients, keeps_clashes, with_clashes
+from tests.support import dicts, keyed, table
 
 TITLE = "River bridge opens after long repairs"
 LINES = [

@@ -11,8 +11,8 @@ import corpus_pipeline
 from linewright.llm import queries, recipe
 from linewright.llm.starter.prose import Prose
 from linewright.sources.scratch import pin
-from tests.llm.support import DOCUMENTS, ODD_ROWS, keeps_clashes, table, with_clashes
-from tests.support import dicts, keyed
+from tests.llm.support import DOCUMENTS, ODD_ROWS, keeps_clashes, with_clashes
+from tests.support import dicts, keyed, table
 
 JOBS = [job for _, job in inspect.getmembers(queries) if inspect.getmodule(job) is queries]
 # The token is made up for the test.

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from linewright.llm.mixing import Mix, rotating_weights
 from linewright.llm.starter.prose import Prose
-from tests.llm.support import DOCUMENTS, ODD_ROWS, keeps_clashes, odd_documents, table, with_clashes
-from tests.support import assert_same_rows, dicts, keyed
+from tests.llm.support import DOCUMENTS, ODD_ROWS, keeps_clashes, odd_documents, with_clashes
+from tests.support import assert_same_rows, dicts, keyed, table
 
 WEIGHTS = {"B": 5.0, "a": 2.0, "b": 1.0, "é": 5.0, None: 2.0}
 

@@ -6,8 +6,8 @@ from linewright.llm import learning, queries, random_indexing, recipe
 from linewright.llm.quality import QualityClassifier
 from linewright.llm.random_indexing import RandomIndexing, pooled_vectors
 from linewright.llm.starter.prose import Prose
-from tests.llm.support import LONG_TEXT, assert_true_gradients, numbered, odd_documents, table
-from tests.support import dicts, keyed
+from tests.llm.support import LONG_TEXT, assert_true_gradients, numbered, odd_documents
+from tests.support import dicts, keyed, table
 
 LABELS = "doc_id long, quality int"
 

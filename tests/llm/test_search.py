@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from linewright.llm import queries
 from linewright.llm.kdtree import KDTree
 from linewright.llm.search import quantized, top_inner_products
-from tests.llm.support import table, with_clashes
-from tests.support import assert_same_rows
+from tests.llm.support import with_clashes
+from tests.support import assert_same_rows, table
 
 VECTORS = "vec_id long, embedding array<long>"
 

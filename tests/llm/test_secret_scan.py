@@ -21,10 +21,9 @@ from tests.llm.support import (
     ODD_ROWS,
     assert_true_gradients,
     keeps_clashes,
-    table,
     with_clashes,
 )
-from tests.support import dicts
+from tests.support import dicts, table
 
 RANDOM_KEY = Prose(11).characters(ascii_letters + digits, 36)
 

@@ -7,8 +7,8 @@ from pyspark.errors import AnalysisException
 
 from linewright.llm import records
 from linewright.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
-from tests.llm.support import DOCUMENTS, ODD_ROWS, keeps_clashes, numbered, odd_documents, table
-from tests.support import assert_same_rows, dicts
+from tests.llm.support import DOCUMENTS, ODD_ROWS, keeps_clashes, numbered, odd_documents
+from tests.support import assert_same_rows, dicts, table
 
 
 def assert_even_and_gapless(rows, shards):

@@ -8,8 +8,8 @@ import xxhash
 
 from linewright.llm import golay, simhash
 from linewright.llm.starter.prose import Prose
-from tests.llm.support import DOCUMENTS, ODD_ROWS, keeps_clashes, table, with_clashes
-from tests.support import assert_same_rows, dicts
+from tests.llm.support import DOCUMENTS, ODD_ROWS, keeps_clashes, with_clashes
+from tests.support import assert_same_rows, dicts, table
 
 
 def signed(bits: int) -> int:

@@ -8,8 +8,8 @@ from tokenizers import Tokenizer
 
 from linewright.llm.pretokens import PreTokenizer
 from linewright.llm.tokens import count_tokens
-from tests.llm.support import DOCUMENTS, ODD_ROWS, keeps_clashes, table, with_clashes
-from tests.support import dicts
+from tests.llm.support import DOCUMENTS, ODD_ROWS, keeps_clashes, with_clashes
+from tests.support import dicts, table
 
 FRAGMENTS = [" ", "  ", "\n", "\x1c", "\x85", "\xa0", "\u3000", "'s", "'LL", "<|endoftext|>", "<|"]
 FRAGMENTS += ["<|startoftext|>", "<|ENDOFTEXT|>", "ΑΣ", "İ", "e\u0301", "\u0301", "漢字", "12", "word"]

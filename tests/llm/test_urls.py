@@ -5,8 +5,8 @@ import pytest
 from linewright.llm.recipe import URL_RULES
 from linewright.llm.starter.urls import labelled_urls
 from linewright.llm.urls import UrlModel, judge_urls
-from tests.llm.support import keeps_clashes, table, with_clashes
-from tests.support import dicts
+from tests.llm.support import keeps_clashes, with_clashes
+from tests.support import dicts, table
 
 
 @pytest.fixture(scope="module")
