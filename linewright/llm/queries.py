@@ -48,14 +48,14 @@ def shard_listing(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write the documents as shuffled shards of equal length, and list what the files hold.
 
     `law` names what is balanced. `grown_shard` is null, since another shard count deals all rows
-    anew. Without `output_dir`, the files last as long as the application.
+    anew. A null text has no bytes. Without `output_dir`, the files go when the application ends.
     """
     docs = read_table(spark, data_dir, "documents")
     folder = output_dir or f"{scratch_folder(spark)}/shards"
-    content = F.col("text").cast("binary")
+    content = F.coalesce("text", F.lit("")).cast("binary")
     return write_shards(shuffle_into_shards(docs, recipe.SHARDS), folder).select(
         "doc_id",
-        (F.coalesce(F.length(content), F.lit(0)).cast("long") + 1).alias("size"),
+        (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",

@@ -49,10 +49,8 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, job):
 
 def test_the_shard_listing_describes_the_written_texts(spark, odd_corpus):
     listing = queries.shard_listing(spark, odd_corpus).select("doc_id", "size", "text_crc32")
-    wanted = [
-        (doc_id, 1, None) if text is None else (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()))
-        for doc_id, text, _ in [*ODD_ROWS, LEAKY_ROW]
-    ]
+    contents = [(doc_id, (text or "").encode()) for doc_id, text, _ in [*ODD_ROWS, LEAKY_ROW]]
+    wanted = [(doc_id, len(content) + 1, zlib.crc32(content)) for doc_id, content in contents]
     assert Counter(map(tuple, listing.collect())) == Counter(wanted)
 
 
