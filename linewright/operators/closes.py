@@ -102,7 +102,7 @@ def _movements(entries: DataFrame) -> DataFrame:
 
 
 def _distinct_movements(entries: DataFrame) -> DataFrame:
-    """Per day, the orders and customers that got their first line less those that lost their last."""
+    """Per day, orders and customers that got their first line, less those that lost their last."""
     ids = named_rows(["measure", "id"], {name: [column] for name, column in _DISTINCT.items()})
     after = F.sum("lines").over(Window.partitionBy("measure", "id").orderBy(F.asc_nulls_first(DAY)))
     return (

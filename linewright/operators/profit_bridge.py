@@ -27,7 +27,8 @@ def profit_bridge(lines: DataFrame) -> DataFrame:
     def totals(suffix: str, counted: Column) -> list[Column]:
         return [
             whole_total(F.when(counted, F.col("quantity"))).alias(f"quantity{suffix}"),
-            *(exact_total(F.when(counted, F.col(n))).alias(n + suffix) for n in ("sales", "profit")),
+            exact_total(F.when(counted, F.col("sales"))).alias(f"sales{suffix}"),
+            exact_total(F.when(counted, F.col("profit"))).alias(f"profit{suffix}"),
         ]
 
     items = (

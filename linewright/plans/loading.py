@@ -83,7 +83,7 @@ def read_delivery(spark: SparkSession, folder: str, own_output: Location | None
     hidden = []
     if _holds_files(root, {(root / name).path for name in skipped}):
         prefixes = tuple(f"{other}/" for other in skipped)
-        hidden = [name for name in root.hidden_files() if not name.startswith(prefixes)]
+        hidden = sorted({name for name in root.hidden_files() if not name.startswith(prefixes)})
         sources.append(balanced(records_in_folder(spark, folder, len(LINE_COLUMNS), is_delivered)))
     if not sources:
         raise NoInput(f"{folder} holds no file")

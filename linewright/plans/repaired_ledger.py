@@ -66,7 +66,8 @@ def _corrections(lines: DataFrame) -> DataFrame:
 
 def _merged_ids(lines: DataFrame, name: str) -> DataFrame:
     merged = _CLUSTERINGS[name](lines).where(F.col(name) != F.col("cluster_id"))
-    return pin(merged.select(F.lit(name), name, "cluster_id").toDF("column_name", "value", "replacement"))
+    pairs = merged.select(F.lit(name), name, "cluster_id")
+    return pin(pairs.toDF("column_name", "value", "replacement"))
 
 
 def _replace_values(lines: DataFrame, replacements: DataFrame) -> DataFrame:

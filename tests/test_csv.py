@@ -137,7 +137,8 @@ def test_a_carriage_return_is_data_unless_it_ends_a_record(spark, tmp_path, eith
 
 def test_every_delivered_file_is_loaded_or_listed(spark, tmp_path):
     landing = tmp_path / "landing zone"
-    names = ["a.csv", "B.CSV", "day2/a.csv", "x=1/plain", "o.csv.gz", "_c.csv", "d/.e/f", "g._COPYING_"]
+    names = ["a.csv", "B.CSV", "day2/a.csv", "x=1/plain", "o.csv.gz"]
+    names += ["_c.csv", "d/.e/_f", "g._COPYING_"]
     for key, name in enumerate(names):
         content = csv_text([raw_line(key)]).encode()
         (landing / name).parent.mkdir(parents=True, exist_ok=True)

@@ -212,5 +212,6 @@ def test_closes_follow_arrival_and_are_final(spark, tmp_path):
     backdated = feed_row(4, 4, customer_id="C", sales="100")
     outdated, undone = feed_row(5, 2, 5, day, sales="1"), feed_row(6, 3, 1, 2 * day, sales="1")
     later = [(2, 1, 0, 0, 0, 4, 1, 2, 137), (3, 2, 0, 0, 0, 4, 1, 2, 137)]
-    assert close(backdated, outdated, undone, feed_row(7, 3, 2, 2 * day, sales="7")) == [first, *later]
+    undoing = feed_row(7, 3, 2, 2 * day, sales="7")
+    assert close(backdated, outdated, undone, undoing) == [first, *later]
     assert close() == [first, *later]

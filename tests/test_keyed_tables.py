@@ -22,7 +22,8 @@ def test_updates_of_scattered_new_and_very_busy_keys(spark, tmp_path, monkeypatc
     with warehouse.release() as release:
         stored.create(release, frame(counts))
 
-    for asked in ([41], [-5, 40, 200], [39, 42], *(rng.sample(range(100), 3) for _ in range(2)), [40]):
+    scattered = [rng.sample(range(100), 3) for _ in range(2)]
+    for asked in ([41], [-5, 40, 200], [39, 42], *scattered, [40]):
         with warehouse.release() as release:
             excerpt = stored.excerpt(release, frame(dict.fromkeys(asked, 1)), ["key"])
             wanted = rows_of({key: counts.get(key, 0) for key in asked})

@@ -202,7 +202,8 @@ def test_customer_clusters_are_nearly_optimal(spark, request, data):
 def test_an_empty_cluster_is_reseeded_and_k_means_goes_on(spark):
     places = [(0.0, 900), (1.0, 900), (2.0, 900), (50.0, 1), (52.0, 1), (100.0, 1)]
     points = spark.createDataFrame([([x], n) for x, n in places], "point array<double>, count long")
-    assert sorted(segments.reseeded_centres(points, [[0.0], [0.0], [999.0]], 3)) == [[1], [51], [100]]
+    centres = segments.reseeded_centres(points, [[0.0], [0.0], [999.0]], 3)
+    assert sorted(centres) == [[1], [51], [100]]
 
 
 def test_the_worst_losses_are_learned_from(spark, tmp_path):

@@ -71,8 +71,8 @@ def test_the_repaired_ledger_applies_each_finding_and_logs_it(spark, medium_data
     dropped = keyed(repairs.rekeyed_duplicates(lines), "row_id", "original_row_id")
     fills = {row[:2]: row.filled_value for row in repairs.find_fills(lines).collect()}
     better = {row[:2]: row.suggested_value for row in repairs.label_typos(lines).collect()}
-    for name, clusters in (("customer_id", identity.customer_clusters), ("product_id", identity.product_clusters)):
-        better |= {(name, row[name]): row.cluster_id for row in clusters(lines).collect()}
+    for clusters in (identity.customer_clusters(lines), identity.product_clusters(lines)):
+        better |= {(clusters.columns[0], row[0]): row.cluster_id for row in clusters.collect()}
 
     wanted, cells = {}, set()
     for line in stored_rows(LEDGER, medium_data):
@@ -100,20 +100,24 @@ def test_a_repaired_ledger_that_breaks_a_constraint_is_not_published(spark, tmp_
 def test_facts_and_dimensions_give_back_the_lines_even_if_hashes_clash(
     spark, awkward_data, tmp_path, monkeypatch
 ):
-    whole_hash = mart._hash
-    monkeypatch.setattr(mart, "_hash", lambda name, attempt: whole_hash(name, attempt) % 200 ** (attempt + 1))
+    def short_hash(name, attempt, whole_hash=mart._hash):
+        return whole_hash(name, attempt) % 200 ** (attempt + 1)
+
+    monkeypatch.setattr(mart, "_hash", short_hash)
     lines = master_data.build_sales_mart(spark, awkward_data, str(tmp_path))
     warehouse = Warehouse(spark, str(tmp_path))
     for name, columns in mart.DIMENSIONS.items():
         dimension = warehouse.read(mart.table_of(name))
-        assert len(keyed(dimension, mart.key_of(name))) == len(set(dimension.select(*columns).collect()))
+        combinations = set(dimension.select(*columns).collect())
+        assert len(keyed(dimension, mart.key_of(name))) == len(combinations)
         lines = lines.join(dimension, mart.key_of(name))
 
     clean, loaded = sql_definition("clean_orders"), sql_definition("load_raw_orders")
     wanted = f"""
         SELECT 'ledger' AS source, * EXCLUDE action FROM ({sql_definition("merge_feed_upsert")})
         UNION ALL SELECT 'extract', * FROM ({clean})
-        UNION ALL SELECT 'shops', * FROM (WITH raw_order_lines AS MATERIALIZED ({loaded}) {clean})"""
+        UNION ALL SELECT 'shops', *
+        FROM (WITH raw_order_lines AS MATERIALIZED ({loaded}) {clean})"""
     assert_same_rows(lines.select("source", *LINE_COLUMNS), run_sql(wanted, awkward_data))
 
     places = warehouse.read(mart.table_of("place"))

@@ -137,7 +137,8 @@ def test_drift_is_smoothed_and_counts_null_as_a_value(run):
 def test_only_real_changes_are_repairs(run):
     mended = raw_line(1, quantity="03", discount="0.", sales="$5", profit="0.00005", city=None)
     rejected = raw_line(2, sales="x", region="west")
-    assert run("repair_audit", [mended, mended, rejected, raw_line(3, order_date="03/04/2023")]) == {
+    redated = raw_line(3, order_date="03/04/2023")
+    assert run("repair_audit", [mended, mended, rejected, redated]) == {
         (1, "sales", "$5", "5.0000", 2),
         (1, "profit", "0.00005", "0.0001", 2),
         (3, "order_date", "03/04/2023", "2023-03-04", 1),
@@ -186,7 +187,10 @@ def test_a_price_must_be_off_by_more_than_five_times_the_lower_median(run):
     prices = ["1.99", "2", "10", "20", "50.004", "50.005"]
     ledger = [typed_line(sales=price, quantity=2, discount="0.5") for price in prices]
     found = run("unit_price_outliers", ledger=[*ledger, typed_line(discount=1)])
-    assert {(row[0], *row[2:]) for row in found} == {(1, 1.99, 10, 6, "low"), (6, 50.01, 10, 6, "high")}
+    assert {(row[0], *row[2:]) for row in found} == {
+        (1, 1.99, 10, 6, "low"),
+        (6, 50.01, 10, 6, "high"),
+    }
 
 
 def test_an_order_takes_its_first_lines_customer(run):
@@ -257,8 +261,9 @@ def test_shipping_percentiles_are_not_interpolated(run):
 
 
 def test_growth_fills_empty_months_and_restarts_each_year(run):
-    sales = {date(2022, 2, 28): 30, date(2022, 12, 1): 60, date(2023, 1, 31): 20, date(2023, 2, 1): 40}
-    found = run("monthly_growth", ledger=[typed_line(order_date=d, sales=s) for d, s in sales.items()])
+    sales = {(2022, 2, 28): 30, (2022, 12, 1): 60, (2023, 1, 31): 20, (2023, 2, 1): 40}
+    ledger = [typed_line(order_date=date(*day), sales=amount) for day, amount in sales.items()]
+    found = run("monthly_growth", ledger=ledger)
     assert len(found) == 13 and {row[2:] for row in found} > {
         ("2022-02", 30, 30, None, None),
         ("2022-03", 0, 30, -100, None),
