@@ -26,7 +26,7 @@ from linewright.llm.records import named, packed, unpacked
 from linewright.llm.words import hashed_words
 from linewright.llm.workers import over_texts
 
-PATH_TERMS = 224
+PATH_TERMS = 320
 WORD_BUCKETS = 96
 SHAPE_FEATURES = 15
 DENSE_UNITS = 48
@@ -58,7 +58,7 @@ class BlockLabeller:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_pages: int = 2000, steps: int = 700, seed: int = 42
+        cls, labelled: DataFrame, max_pages: int = 2000, steps: int = 900, seed: int = 42
     ) -> BlockLabeller:
         """Train on up to `max_pages` rows of `html` and `text`, its main text."""
         sample = learning.bounded_sample(labelled.select("html", "text").dropna(), max_pages, seed)
@@ -66,7 +66,7 @@ class BlockLabeller:
 
     @classmethod
     def from_examples(
-        cls, examples: Iterable[tuple[str, str]], steps: int = 700, seed: int = 42
+        cls, examples: Iterable[tuple[str, str]], steps: int = 900, seed: int = 42
     ) -> BlockLabeller:
         """Train on pairs of a page and its main text. A block is main if it is a line of that."""
         pages, labels = [], []

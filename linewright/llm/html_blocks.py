@@ -34,6 +34,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?![\w-])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as `has-sidebar` or `tag-ads` don't say what their own element is.
+_MODIFIER = re.compile(r"(?<![\w-])(?:has|with|without|no|tag|category)[-_]\S*+")
+_STEM = len(".advert")
 _INVISIBLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile("&#0*+[0-9]{8,};?")
 _LEADING_ZEROS = re.compile("&#0+(?=[0-9])")
@@ -189,7 +192,9 @@ def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            names += [f".{word.lower()}" for word in _NAME_WORD.findall(value)]
+            words = [f".{word.lower()}" for word in _NAME_WORD.findall(_MODIFIER.sub("", value))]
+            # A word's stem makes `commentlist` known to a model that has only seen `comments`.
+            names += words + [word[:_STEM] for word in words if len(word) > _STEM]
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             hidden = True
     return tuple(names), hidden

@@ -68,7 +68,8 @@ def top_inner_products(
         for vector, row in zip(vectors, asked.drop_columns("vector").to_pylist(), strict=True):
             floor = -math.inf if row["floor"] in (None, _LONG.min) else row["floor"]
             for score, found in tree.search(vector, k, floor, row["id"] if skip_own_id else None):
-                hits.append((row["number"], row["id"], found, max(_LONG.min, min(score, _LONG.max))))
+                as_long = max(_LONG.min, min(score, _LONG.max))
+                hits.append((row["number"], row["id"], found, as_long))
         return pa.table(list(np.array(hits, np.int64).reshape(-1, len(_HITS)).T), schema=_HITS)
 
     def search_wave(asked: DataFrame, first: int, last: int) -> DataFrame:

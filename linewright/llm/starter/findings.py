@@ -61,12 +61,13 @@ def _secret(prose: Prose) -> tuple[str, str]:
     assigned = _assignment(prose, SECRET_NAMES)
     login = f"{prose.choice(['postgres', 'mysql', 'https', 'amqp'])}://{prose.name()}:|@db.example"
     told = prose.choice(["Authorization: Bearer |", "Bearer |", "the key is |", "my token |"])
+    one_case = prose.choice([HEX.upper(), ascii_lowercase + digits])
     return prose.choice(
         [
             (prose.choice(["|", "|", assigned, told]), _key(prose)),
             (prose.choice(["|", _assignment(prose, [prose.name()])]), _key(prose)),
             (prose.choice([assigned, told]), prose.characters(HEX, 16, 64)),
-            (assigned, prose.characters(prose.choice([HEX.upper(), ascii_lowercase + digits]), 12, 48)),
+            (assigned, prose.characters(one_case, 12, 48)),
             (prose.choice([assigned, assigned, login]), _password(prose)),
         ]
     )

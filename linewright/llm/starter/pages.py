@@ -1,30 +1,31 @@
 """Made-up web pages with a known main text, in many layouts and qualities of markup."""
 
+import re
 from collections.abc import Callable, Iterator
 from functools import cache
 
 from linewright.llm.extraction import BlockLabeller
 from linewright.llm.starter.prose import Prose
 
-TRAINING_PAGES = 1600
+TRAINING_PAGES = 2400
 
 # For each part of a page: the tags that HTML offers for it, and class names in common use.
 PARTS = {
-    "layout": ("", "container wrapper page row col grid layout site inner main content has-sidebar"),
-    "article": ("article article main", "article post entry story content main main-content text"),
+    "layout": ("", "container wrapper page row col grid layout site main content-sidebar-wrap"),
+    "article": ("article article main", "article post entry story content main main main-content"),
     "body": ("section", "article-body post-content entry-content story-text prose body"),
     "title": ("header", "entry-header post-title article-header headline"),
-    "menu": ("nav", "nav navbar navigation menu main-menu breadcrumb breadcrumbs pagination toc"),
+    "menu": ("nav", "nav navbar navigation menu main-menu breadcrumbs crumbs pagination toc skip"),
     "header": ("header", "header site-header masthead topbar top head banner brand logo hdr"),
     "footer": ("footer", "footer site-footer foot bottom copyright legal contentinfo colophon ftr"),
     "sidebar": ("aside", "sidebar side aside widget rail complementary secondary trending popular"),
     "related": ("aside", "related related-posts recommended more-stories teaser read-next"),
-    "notice": ("dialog", "cookie cookies cookie-banner consent notice alert gdpr popup modal paywall"),
+    "notice": ("dialog", "cookie cookie-banner consent notice alert dialog gdpr popup modal"),
     "advert": ("", "ad ad ads advert advertisement ad-slot sponsor sponsored promo banner"),
-    "form": ("form", "newsletter subscribe signup search login form contact"),
-    "share": ("footer", "share social sharing tags tools toolbar"),
+    "form": ("form", "newsletter subscribe signup search login form contact paywall"),
+    "share": ("footer", "share social sharing tags tools toolbar disclaimer"),
     "byline": ("address", "byline meta post-meta author-bio dateline"),
-    "comments": ("", "comments comments comment-list discussion responses replies disqus-thread"),
+    "comments": ("", "comments comments comment-list discussion responses replies thread feedback"),
     "comment": ("article", "comment comment comment-body reply response user-comment"),
 }
 # Stock phrases of each kind of boilerplate.
@@ -42,6 +43,8 @@ PHRASES = {
     "comment": "says:|wrote:|Reply|2 days ago|Report",
 }
 
+_SOLE_ELEMENT = re.compile(r"<(p|ul|ol)>((?:(?!<\1>).)*)</\1>")
+
 
 @cache
 def starter_labeller() -> BlockLabeller:
@@ -67,7 +70,11 @@ class _PageWriter:
             [(1, 0), (1, 0), (1, 0.5), (0.6, 0.8), (0, 1), (0, 1), (0, 0.6), (0, 0)]
         )
         self._stock = prose.choice([0, 0.4, 0.9])
-        self._paragraph = prose.choice(["<p>{}</p>"] * 8 + ["<p>{}", "<div>{}</div>", "{}<br>"])
+        self._paragraph = prose.choice(
+            ["<p>{}</p>"] * 12
+            + ["<p>{}", "<div>{}</div>", "{}<br>", "<div><p>{}</p></div>"]
+            + ["<section><p>{}</p></section>", "<section><div><p>{}</p></div></section>"]
+        )
 
     def write(self) -> str:
         before = self._some(self._header, self._menu, self._notice, self._advert, share=0.6)
@@ -93,12 +100,13 @@ class _PageWriter:
     def _article(self) -> str:
         title = ""
         if self.prose.chance(0.85):
-            title = self._main(self.prose.choice(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>"]), short=True)
+            title = self._main(self.prose.choice(["<h1>{}</h1>"] * 3 + ["<h2>{}</h2>"]), short=True)
             title = self._part("title", title) if self.prose.chance(0.2) else title
         byline = self._some(self._byline, share=0.2 * self._named)
         body = self._passages()
         body = self._part("body", body) if self.prose.chance(0.3) else body
-        extras = self._some(self._share, self._comments, self._related, self._form, share=0.1)
+        appendices = (self._share, self._comments, self._related, self._form, self._footer)
+        extras = self._some(*appendices, share=0.04 + 0.1 * max(self._named, self._semantic))
         return self._part("article", title + byline + body + extras)
 
     def _passages(self) -> str:
@@ -107,8 +115,9 @@ class _PageWriter:
             passages.append(self._main(self._paragraph, short=prose.chance(0.2)))
             if prose.chance(0.18):
                 passages.append(self._structure())
-            if prose.chance(0.05 * max(self._named, self._semantic)):
-                passages.append(prose.choice([self._advert, self._related, self._form])())
+            if prose.chance(0.08 * max(self._named, self._semantic)):
+                inserts = [self._advert, self._advert, self._notice, self._sidebar, self._form]
+                passages.append(prose.choice(inserts)())
         return "".join(passages)
 
     def _structure(self) -> str:
@@ -191,15 +200,17 @@ class _PageWriter:
         prose = self.prose
         heading = "<h{0}>{1}</h{0}>".format(prose.randint(2, 4), self._phrase("comments", 2))
         layout = prose.choice(
-            ["<p>{2}</p>", "{2}", "<b>{0}</b> {1}<p>{2}</p>", '<h4>{0}</h4><p>{2}<p><a href="#">{1}']
+            ["<p>{2}</p>", "{2}", "<b>{0}</b> {1}<p>{2}</p>", '<a href="/">{0}</a><p>{2}</p>']
+            + ['<h4>{0}</h4><p>{2}<p><a href="#">{1}', "<span>{0}</span> {2}"]
         )
         entries = [
             layout.format(prose.words(1, 2), self._phrase("comment", 1), prose.sentences(1, 5))
             for _ in range(prose.randint(1, 7))
         ]
-        if layout != "<p>{2}</p>" or prose.chance(0.6):
+        is_list = prose.chance(0.2)
+        if prose.chance(0.6) or not (is_list or layout == "<p>{2}</p>"):
             entries = [self._part("comment", entry) for entry in entries]
-        if prose.chance(0.2):
+        if is_list:
             entries = ["<ol>", *(f"<li>{entry}</li>" for entry in entries), "</ol>"]
         return self._part("comments", heading * prose.chance(0.7) + "".join(entries))
 
@@ -222,12 +233,20 @@ class _PageWriter:
     def _part(self, kind: str, content: str) -> str:
         prose = self.prose
         tags, names = (options.split() for options in PARTS[kind])
-        tag = prose.choice(tags if tags and prose.chance(self._semantic) else ["div"] * 6 + ["section"])
         # Careful authors name the parts for which HTML has no tag.
         named = prose.chance(self._named if tags else max(self._named, self._semantic))
+        if tags and prose.chance(self._semantic):
+            tag = prose.choice(tags)
+        elif named and (sole := _SOLE_ELEMENT.fullmatch(content)) and prose.chance(0.6):
+            tag, content = sole.groups()
+        elif named and "<" not in content and prose.chance(0.3):
+            tag = "p"
+        else:
+            tag = prose.choice(["div"] * 12 + ["section"] * 2 + ["td"])
         classes = [prose.choice(names)] if named else []
         classes += [prose.choice(["box", "block", "item", "clearfix", "left"])] * prose.chance(0.2)
-        return f'<{tag} class="{" ".join(classes)}">{content}</{tag}>'
+        element = f'<{tag} class="{" ".join(classes)}">{content}</{tag}>'
+        return f"<table><tr>{element}</tr></table>" if tag == "td" else element
 
     def _nested(self, content: str) -> str:
         while self.prose.chance(0.3):

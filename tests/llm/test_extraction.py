@@ -35,6 +35,8 @@ LAYOUTS = [
     <div class="x3">&copy; 2020 Valley Post. All rights reserved.</div>""",
     f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{"<br><br>".join(LINES)}</table>
     <form><p>Subscribe to our newsletter.<input><button>Go</button></form>""",
+    f"""<p class="cookies">{CHAT}</p><article class="post tag-ads"><h1>{TITLE}</h1><p>{LINES[0]}
+    <p class="advertising">{CHAT}<p>{LINES[1]}<p>{LINES[2]}<ol class="commentlist"><li>{CHAT}""",
 ]
 
 
@@ -43,7 +45,7 @@ LAYOUTS = [
     [
         ("<p>a <b>b</b>c\n\t d&amp;e&#x21;&nbsp;</p>f<br>g", ["a bc d&e!", "f", "g"]),
         ("<title>t</title><script>x='</p><p>y'</script><style>p{}</style>a<!-- <p>b -->c", ["ac"]),
-        ('<p title="a>b">1 < 2 &unknown; &amp;lt;<p hidden>no<p>yes', ["1 < 2 &unknown; &lt;", "yes"]),
+        ('<p title="a>b">1 < 2 &what; &amp;lt;<p hidden>no<p>yes', ["1 < 2 &what; &lt;", "yes"]),
         ("a<svg><title>i</title><path/></svg>b<select><option>c</select>d", ["abd"]),
         ("<HEAD><meta><BODY></div></b>a<div style='display: none'>b</div>", ["a"]),
         ("a<![bad[ b>c<?x?>&#" + "9" * 5000 + "; <a href='", ["ac\ufffd"]),
@@ -75,7 +77,7 @@ def test_the_network_has_true_gradients_and_keeps_sequences_apart():
     assert alone[-1] != bilstm.logits(weights, steps[4:9], [5])[-1]
 
 
-@pytest.mark.parametrize("source", LAYOUTS, ids=["semantic", "named", "nameless", "table"])
+@pytest.mark.parametrize("source", LAYOUTS, ids=["semantic", "named", "nameless", "table", "mixed"])
 def test_hand_written_layouts(source):
     assert starter_labeller().main_texts([source]) == ["\n".join([TITLE, *LINES])]
 
@@ -109,5 +111,6 @@ def test_a_labeller_learns_from_a_table_of_pages(spark):
     labelled = table(spark, "html string, text string", [*labelled_pages(400), (None, None)])
     labeller = BlockLabeller.fit(labelled, max_pages=300, steps=150)
     sources, texts = zip(*labelled_pages(100, seed=5), strict=True)
-    found, wanted = (set("\n".join(each).split("\n")) for each in (labeller.main_texts(sources), texts))
+    extracted = labeller.main_texts(sources)
+    found, wanted = (set("\n".join(each).split("\n")) for each in (extracted, texts))
     assert len(found & wanted) > 0.95 * len(found | wanted)

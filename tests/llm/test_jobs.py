@@ -28,7 +28,8 @@ ODD_TABLES = {
 
 def write_corpus(spark, folder, keep_rows: bool) -> str:
     for name, (schema, rows) in ODD_TABLES.items():
-        with_clashes(table(spark, schema, rows * keep_rows)).write.parquet(f"{folder}/{name}.parquet")
+        content = with_clashes(table(spark, schema, rows if keep_rows else []))
+        content.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -71,7 +72,8 @@ def test_the_pipeline_takes_odd_rows(spark, odd_corpus, tmp_path):
 
 def test_each_stage_acts_on_what_was_planted_for_it(spark, medium_data):
     given = recipe.read_table(spark, medium_data, "documents").select("doc_id", "text", "source")
-    good = given.join(recipe.read_table(spark, medium_data, "labels").where("quality = 1"), "doc_id")
+    labels = recipe.read_table(spark, medium_data, "labels")
+    good = given.join(labels.where("quality = 1"), "doc_id")
     originals = [row.text for row in good.where("length(text) > 3000").orderBy("doc_id").take(2)]
     item = recipe.read_table(spark, medium_data, "benchmark").first().text
     planted = {

@@ -60,7 +60,7 @@ def test_held_out_documents_are_judged_well_and_with_fair_odds(spark, large_data
 def test_quality_can_be_a_matter_of_vocabulary(spark):
     prose = Prose(1)
     topics = [[prose.new_word() for _ in range(12)] for _ in range(2)]
-    texts = [" ".join([prose.words(30, 30), *prose.choices(topics[n % 2], k=12)]) for n in range(600)]
+    texts = [" ".join([prose.words(30, 30), *prose.choices(own, k=12)]) for own in topics * 300]
     docs, labels = numbered(spark, texts), table(spark, LABELS, [(n, n % 2) for n in range(500)])
     found = scores(QualityClassifier.fit(docs, labels, max_examples=400), docs)
     assert np.mean([(found[texts[n]] > 0.5) == n % 2 for n in range(500, 600)]) > 0.95

@@ -89,7 +89,8 @@ def test_the_network_adds_secrets_and_passes_over_look_alikes():
     ]
     texts = [*secrets, *harmless]
     for text, found in zip(texts, starter_secret_model().findings(texts), strict=True):
-        assert [text[start:end] for _, start, end, _ in found] == [secrets.get(text)] * (text in secrets)
+        wanted = [secrets[text]] if text in secrets else []
+        assert [text[start:end] for _, start, end, _ in found] == wanted
 
 
 def test_odd_rows_and_long_candidates(spark):

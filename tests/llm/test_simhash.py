@@ -60,7 +60,8 @@ def test_words_within_two_bits_share_a_codeword_index():
 
 @pytest.mark.parametrize("max_distance", range(5))
 def test_fingerprints_within_the_distance_share_a_key(max_distance):
-    masks = np.array(golay.flip_masks(64, max_distance), np.uint64)[:: 1 if max_distance < 4 else 17]
+    stride = 1 if max_distance < 4 else 17
+    masks = np.array(golay.flip_masks(64, max_distance), np.uint64)[::stride]
     values = np.random.default_rng(0).integers(0, 2**64, len(masks), np.uint64)
     own, other = (golay.fuzzy_keys(bits, max_distance) for bits in (values, values ^ masks))
     assert all(set(a) & set(b) for a, b in zip(own.tolist(), other.tolist(), strict=True))
@@ -72,7 +73,8 @@ def test_close_pairs_equal_brute_force(spark, monkeypatch, max_distance, crowded
     rng, values = random.Random(2), {0, -1}
     for family in (0, -1, *(rng.getrandbits(64) for _ in range(20))):
         for _ in range(rng.choice([2, 5, 60])):
-            values.add(signed(family ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 3)))))
+            flipped = rng.sample(range(64), rng.randint(0, 3))
+            values.add(signed(family ^ sum(1 << bit for bit in flipped)))
     found = simhash.close_pairs(table(spark, "fingerprint long", zip(values)), max_distance)
     wanted = [pair for pair in combinations(sorted(values), 2) if distance(*pair) <= max_distance]
     assert sorted(map(tuple, found.collect())) == wanted

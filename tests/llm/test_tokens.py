@@ -12,7 +12,8 @@ from tests.llm.support import DOCUMENTS, ODD_ROWS, keeps_clashes, with_clashes
 from tests.support import dicts, table
 
 FRAGMENTS = [" ", "  ", "\n", "\x1c", "\x85", "\xa0", "\u3000", "'s", "'LL", "<|endoftext|>", "<|"]
-FRAGMENTS += ["<|startoftext|>", "<|ENDOFTEXT|>", "ΑΣ", "İ", "e\u0301", "\u0301", "漢字", "12", "word"]
+FRAGMENTS += ["<|startoftext|>", "<|ENDOFTEXT|>", "ΑΣ", "İ", "e\u0301", "\u0301", "漢字", "12"]
+FRAGMENTS += ["word", " Word", "é", "Ðß", "×", "Да", ".", "'"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -26,7 +27,8 @@ def hard_texts(count: int) -> list[str]:
     def piece() -> str:
         low, high = rng.choice([(0, 0x180), (0, 0x180), (0x2000, 0x2030), (0, 0xD800)])
         astral = chr(rng.randrange(0x10000, 0x20000))
-        return rng.choice([*rng.choices(FRAGMENTS, k=4), *[chr(rng.randrange(low, high))] * 4, astral])
+        character = chr(rng.randrange(low, high))
+        return rng.choice([*rng.choices(FRAGMENTS, k=4), *[character] * 4, astral])
 
     return ["".join(piece() for _ in range(rng.randint(0, 12))) for _ in range(count)]
 
@@ -49,7 +51,10 @@ def test_counts_are_exact_on_odd_rows_however_the_join_is_split(spark, path, bro
     docs = with_clashes(table(spark, DOCUMENTS, rows)).selectExpr("*", "0 AS n_bytes")
     found = dicts(count_tokens(docs, str(path), broadcast_bytes=broadcast_bytes))
     texts = [(doc_id, text or "") for doc_id, text, _ in rows]
-    wanted = [(i, len(t.encode()), len(library.encode(t, add_special_tokens=False))) for i, t in texts]
+    wanted = [
+        (doc_id, len(text.encode()), len(library.encode(text, add_special_tokens=False)))
+        for doc_id, text in texts
+    ]
     counts = [(row["doc_id"], row["n_bytes"], row["n_tokens"]) for row in found]
     assert sorted(counts, key=str) == sorted(wanted, key=str) and keeps_clashes(found)
 
