@@ -22,8 +22,12 @@ _scope: ContextVar[NewFolder | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that every executor can reach."""
-    if scope := _scope.get():
-        return scope.new_folder().path
+    scope = _scope.get()
+    return scope.new_folder().path if scope else lasting_folder(spark)
+
+
+def lasting_folder(spark: SparkSession) -> str:
+    """A scratch folder that no `scratch_scope` removes before the application ends."""
     folder = Location(spark, _checkpoint_root(spark)).new_folder()
     folder.remove_on_exit()
     return folder.path
@@ -52,9 +56,9 @@ def pin(df: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_pins(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `scratch_scope`, and a function that pins the one result which is to outlive it."""
-    lasting = scratch_folder(spark)
+    outside = scratch_folder(spark)
     with scratch_scope(spark):
-        yield lambda result: write_table(result, lasting)
+        yield lambda result: write_table(result, outside)
 
 
 def write_table(df: DataFrame, empty_folder: str) -> DataFrame:
