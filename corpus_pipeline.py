@@ -6,6 +6,8 @@ given. Every stage accepts nulls in any column, repeated rows and extra columns,
 any length whole, and returns no rows if given none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from linewright.llm import recipe
 from linewright.llm.decontamination import drop_contaminated
 from linewright.llm.sharding import shuffle_into_shards, write_shards
 from linewright.llm.simhash import drop_near_duplicates
-from linewright.sources.scratch import pin, scratch_folder
+from linewright.session import build_session
+from linewright.sources.scratch import scratch_folder, scratch_scope, temporary_pins
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,10 +67,21 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to `documents`, writing each result as Parquet and reading it back.
 
     The shards go to `output_dir`, which must not exist yet. Without one, they last as long as
-    the application.
+    the application. Everything else that the run writes is removed when it ends.
     """
     *preparations, (_, deal) = STAGES
+    folder = output_dir or f"{scratch_folder(spark)}/shards"
     docs = recipe.read_table(spark, sf_dir, "documents")
-    for _, stage in preparations:
-        docs = pin(stage(spark, docs, sf_dir))
-    return write_shards(deal(spark, docs, sf_dir), output_dir or f"{scratch_folder(spark)}/shards")
+    with scratch_scope(spark):
+        for _, stage in preparations:
+            with temporary_pins(spark) as keep:
+                docs = keep(stage(spark, docs, sf_dir))
+        return write_shards(deal(spark, docs, sf_dir), folder)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="corpus folder")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output)

@@ -5,16 +5,23 @@ from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from linewright.distributed.sampling import draw, draw_limit
+from linewright.sources.scratch import pin
 
 Weights = dict[str, np.ndarray]
 Batch = TypeVar("Batch")
 
 
 def bounded_sample(labelled: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """Up to `max_rows` rows in a random order that depends only on their content and the seed."""
-    draw = F.xxhash64(F.lit(seed), *labelled.columns)
-    return labelled.orderBy(draw, *labelled.columns).limit(max_rows)
+    """Up to `max_rows` distinct rows, in a random order that only they and the seed decide.
+
+    The rows are thinned out first, so that the one task which orders them gets few more than that.
+    """
+    rows = pin(labelled.distinct())
+    chance = draw(seed, "examples", *rows.columns)
+    likely = rows.where(chance <= draw_limit((2 * max_rows + 100) / max(rows.count(), 1)))
+    return likely.orderBy(chance, *rows.columns).limit(max_rows)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

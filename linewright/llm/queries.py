@@ -150,3 +150,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select(
         "doc_id", "contaminated", "coverage", "matched_items", "item_id", tiles.alias("n_tiles")
     )
+
+
+JOBS = (
+    main_texts,
+    url_verdicts,
+    quality_scores,
+    secret_findings,
+    simhash_groups,
+    benchmark_contamination,
+    nearest_vectors,
+    token_counts,
+    source_mix,
+    shard_listing,
+)

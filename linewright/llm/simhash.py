@@ -1,6 +1,6 @@
 """Near-duplicate documents, by SimHash fingerprints that differ in only a few bits.
 
-Texts are read once and never shuffled. Equal fingerprints are merged before the search, so a
+The search reads each text once and shuffles none. Equal fingerprints are merged first, so a
 group of copies costs as much as one document. Golay-code keys bring close fingerprints together,
 a join on them verifies the distance, and connected components turn the links into groups.
 """
@@ -63,7 +63,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`: the one with the least id.
 
-    Null ids rank last. Between rows of one id, a digest of their content decides.
+    Null ids rank last. Between rows of one id, a digest of their content decides. The texts are
+    shuffled only if the rows to drop are too many to broadcast.
     """
     census = _fingerprint_census(docs, shingle_words, id_column, text_column)
     members = _group_leaders(census, max_distance).join(census.table)

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from linewright.sources.files import Location
-from linewright.sources.scratch import scratch_folder
+from linewright.sources.scratch import lasting_folder
 
 BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 19
@@ -42,7 +42,7 @@ def prepare_workers(spark: SparkSession) -> None:
     with ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = Location(spark, scratch_folder(spark)) / f"{package.name}-{uuid.uuid4().hex}.zip"
+    target = Location(spark, lasting_folder(spark)) / f"{package.name}-{uuid.uuid4().hex}.zip"
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.path)
     _equipped.add(spark.sparkContext)

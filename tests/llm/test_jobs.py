@@ -1,7 +1,6 @@
 """The ready-made jobs and the pipeline, on given, odd and empty corpus folders."""
 
 import hashlib
-import inspect
 import zlib
 from collections import Counter
 
@@ -9,12 +8,12 @@ import pytest
 
 import corpus_pipeline
 from linewright.llm import queries, recipe
+from linewright.llm.__main__ import main
 from linewright.llm.starter.prose import Prose
 from linewright.sources.scratch import pin
 from tests.llm.support import DOCUMENTS, ODD_ROWS, keeps_clashes, with_clashes
 from tests.support import dicts, keyed, table
 
-JOBS = [job for _, job in inspect.getmembers(queries) if inspect.getmodule(job) is queries]
 # The token is made up for the test.
 LEAKY_ROW = (8, "é token=0123456789abcdef", "a")
 ODD_TABLES = {
@@ -43,7 +42,7 @@ def empty_corpus(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("empty"), keep_rows=False)
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
@@ -55,6 +54,13 @@ def test_the_shard_listing_describes_the_written_texts(spark, odd_corpus):
     assert Counter(map(tuple, listing.collect())) == Counter(wanted)
 
 
+def test_the_command_line_stores_hexadecimal_fingerprints(spark, odd_corpus, tmp_path):
+    main(["simhash_groups", "--data", odd_corpus, "--output", str(tmp_path / "groups")])
+    groups = set(spark.read.parquet(str(tmp_path / "groups")).collect())
+    assert {(doc_id, "0" * 16, 1) for doc_id in (1, 2, 3, None)} < groups
+    assert all(f"{int(row.fingerprint, 16):016x}" == row.fingerprint for row in groups)
+
+
 def test_secret_spans_are_listed_and_digested(spark, odd_corpus):
     found = {row.doc_id: row[1:] for row in queries.secret_findings(spark, odd_corpus).collect()}
     spans = "assign:2:24,hex:8:24"
