@@ -4,11 +4,12 @@ Line keys are nearly consecutive, so grouping by block before the shuffle sends
 fewer rows than grouping by key. Scattered keys cost no more than they would anyway.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, IntegralType
 
 from linewright.functions.numbers import whole_total
 
@@ -93,3 +94,15 @@ def maybe_repeated_keys(df: DataFrame, key: str, by: Sequence[str] = ()) -> Data
     suspects = F.when(surplus == F.bit_count(even), even).otherwise(seen)
     found = explode_bits(blocks.where(surplus > 0), suspects, "_place")
     return found.select(*by, (F.col("_block") * BLOCK_SIZE + F.col("_place")).alias(key))
+
+
+def bounds_reached(bounds: list, rows: DataFrame, key: str) -> Column:
+    """How many of the sorted `bounds` are at most a row's key, by binary search."""
+    sorted_bounds = F.from_json(F.lit(json.dumps(bounds)), ArrayType(rows.schema[key].dataType))
+
+    def advance(count: Column, stride: Column) -> Column:
+        is_reached = F.get(sorted_bounds, count + stride - 1) <= F.col(key)
+        return F.when(is_reached, count + stride).otherwise(count)
+
+    strides = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance) if bounds else F.lit(0)

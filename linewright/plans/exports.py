@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewright.distributed.concurrent import side_by_side
@@ -11,14 +11,14 @@ from linewright.operators.reports import reading_order
 from linewright.plans import outputs
 from linewright.schema import KEY
 from linewright.sources.csv_records import records_in_folder
-from linewright.sources.csv_tables import write_report_csv, write_sorted_csv
+from linewright.sources.csv_tables import with_rows_before, write_report_csv, write_sorted_csv
 from linewright.sources.warehouse import Release, Snapshot
 
 
-def export_clean(release: Release) -> None:
-    """Export the stored clean table in key order, as files that continue each other."""
+def export_clean(release: Release) -> DataFrame:
+    """Export the stored clean table in key order, and return the sizes of the export's parts."""
     folder = release.export(outputs.export_of(outputs.CLEAN))
-    write_sorted_csv(release.read(outputs.CLEAN), folder, [KEY])
+    return write_sorted_csv(release.read(outputs.CLEAN), folder, KEY)
 
 
 def export_reports(release: Release) -> None:
@@ -32,15 +32,12 @@ def export_reports(release: Release) -> None:
     side_by_side(release.root.spark, exports)
 
 
-def clean_records(snapshot: Snapshot) -> DataFrame:
+def clean_records(snapshot: Snapshot, parts: DataFrame) -> DataFrame:
     """The data records of the clean export, with their position across all of its files."""
     records = _records(snapshot, outputs.CLEAN).where(F.col("record_no") > 0)
-    # An export has at most `MAX_PARTS` files, which bounds both the window and the broadcast.
-    so_far = F.sum("count").over(Window.orderBy("file_name"))
-    files = records.groupBy("file_name").count().withColumn("before", so_far - F.col("count"))
-    return records.join(F.broadcast(files), "file_name").select(
+    return with_rows_before(records, parts).select(
         F.substring_index("record", ",", 1).cast("long").alias(KEY),
-        (F.col("before") + F.col("record_no")).alias("position"),
+        (F.col("rows_before") + F.col("record_no")).alias("position"),
         "record",
     )
 

@@ -62,8 +62,8 @@ def export_clean_csv(
     """Export the clean lines as CSV in key order, and return the records as written."""
     with Warehouse(spark, output_dir).release() as release:
         release.write(outputs.CLEAN, clean_orders(RAW_LINES.read(spark, data_dir)))
-        exports.export_clean(release)
-    return exports.clean_records(release)
+        parts = exports.export_clean(release)
+    return exports.clean_records(release, parts)
 
 
 def export_report_csv(

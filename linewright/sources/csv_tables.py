@@ -6,8 +6,11 @@ The options here keep padding, double the quotes, and write null as nothing and
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from linewright.distributed.keys import bounds_reached
+from linewright.distributed.sampling import DEFAULT_SEED, draw, draw_limit
 from linewright.functions.csv import WRITE_DIALECT
 from linewright.sources.files import Location
 
@@ -17,6 +20,10 @@ ROWS_PER_FILE = 100_000
 # Part files are numbered with five digits. Beyond that, name order isn't partition order.
 MAX_PARTS = 100_000
 
+_DRAWS_PER_PART = 16
+# Spark names a file after its task's number and its own number within that task.
+_FILE_NAME = r"part-([0-9]+)-.*c([0-9]+)\.csv"
+
 
 def write_csv(df: DataFrame, empty_folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write headed CSV files in no particular order. A limit of 0 rows means no limit."""
@@ -26,11 +33,34 @@ def write_csv(df: DataFrame, empty_folder: str, rows_per_file: int = ROWS_PER_FI
     writer.mode("append").csv(empty_folder, header=True, lineSep="\n")
 
 
-def write_sorted_csv(stored: DataFrame, empty_folder: str, order: Sequence[Column | str]) -> None:
-    """Write a stored table as headed CSV files that, taken in name order, continue one sort."""
-    parts = min(stored.count() // ROWS_PER_FILE + 1, MAX_PARTS)
-    ranges = stored.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    write_csv(ranges, empty_folder, rows_per_file=0)
+def write_sorted_csv(stored: DataFrame, empty_folder: str, key: str) -> DataFrame:
+    """Write a stored table as headed CSV files that, in name order, continue a sort by its key.
+
+    Returns the `count` of rows in each `part` of the key range; see `with_rows_before`.
+    """
+    rows = stored.count()
+    parts = min(rows // ROWS_PER_FILE + 1, MAX_PARTS)
+    bounds = []
+    if parts > 1:
+        is_drawn = draw(DEFAULT_SEED, "parts", key) <= draw_limit(_DRAWS_PER_PART * parts / rows)
+        sample = sorted(row[key] for row in stored.where(is_drawn).select(key).collect())
+        bounds = [sample[len(sample) * part // parts] for part in range(1, parts) if sample]
+    part = bounds_reached(bounds, stored, key)
+    ranges = stored.repartitionById(parts, part).sortWithinPartitions(key)
+    write_csv(ranges, empty_folder, ROWS_PER_FILE)
+    return stored.groupBy(part.alias("part")).count()
+
+
+def with_rows_before(records: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add `rows_before`: the rows in the files of a sorted export that precede `file_name`.
+
+    There are at most `MAX_PARTS` parts, which bounds both the window and the broadcast.
+    """
+    part, file = (F.regexp_extract("file_name", _FILE_NAME, n).cast("long") for n in (1, 2))
+    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    starts = F.broadcast(parts.select("part", before.alias("start")))
+    placed = records.withColumn("part", part).join(starts, "part")
+    return placed.withColumn("rows_before", F.col("start") + file * ROWS_PER_FILE)
 
 
 def write_report_csv(report: DataFrame, empty_folder: str, order: Sequence[Column | str]) -> None:

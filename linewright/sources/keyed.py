@@ -7,16 +7,16 @@ it together with all other files as they were.
 
 from __future__ import annotations
 
-import json
 import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
+from linewright.distributed.keys import bounds_reached
 from linewright.distributed.lookup import Lookup
 from linewright.distributed.rows import gather
 from linewright.sources.files import path_within
@@ -49,7 +49,7 @@ class KeyedTable:
             return Excerpt(self, release, asked, increment.limit(0), [])
         output = release.outputs[self.name]
         files, paths = output["files"], release.paths(self.name)
-        place = _count_up_to([least for least, _, _ in files], increment, self.order[0])
+        place = bounds_reached([least for least, _, _ in files], increment, self.order[0])
         touched = set()
         for (reached,) in gather(asked.table).select(place).distinct().collect() if files else ():
             last = max(reached - 1, 0)
@@ -66,7 +66,7 @@ class KeyedTable:
         key, tasks = self.order[0], math.ceil(rows.count() / FILE_ROWS)
         dealt = rows.repartitionByRange(tasks, *self.order) if tasks > 1 else rows.repartition(1)
         # No new file may reach across one that stays.
-        gap = _count_up_to([least for least, _, _ in staying], rows, key)
+        gap = bounds_reached([least for least, _, _ in staying], rows, key)
         folder = release.new_folder(self.name)
         in_order = dealt.withColumn(_GAP, gap).sortWithinPartitions(_GAP, *self.order)
         in_order.write.mode("append").partitionBy(_GAP).parquet(folder.path)
@@ -108,15 +108,3 @@ class Excerpt:
     def _rewrite(self, kept: DataFrame, new: DataFrame) -> None:
         if not self.asked.is_empty or self.table.name not in self.release:
             self.table.store(self.release, kept.unionByName(new), self.other_files)
-
-
-def _count_up_to(bounds: list, rows: DataFrame, key: str) -> Column:
-    """How many of the sorted `bounds` are at most a row's key, by binary search."""
-    sorted_bounds = F.from_json(F.lit(json.dumps(bounds)), ArrayType(rows.schema[key].dataType))
-
-    def advance(count: Column, stride: Column) -> Column:
-        is_reached = F.get(sorted_bounds, count + stride - 1) <= F.col(key)
-        return F.when(is_reached, count + stride).otherwise(count)
-
-    strides = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance) if bounds else F.lit(0)
