@@ -6,7 +6,7 @@ a join on them verifies the distance, and connected components turn the links in
 """
 
 import math
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -155,7 +155,8 @@ def _group_leaders(census: Census, max_distance: int) -> Lookup:
 def _simhash(text: str, shingle_words: int) -> int:
     # On bytes, both `lower` and `split` know only ASCII.
     words = text.encode().lower().split()
-    runs = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False)
+    width = min(shingle_words, len(words))
+    runs = zip(*(islice(words, skip, None) for skip in range(width)), strict=False)
     votes = np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), "<u8")
     ones = np.zeros(64, np.int64)
     for start in range(0, len(votes), _VOTES_AT_ONCE):

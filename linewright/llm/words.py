@@ -1,5 +1,6 @@
 """Cutting many texts into hashed words at once, without making a Python object per word."""
 
+import re
 import sys
 import unicodedata
 from collections.abc import Sequence
@@ -12,7 +13,9 @@ _SPACE, _SYMBOL, _LETTER, _IDEOGRAPH = range(4)
 # Kana and CJK ideographs, which are written without spaces.
 _UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x3FFFF))
 _BASE = 0x9E3779B97F4A7C15
-_CACHED_POWERS = 1 << 20
+_WHITE_SPACE = re.compile(r"\s")
+_STRETCH = 1 << 16
+_CACHED_POWERS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -37,15 +40,17 @@ def hashed_words(texts: Sequence[str], verbatim: bool = False) -> Words:
     Case and punctuation are ignored, unless `verbatim` asks to keep the case and to count each
     run of other visible characters as a word too.
     """
-    kinds, lower_case = _character_tables()
-    codes = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
-    kind = kinds.take(codes)
-    edges = np.flatnonzero((kind[1:] != kind[:-1]) | (kind[1:] == _IDEOGRAPH)) + 1
-    wanted = np.flatnonzero(kind[edges] >= (_SYMBOL if verbatim else _LETTER))
-    starts, ends = edges[wanted], edges[wanted + 1]
-    hashes = RollingHash(codes if verbatim else lower_case.take(codes)).of(starts, ends)
+    joined = "\n".join(["", *texts, ""])
+    starts, hashes, first = [], [], 0
+    # A huge text is hashed in stretches that meet at white space, which bounds the memory.
+    while not starts or first < len(joined) - 1:
+        last = _WHITE_SPACE.search(joined, min(first + _STRETCH, len(joined) - 1)).start()
+        places, found = _hash_stretch(joined[first : last + 1], verbatim)
+        starts.append(places + first)
+        hashes.append(found)
+        first = last
     text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
-    return Words(scrambled(hashes), np.searchsorted(starts, text_starts))
+    return Words(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), text_starts))
 
 
 class RollingHash:
@@ -74,6 +79,18 @@ def scrambled(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(31)
 
 
+def _hash_stretch(text: str, verbatim: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and hashes of the words of a text that begins and ends with white space."""
+    kinds, lower_case = _character_tables()
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    kind = kinds.take(codes)
+    edges = np.flatnonzero((kind[1:] != kind[:-1]) | (kind[1:] == _IDEOGRAPH)) + 1
+    wanted = np.flatnonzero(kind[edges] >= (_SYMBOL if verbatim else _LETTER))
+    starts, ends = edges[wanted], edges[wanted + 1]
+    characters = codes if verbatim else lower_case.take(codes)
+    return starts, scrambled(RollingHash(characters).of(starts, ends))
+
+
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     rising, falling = (np.full(count, base, np.uint64) for base in (_BASE, pow(_BASE, -1, 2**64)))
     return rising.cumprod(), falling.cumprod()

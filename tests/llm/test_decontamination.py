@@ -36,6 +36,9 @@ def test_words_ignore_case_and_punctuation_unless_verbatim():
     hashes = [own.tolist() for own in words.by_text(words.hashes)]
     assert list(map(len, hashes)) == [0, 2, 2, 3, 0] and hashes[1] == hashes[2]
     assert np.diff(hashed_words(texts, verbatim=True).borders).tolist() == [0, 4, 3, 3, 1]
+    whole, cut_up = hashed_words([LONG_TEXT]), hashed_words(LONG_TEXT.split(". "))
+    assert len(whole.hashes) == len(LONG_TEXT.split())
+    assert np.array_equal(whole.hashes, cut_up.hashes)
 
 
 def test_tiling_equals_brute_force():
