@@ -3,15 +3,18 @@
 import json
 import re
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 # The published split patterns that are supported: one drops white space, and one joins a space to
-# the next word. Neither matches across the border between a visible character and a space.
+# the next word. Neither matches from a visible character into a space, or from a letter into
+# anything else.
 WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPACE_LEADS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -21,7 +24,8 @@ _WORDS_ONLY_NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 # Anything but the Latin letters and punctuation that all Unicode versions treat alike.
-_UNUSUAL = re.compile("[^\t\n\r -~\xa1-ſ‐-‧]")
+_UNUSUAL = re.compile(r"[^\t\n\r -~\xa1-\u017f\u2010-\u2027]")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
 
 
 class PreTokenizer:
@@ -39,21 +43,27 @@ class PreTokenizer:
         self._specials = {token["content"] for token in settings["added_tokens"]}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        in_words = ascii_letters + "".join(self._specials)
+        self._ends_word = np.array([b < 128 and chr(b) not in in_words for b in range(256)])
 
     def occurrences(self, texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens, and for each occurrence its text's and its pre-token's number.
 
-        Texts are first cut before spaces, and each distinct stretch is split only once.
+        Texts are first cut at sure borders. Most stretches are then a plain word, which is one
+        pre-token; each of the others is split once.
         """
-        stretches, owners = _cut_before_spaces(texts)
-        distinct = stretches.dictionary_encode()
-        lists = pa.array(
-            map(self.split, distinct.dictionary.to_pylist()), pa.large_list(pa.large_string())
-        )
+        stretches, owners = _cut(texts, self._ends_word)
+        encoded = stretches.dictionary_encode()
+        is_word = pc.match_substring_regex(encoded.dictionary, _PLAIN_WORD)
+        words, others = (encoded.dictionary.filter(mask) for mask in (is_word, pc.invert(is_word)))
+        words = pc.utf8_lower(pc.ascii_ltrim(words, " ")) if self._lowers else words
+        alone = pa.LargeListArray.from_arrays(np.arange(len(words) + 1), words)
+        lists = pa.concat_arrays([pa.array(map(self.split, others.to_pylist()), alone.type), alone])
+        list_of_stretch = pc.rank(is_word, tiebreaker="first").to_numpy() - 1
+
         pre_tokens = lists.flatten().dictionary_encode()
-        found = pa.LargeListArray.from_arrays(lists.offsets, pre_tokens.indices).take(
-            distinct.indices
-        )
+        numbers = pa.LargeListArray.from_arrays(lists.offsets, pre_tokens.indices)
+        found = numbers.take(list_of_stretch).take(encoded.indices)
         owners = np.repeat(owners, found.value_lengths().to_numpy())
         return pre_tokens.dictionary, owners, found.flatten().to_numpy()
 
@@ -101,13 +111,20 @@ def _split_pattern(settings: dict) -> str:
     raise ValueError("not a byte-level tokenizer with one of the two supported split patterns")
 
 
-def _cut_before_spaces(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
-    """Stretches that end where a space follows visible ASCII, and their texts' numbers."""
+def _cut(texts: list[str], ends_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The stretches between sure borders of pre-tokens, and their texts' numbers.
+
+    One lies before a space that follows visible ASCII or a two-byte character from U+00C0 on, and
+    one between an ASCII letter and any byte for which `ends_word` holds.
+    """
     _, offsets, content = pa.array(texts, pa.large_string()).buffers()
     borders = np.frombuffer(offsets, np.int64, len(texts) + 1)
     data = np.frombuffer(content, np.uint8, borders[-1])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    is_space, lower_case = data == ord(" "), data | 0x20
+    is_cut[2:-1] = is_space[2:] & (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    is_cut[1:-1] |= is_space[1:] & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    is_cut[1:-1] |= ends_word[data[1:]] & ((lower_case >= ord("a")) & (lower_case <= ord("z")))[:-1]
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
     stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)

@@ -120,8 +120,12 @@ def _join_common(texts: list[str], definition: str, common: pa.Table) -> pa.Arra
     pairs, frequencies = np.unique(owners << 32 | found, return_counts=True)
     owners, found = pairs >> 32, pairs & 0xFFFF_FFFF
     pre_tokens = pre_tokens.cast(pa.string())
-    matches = pc.index_in(pre_tokens, common["pre_token"])
-    pieces = common["pieces"].take(matches).fill_null(-1).to_numpy()[found]
+    # The chunk's pre-tokens are the smaller side, so the hash table is built on them.
+    matches = common.append_column("number", pc.index_in(common["pre_token"], pre_tokens))
+    matches = matches.select(["number", "pieces"]).drop_null()
+    known = np.full(len(pre_tokens), -1)
+    known[matches["number"].to_numpy()] = matches["pieces"].to_numpy()
+    pieces = known[found]
     rare = pieces < 0
 
     tokens = np.zeros(len(texts), np.int64)
