@@ -17,7 +17,7 @@ from linewright.sources.scratch import pin, scratch_scope
 from linewright.sources.warehouse import Release, Warehouse
 
 LEDGER = KeyedTable("ledger", (KEY,))
-FEED_QUARANTINE = "feed_quarantine"
+FEED_QUARANTINE = KeyedTable("feed_quarantine", ("feed_id",))
 BATCH_VERDICTS = "batch_verdicts"
 ACCEPTED_LINES = "accepted_lines"
 REFUSED_BATCH_ROWS = "refused_batch_rows"
@@ -43,10 +43,8 @@ def merge_feed(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     files around their keys are read and rewritten. Returns the ledger.
     """
     with scratch_scope(warehouse.spark), warehouse.release() as release:
-        unusable = versions.unusable_rows(feed)
-        if FEED_QUARANTINE in release:
-            unusable = unusable.join(release.read(FEED_QUARANTINE), "feed_id", "anti")
-        release.append(FEED_QUARANTINE, unusable)
+        unusable = pin(versions.unusable_rows(feed))
+        FEED_QUARANTINE.excerpt(release, unusable, ["feed_id"]).replace(unusable)
         _merge_into(release, LEDGER, feed)
     return release.read(LEDGER.name)
 

@@ -69,6 +69,8 @@ def read_delivery(spark: SparkSession, folder: str, own_output: Location | None
     root = Location(spark, folder)
     if not root.exists():
         raise NoInput(f"there is no input folder {folder}")
+    if own_output is not None and own_output.full_name() == root.full_name():
+        raise ValueError("the output folder must not be the input folder itself")
     sources, skipped = [], []
     if Location(spark, CSV_FILES.path(folder)).exists():
         sources.append(records_of_contents(CSV_FILES.read(spark, folder)))

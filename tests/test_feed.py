@@ -32,7 +32,7 @@ _FIRST_DELIVERIES = f"SELECT first_file_id FROM ({sql_definition('stream_csv_ing
 
 # Per job: a table that it appends to, a column to leave aside, and SQL for all of its rows.
 SIDE_TABLES = {
-    "merge_feed_upsert": (ledger.FEED_QUARANTINE, "reason", _UNUSABLE),
+    "merge_feed_upsert": (ledger.FEED_QUARANTINE.name, "reason", _UNUSABLE),
     "stream_clean_lines": (versions.QUARANTINE, "reason", _UNUSABLE),
     "stream_csv_ingest": (
         outputs.RAW,
