@@ -64,15 +64,19 @@ def shuffle_into_shards(
                 "bucket": np.full(len(rows), number, np.int32),
             }
         )
+        pa.default_memory_pool().release_unused()
         batch_rows = max(1, len(placed) * BATCH_BYTES // placed.nbytes)
         return pa.Table.from_batches(placed.to_batches(batch_rows))
 
     prepare_workers(records.sparkSession)
     scattered = census.rows().withColumn("bucket", bucket)
     places = StructType.fromDDL("shard int, slot long, bucket int")
+    # Dealing buckets in turn loads all tasks alike, which hashing so few keys wouldn't.
+    tasks = min(buckets, int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shuffled = (
-        scattered.groupBy("bucket")
-        .cogroup(ends.groupBy("bucket"))
+        scattered.repartitionById(tasks, "bucket")
+        .groupBy("bucket")
+        .cogroup(ends.repartitionById(tasks, "bucket").groupBy("bucket"))
         .applyInArrow(shuffle_bucket, StructType([scattered.schema[ROW], *places]))
     )
     return unpacked(shuffled, **{name: F.col(name) for name in places.names})
