@@ -27,6 +27,7 @@ from linewright.llm.words import hashed_words
 from linewright.llm.workers import over_texts
 
 PATH_TERMS = 320
+MIN_TERM_USES = 3
 WORD_BUCKETS = 96
 SHAPE_FEATURES = 15
 DENSE_UNITS = 48
@@ -78,7 +79,8 @@ class BlockLabeller:
         if not pages:
             raise ValueError("no labelled page has any text")
         usage = Counter(term for page in pages for e in page.elements for term in (e.tag, *e.names))
-        terms = {term: place for place, (term, _) in enumerate(usage.most_common(PATH_TERMS))}
+        usual = [term for term, uses in usage.most_common(PATH_TERMS) if uses >= MIN_TERM_USES]
+        terms = {term: place for place, term in enumerate(usual)}
         features = [_features([page], terms).astype(np.float16) for page in pages]
         random = np.random.default_rng(seed)
 
@@ -126,7 +128,7 @@ def _path_vectors(pages: Sequence[Page], terms: Mapping[str, int]) -> np.ndarray
                 vectors.append(vector)
             paths.append(known[step])
         chosen += [paths[block.element] for block in page.blocks]
-    return np.array([vectors[path] for path in chosen]).reshape(-1, len(terms))
+    return np.array([vectors[path] for path in chosen]).reshape(len(chosen), len(terms))
 
 
 def _word_vectors(texts: Sequence[str]) -> np.ndarray:

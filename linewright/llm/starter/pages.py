@@ -244,6 +244,8 @@ class _PageWriter:
         else:
             tag = prose.choice(["div"] * 12 + ["section"] * 2 + ["td"])
         classes = [prose.choice(names)] if named else []
+        if named and classes[0].isalpha() and len(classes[0]) >= 6 and prose.chance(0.3):
+            classes[0] += prose.name()
         classes += [prose.choice(["box", "block", "item", "clearfix", "left"])] * prose.chance(0.2)
         element = f'<{tag} class="{" ".join(classes)}">{content}</{tag}>'
         return f"<table><tr>{element}</tr></table>" if tag == "td" else element
