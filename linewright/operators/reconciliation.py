@@ -6,7 +6,6 @@ row, repeated and rejected rows included.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from linewright.distributed.rows import spread, union_all
 from linewright.distributed.sums import rounded_sum
