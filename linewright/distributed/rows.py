@@ -47,14 +47,15 @@ def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
     return df.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out evenly to several tasks; return any other input as it is.
 
-    A few megabytes of Parquet are read by one task, which would also do all the parsing.
+    A few megabytes of Parquet are read by one task, which would also do all the parsing. Dealing
+    by the `keys` of a later grouping saves that its own shuffle.
     """
     if not is_small(df):
         return df
-    return df.repartition(min(_core_count(df), SMALL_INPUT_TASKS))
+    return df.repartition(min(_core_count(df), SMALL_INPUT_TASKS), *keys)
 
 
 def gather(stored: DataFrame) -> DataFrame:

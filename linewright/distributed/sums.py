@@ -1,11 +1,12 @@
 """Exact sums of numbers written as text, with any number of digits and any exponent.
 
-Numbers of ordinary length are summed as decimals. That sum and the rare longer numbers are cut
-into groups of nine digits, the groups are summed by their place, and one pass carries them.
+Numbers of ordinary length are summed as decimals. The rare longer ones are cut into groups of nine
+digits, the groups are summed by their place, and one pass carries them all.
 """
 
 from collections.abc import Sequence
 from decimal import Decimal
+from fractions import Fraction
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,12 @@ from linewright.functions.text import matches
 
 # A finite decimal number in ASCII: its sign, whole digits, fraction digits and exponent.
 _NUMBER = r"\s*([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\s*"
-_ORDINARY = r"-?[0-9]{1,13}+(?:\.[0-9]{0,12}+)?"
+# The spellings that are sure to fit `_ORDINARY_TYPE` exactly.
+_ORDINARY = (
+    r"\s*+[+-]?(?=\.?[0-9])"
+    r"(?:[0-9]{0,11}+(?:\.[0-9]{0,15}+)?|[0-9]{0,2}+(?:\.[0-9]{0,6}+)?[eE][+-]?[0-9])\s*+"
+)
+_ORDINARY_TYPE = DecimalType(28, 15)
 _GROUP_DIGITS = 9
 _GROUP = 10**_GROUP_DIGITS
 # No sum of groups reaches this many places up, so all wider gaps between places act alike.
@@ -32,25 +38,21 @@ def rounded_sum(texts: DataFrame, result: DecimalType = DecimalType(23, 2)) -> C
     """
     text = F.col(texts.columns[0])
     is_ordinary = matches(text, _ORDINARY)
-    subtotal = F.sum(F.when(is_ordinary, text.cast(DecimalType(25, 12)))).cast("string")
-    numbers = (
-        texts.where(is_ordinary | matches(text, _NUMBER))
-        .groupBy(F.when(~is_ordinary, text).alias("long"))
-        .agg(subtotal.alias("subtotal"), F.count("*").alias("times"))
-        .select(
-            F.coalesce("long", "subtotal").alias("number"),
-            F.when(F.col("long").isNull(), 1).otherwise(F.col("times")).alias("times"),
-        )
-    )
-    # One row per place in use: that depends on the numbers' digits, not on how many there are.
-    places = _digit_groups(numbers).groupBy("place").agg(F.sum("amount")).collect()
+    is_long = ~is_ordinary & matches(text, _NUMBER)
+    amount = F.when(is_ordinary, text.cast(_ORDINARY_TYPE))
+    subtotal, long_numbers = texts.agg(F.sum(amount), F.count_if(is_long)).first()
+    places = [] if subtotal is None else [(-2, int(Fraction(subtotal) * _GROUP**2))]
+    if long_numbers:
+        groups = _digit_groups(texts.where(is_long).toDF("number"))
+        # One row per place in use: that depends on the numbers' digits, not on how many there are.
+        places += groups.groupBy("place").agg(F.sum("amount")).collect()
     units = _carried(sorted(places, reverse=True), result.scale)
     fits = bool(places) and abs(units) < 10**result.precision
     return F.lit(Decimal(f"{units}e-{result.scale}") if fits else None).cast(result)
 
 
 def _digit_groups(numbers: DataFrame) -> DataFrame:
-    """Rows whose `amount * 10 ** (9 * place)` add up to the numbers, each taken `times`."""
+    """Rows whose `amount * 10 ** (9 * place)` add up to the numbers."""
     sign, whole, fraction, power = (F.regexp_extract("number", _NUMBER, n) for n in range(1, 5))
     unsigned = F.concat(F.lit("0"), F.btrim(power, F.lit("+-")))
     size = F.least(unsigned.try_cast("long"), F.lit(_LARGEST_EXPONENT))
@@ -58,7 +60,7 @@ def _digit_groups(numbers: DataFrame) -> DataFrame:
     digits = F.concat(whole, fraction, F.repeat(F.lit("0"), F.pmod(exponent, _GROUP_DIGITS)))
     lowest_first = F.regexp_extract_all(F.reverse(digits), F.lit(f"(.{{1,{_GROUP_DIGITS}}})"))
     return numbers.select(
-        (F.when(sign == "-", -1).otherwise(1) * F.col("times")).alias("factor"),
+        F.when(sign == "-", -1).otherwise(1).alias("factor"),
         floor_divide(exponent, _GROUP_DIGITS).alias("lowest"),
         F.posexplode(lowest_first).alias("step", "group"),
     ).select(

@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType
 
 from linewright.distributed.keys import maybe_repeated_keys
 from linewright.distributed.lookup import only_where_needed
-from linewright.distributed.rows import ascending, filter_computed, first_rows, spread
+from linewright.distributed.rows import ascending, filter_computed, first_rows, is_small, spread
 from linewright.functions.dates import ISO_DATE, MONTH_FIRST, YEAR_FIRST, has_layout, parse_date
 from linewright.functions.logic import all_of, any_of, first_name_where, holds
 from linewright.functions.numbers import NumberFormat
@@ -117,13 +117,14 @@ def clean_orders(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     and convert only the columns that the caller goes on to use.
     """
     keys = [*within, KEY]
-    lines = spread(raw.select(*within, *LINE_COLUMNS))
-    return only_where_needed(
-        lines,
-        maybe_repeated_keys(lines, KEY, within),
-        work=lambda rows: _least_rows(survivors(rows), keys),
-        shortcut=survivors,
-    )
+    lines = raw.select(*within, *LINE_COLUMNS)
+
+    def choose(rows: DataFrame) -> DataFrame:
+        return _least_rows(survivors(rows), keys)
+
+    if is_small(lines):
+        return choose(spread(lines, *keys))
+    return only_where_needed(lines, maybe_repeated_keys(lines, KEY, within), choose, survivors)
 
 
 def stage_as_text(typed: DataFrame) -> DataFrame:
