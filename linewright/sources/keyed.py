@@ -23,6 +23,8 @@ from linewright.sources.files import path_within
 from linewright.sources.warehouse import Release
 
 FILE_ROWS = 4_000_000
+# Files get smaller, down to this, while cores would otherwise stay idle.
+SMALLEST_FILE_ROWS = 100_000
 
 _GAP = "gap_no"
 
@@ -63,7 +65,9 @@ class KeyedTable:
 
     def store(self, release: Release, rows: DataFrame, staying: list[list]) -> None:
         """Release `rows` in new files, beside the entries of files that stay."""
-        key, tasks = self.order[0], math.ceil(rows.count() / FILE_ROWS)
+        key, count = self.order[0], rows.count()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(count / FILE_ROWS), min(cores, count // SMALLEST_FILE_ROWS))
         dealt = rows.repartitionByRange(tasks, *self.order) if tasks > 1 else rows.repartition(1)
         # No new file may reach across one that stays.
         gap = bounds_reached([least for least, _, _ in staying], rows, key)
