@@ -3,8 +3,11 @@
 Both readers return `(file_id, file_name, record_no, record)`. The header is record 0.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,8 +67,8 @@ def records_in_folder(
         *file,
         F.when(~_is_compressed(), F.col("_metadata.file_size")).alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
+        (F.octet_length("value") + 1).alias("bytes"),
         has_odd_quotes(F.col("value")).cast("int").alias("flips"),
     )
     return records.unionByName(_join_lines(_number_records(_count_within_blocks(lines)), fields))
@@ -87,14 +90,31 @@ def _split_contents(files: DataFrame) -> DataFrame:
 def _count_within_blocks(lines: DataFrame) -> DataFrame:
     """Add each line's number in its block, and the `parity` of the quotes before it there.
 
-    `odd_lines` counts the block's lines so far with a parity of 1. The result is pinned, because
-    another scan might cut the file into other blocks.
+    `odd_lines` counts the block's lines so far with a parity of 1. A task reads a block's lines in
+    order, so it counts them as they pass; a window would first shuffle and sort them all. Only
+    three numbers per line reach Python. The result is pinned, because another scan might cut the
+    file into other blocks.
     """
-    so_far = Window.partitionBy(*_BLOCK).orderBy("place")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parity = (F.sum("flips").over(so_far) - F.col("flips")) % 2
-    counted = lines.withColumns({"line_no": F.count("*").over(so_far), "parity": parity})
-    return pin(counted.withColumn("odd_lines", F.sum("parity").over(so_far)).drop("place"))
+
+    def count(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        current, seen, flipped, odd = None, 0, 0, 0
+        for batch in batches:
+            files, blocks, flips = (column.to_numpy() for column in batch)
+            line_no, parity, odd_lines = counts = np.zeros((3, len(flips)), np.int64)
+            borders = np.flatnonzero(np.diff(files) | np.diff(blocks)) + 1
+            for start, end in pairwise([0, *borders, len(flips)]):
+                if (files[start], blocks[start]) != current:
+                    current, seen, flipped, odd = (files[start], blocks[start]), 0, 0, 0
+                own = flips[start:end]
+                line_no[start:end] = seen + np.arange(1, len(own) + 1)
+                parity[start:end] = (flipped + own.cumsum() - own) % 2
+                odd_lines[start:end] = odd + parity[start:end].cumsum()
+                seen, flipped, odd = line_no[end - 1], flipped + own.sum(), odd_lines[end - 1]
+            yield pa.StructArray.from_arrays(list(counts), ["line_no", "parity", "odd_lines"])
+
+    counter = F.arrow_udf(count, "line_no long, parity long, odd_lines long").asNondeterministic()
+    counted = lines.withColumn("counts", counter(*_BLOCK, "flips"))
+    return pin(counted.select(*lines.columns, "counts.*"))
 
 
 def _number_records(lines: DataFrame) -> DataFrame:
@@ -116,7 +136,7 @@ def _number_records(lines: DataFrame) -> DataFrame:
             F.sum("flips").alias("flips"),
             F.max("line_no").alias("line_no"),
             F.max("odd_lines").alias("odd_lines"),
-            F.sum(F.octet_length("line") + 1).alias("bytes"),
+            F.sum("bytes").alias("bytes"),
             F.max("file_bytes").alias("file_bytes"),
         )
         .withColumn("carried_parity", F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2)
@@ -148,7 +168,7 @@ def _join_lines(lines: DataFrame, fields: int | None) -> DataFrame:
     lines = lines.withColumn("line", F.left(line, F.length(line) - ends_in_crlf.cast("int")))
 
     record = [*FILE, "record_no"]
-    parts = lines.where(~(is_start & is_end))
+    parts = pin(lines.where(~(is_start & is_end)))
     separators = separators_in_line(line, is_start, is_end)
     is_sound = F.bool_or(is_end) & (F.count(separators) == F.count("*"))
     if fields is not None:

@@ -169,6 +169,25 @@ def test_the_text_between_stray_quotes_is_never_joined(
     assert max(len(row.record) for row in records) < 500
 
 
+def test_lines_are_counted_across_batches_without_a_shuffle(
+    spark, tmp_path, monkeypatch, configure, capsys
+):
+    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_records, "pin", lambda df: df.explain() or pin(df))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    configure({"spark.sql.files.openCostInBytes": "1"})
+    contents = {f"{n}.csv": csv_text(hard_lines(n)[:-1]) for n in range(30)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    found = dict.fromkeys(contents, "")
+    for row in records_in_folder(spark, str(tmp_path)).orderBy("record_no").collect():
+        found[row.file_name] += f"{row.record}\n"
+    assert found == contents
+    plans = capsys.readouterr().out.split("== Physical Plan ==")
+    (reading,) = (plan for plan in plans if "FileScan text" in plan)
+    assert "Exchange" not in reading and "Sort" not in reading
+
+
 def test_contents_are_split_only_once(spark, small_data, monkeypatch, capsys):
     monkeypatch.setattr(loading, "pin", lambda df: df.explain() or pin(df))
     delivery = read_delivery(spark, small_data)
