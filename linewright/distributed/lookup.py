@@ -53,6 +53,34 @@ class Lookup:
             return join_on(rows, F.broadcast(table), keys, how)
         return _salted_join(rows, table, keys, how)
 
+    def exclude_from(self, rows: DataFrame) -> DataFrame:
+        """An anti-join for wide rows, most of which stay.
+
+        If the table is too large to broadcast, only the rows that `screen` suspects are shuffled.
+        """
+        if self.is_empty:
+            return rows
+        if self.is_small or not (screened := self.screen(rows)):
+            return self.join(rows, "anti")
+        absent, suspects = screened
+        return absent.unionByName(self.join(suspects, "anti"))
+
+    def screen(self, rows: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        """Without a shuffle: the rows whose key is surely not in the table, and all others.
+
+        The test is a bit filter of `BROADCAST_BYTES`. None if there are more keys than bits.
+        """
+        bits = BROADCAST_BYTES // _MASK_ROW_BYTES * BLOCK_SIZE
+        if self.table.count() >= bits:
+            return None
+        place = F.pmod(F.xxhash64(*self.keys), F.lit(bits))
+        masks = self.table.groupBy(block_of(place).alias("_block")).agg(
+            F.bit_or(bit_of(place)).alias("_mask")
+        )
+        is_marked = (block_of(place) == F.col("_block")) & has_bit("_mask", place % BLOCK_SIZE)
+        marks = F.broadcast(pin(masks))
+        return rows.join(marks, is_marked, "anti"), rows.join(marks, is_marked, "semi")
+
 
 def only_where_needed(
     rows: DataFrame,
@@ -72,18 +100,10 @@ def only_where_needed(
     needed = Lookup(needed_keys, needed_keys.columns)
     if needed.is_small:
         return shortcut(needed.join(rows, "anti")).unionByName(work(needed.join(rows, "semi")))
-    bits = BROADCAST_BYTES // _MASK_ROW_BYTES * BLOCK_SIZE
-    if needed.table.count() > bits:
+    if not (screened := needed.screen(rows)):
         return work(rows)
-
-    place = F.pmod(F.xxhash64(*needed.keys), F.lit(bits))
-    masks = needed.table.groupBy(block_of(place).alias("_block")).agg(
-        F.bit_or(bit_of(place)).alias("_mask")
-    )
-    is_marked = (block_of(place) == F.col("_block")) & has_bit("_mask", place % BLOCK_SIZE)
-    marks = F.broadcast(pin(masks))
-    unmarked, marked = (rows.join(marks, is_marked, how) for how in ("anti", "semi"))
-    return shortcut(unmarked).unionByName(work(marked))
+    absent, suspects = screened
+    return shortcut(absent).unionByName(work(suspects))
 
 
 def _measure(stored: DataFrame) -> int:

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 SMALL_INPUT_BYTES = 12 << 20
 SMALL_INPUT_TASKS = 16
 ROW_GROUP_BYTES = 128 << 20
+LONG_TASK_BYTES = 1 << 30
+
+# The planner takes a table of unknown size for so large that its task count would overflow.
+_MOST_TASKS = 1 << 31
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -73,6 +77,15 @@ def occupy_all_cores(df: DataFrame, *unique_key: str) -> DataFrame:
     return df.repartition(_core_count(df), *unique_key)
 
 
+def in_long_tasks(df: DataFrame) -> DataFrame:
+    """Merge input splits without a shuffle, for work that has a large fixed cost per task.
+
+    A task then reads about `LONG_TASK_BYTES`, but there stay enough of them for every core.
+    """
+    tasks = max(_core_count(df), _estimated_bytes(df) // LONG_TASK_BYTES)
+    return df.coalesce(tasks) if tasks < _MOST_TASKS else df
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether `df` is so small that starting a job costs more than shuffling all of it."""
     return not df.isStreaming and _estimated_bytes(df) <= SMALL_INPUT_BYTES

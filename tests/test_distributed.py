@@ -7,10 +7,11 @@ from itertools import accumulate, combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from linewright.distributed import sampling, similarity
+from linewright.distributed import lookup, sampling, similarity
 from linewright.distributed.components import connected_components
 from linewright.distributed.lookup import Lookup, join_on
 from linewright.distributed.ordered import within_groups
+from linewright.distributed.rows import in_long_tasks
 from tests.support import assert_same_rows, keyed
 
 
@@ -45,6 +46,34 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
     assert_same_rows(Lookup(table, ["key"]).join(rows, how), join_on(rows, table, ["key"], how))
 
 
+@pytest.mark.parametrize(("limit", "keys"), [(1 << 20, 0), (1 << 20, 900), (4000, 900), (0, 900)])
+def test_excluding_keys_equals_an_anti_join_however_many_they_are(spark, monkeypatch, limit, keys):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", limit)
+    rows = spark.range(9000).select("id", F.nullif(F.col("id") % 7000, F.lit(3)).alias("key"))
+    unwanted = rows.where(F.col("id") < keys).select("key")
+    expected = join_on(rows, unwanted, ["key"], "anti")
+    assert_same_rows(Lookup(unwanted, ["key"]).exclude_from(rows), expected)
+
+
+def test_a_screen_clears_most_absent_keys_and_no_present_one(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 4000)
+    absent, suspects = Lookup(spark.range(900), ["id"]).screen(spark.range(9000))
+    assert absent.where("id < 900").isEmpty() and absent.count() > 7000
+    assert absent.count() + suspects.count() == 9000
+
+
+def test_long_tasks_grow_in_number_with_the_input(spark, monkeypatch):
+    def tasks(df):
+        return in_long_tasks(df).select(F.spark_partition_id()).distinct().count()
+
+    cores = spark.sparkContext.defaultParallelism
+    splits = spark.range(0, 60 * cores, 1, 6 * cores)
+    assert tasks(splits) == cores
+    monkeypatch.setattr("linewright.distributed.rows.LONG_TASK_BYTES", 20 * 8)
+    assert tasks(splits) == 3 * cores
+    assert tasks(spark.createDataFrame([(1,)], "size_unknown int")) == 1
+
+
 def test_identical_rows_of_a_hot_key_are_shared_between_tasks(spark, as_if_huge):
     rows = spark.range(0, 4000, 1, 40).select(F.when(F.col("id") >= 0, 1).alias("key"))
     joined = Lookup(spark.createDataFrame([(1,)], "key int"), ["key"]).join(rows)
