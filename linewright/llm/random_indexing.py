@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewright.distributed.rows import in_long_tasks
 from linewright.llm.words import hashed_words, scrambled
 from linewright.llm.workers import prepare_workers, text_chunks
 
@@ -44,11 +45,12 @@ class RandomIndexing:
         """A unit vector per slot, from a table of one text column.
 
         Each task sums up its own texts, and a shuffle by block of slots adds the tasks' sums.
-        They are integers, so the order of adding doesn't matter.
+        They are integers, so the order of adding doesn't matter. Every task sends a whole table,
+        so there are as few tasks as keep all cores busy and a retry cheap.
         """
         prepare_workers(texts.sparkSession)
         totals = (
-            texts.toDF("text")
+            in_long_tasks(texts.toDF("text"))
             .select(F.col("text").cast("string"))
             .mapInArrow(self._count_contexts, _BLOCK_SCHEMA)
             .repartition("block")
