@@ -1,25 +1,34 @@
-"""A KD-tree for exact greatest inner products.
+"""A KD-tree for exact greatest inner products, searched for many queries at once.
 
 See Friedman, Bentley and Finkel, "An algorithm for finding best matches in logarithmic expected
 time" (1977), and Arya and Mount, "Algorithms for fast vector quantization" (1993).
 """
 
-import heapq
 import math
+from typing import NamedTuple
 
 import numpy as np
 
 
+class Hits(NamedTuple):
+    """Parallel arrays: a query's row number, and the id and score of a point found for it."""
+
+    queries: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+
 class KDTree:
     """Points split at the median of their widest dimension, with a tight box around each node.
 
     Nodes are numbered like a heap from 1: node `n` has the children `2n` and `2n + 1`. Medians
-    are taken by position, so the tree is balanced even if all points are equal.
+    are taken by position, so the tree is balanced even if all points are equal. Points and
+    queries are doubles, or Python integers where a score could outgrow 53 bits.
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int) -> None:
         self._first_leaf = 1 << max(0, math.ceil(math.log2(len(ids) / max(leaf_size, 2))))
-        self._ranges = {1: (0, len(ids))}
+        self._ranges = np.tile([0, len(ids)], (2 * self._first_leaf, 1))
         self._low = np.zeros((2 * self._first_leaf, points.shape[1]), points.dtype)
         self._high = self._low.copy()
         order = np.arange(len(ids))
@@ -30,33 +39,91 @@ class KDTree:
             if node < self._first_leaf:
                 widest, half = np.argmax(self._high[node] - self._low[node]), len(members) // 2
                 order[start:end] = order[start:end][np.argpartition(members[:, widest], half)]
-                self._ranges |= {2 * node: (start, start + half), 2 * node + 1: (start + half, end)}
+                self._ranges[2 * node : 2 * node + 2] = (start, start + half), (start + half, end)
         self._ids, self._points = ids[order], points[order]
         self.leaves_read = 0
 
     def search(
-        self, query: np.ndarray, k: int, floor: float = -math.inf, skip_id: int | None = None
-    ) -> list[tuple[int, int]]:
-        """The `(score, id)` of the `k` best points that score `floor` or more; ties to less id.
+        self,
+        queries: np.ndarray,
+        k: int,
+        floors: np.ndarray | float = -math.inf,
+        skip_ids: np.ndarray | None = None,
+    ) -> Hits:
+        """Each query's `k` best points that reach its floor, best first and ties to the less id.
 
-        Nodes are opened best first, by the highest score that any point of their box could have.
-        The `k`th score so far becomes the floor, and the search ends when no box can reach it.
+        Every query has a frontier of its own, from which it opens the node whose box allows the
+        highest score. Its `k`th score so far becomes its floor, and it stops when no box reaches
+        that. All queries step together, so those at the same leaf share one matrix product.
         """
-        bounds = (self._high @ np.maximum(query, 0) + self._low @ np.minimum(query, 0)).tolist()
-        frontier = [(-bounds[1], 1)]
-        best: list[tuple[int, int]] = []
-        while frontier and -frontier[0][0] >= floor:
-            _, node = heapq.heappop(frontier)
-            if node < self._first_leaf:
-                for child in (2 * node, 2 * node + 1):
-                    heapq.heappush(frontier, (-bounds[child], child))
-                continue
-            self.leaves_read += 1
-            leaf = slice(*self._ranges[node])
-            scores = self._points[leaf] @ query
-            if len(good := np.flatnonzero(scores >= floor)):
-                found = zip((-scores[good]).tolist(), self._ids[leaf][good].tolist(), strict=True)
-                best = sorted([*best, *(hit for hit in found if hit[1] != skip_id)])[:k]
-                if len(best) == k:
-                    floor = -best[-1][0]
-        return [(int(-negated), point_id) for negated, point_id in best]
+        best = _Leaders(len(queries), k, floors, np.result_type(self._points, float))
+        frontier = np.full((len(queries), len(self._ranges)), -math.inf, best.floors.dtype)
+        active = np.arange(len(queries))
+        frontier[:, 1] = self._bounds(queries, np.ones_like(active))
+        while len(active):
+            nodes = frontier[active].argmax(axis=1)
+            bounds = frontier[active, nodes]
+            promising = (bounds >= best.floors[active]) & (bounds > -math.inf)
+            active, nodes = active[promising], nodes[promising]
+            frontier[active, nodes] = -math.inf
+
+            at_leaf = nodes >= self._first_leaf
+            descending, parents = active[~at_leaf], nodes[~at_leaf]
+            for children in (2 * parents, 2 * parents + 1):
+                frontier[descending, children] = self._bounds(queries[descending], children)
+            if at_leaf.any():
+                hits = self._read_leaves(queries, active[at_leaf], nodes[at_leaf], best.floors)
+                if skip_ids is not None:
+                    allowed = hits.ids != skip_ids[hits.queries]
+                    hits = Hits(*(column[allowed] for column in hits))
+                best.admit(hits)
+        return best.hits(np.arange(len(queries)))
+
+    def _bounds(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """For each query, the score of the best corner of its node's box."""
+        return np.maximum(self._high[nodes] * queries, self._low[nodes] * queries).sum(axis=1)
+
+    def _read_leaves(
+        self, queries: np.ndarray, readers: np.ndarray, leaves: np.ndarray, floors: np.ndarray
+    ) -> Hits:
+        """The points of each reader's leaf that reach its floor."""
+        self.leaves_read += len(leaves)
+        order = np.argsort(leaves)
+        readers, leaves = readers[order], leaves[order]
+        starts, ends = self._ranges[leaves].T
+        vectors = queries[readers]
+        scores = np.full((len(readers), (ends - starts).max()), -math.inf, floors.dtype)
+        borders = np.flatnonzero(np.diff(leaves, prepend=0, append=0)).tolist()
+        for first, last in zip(borders, borders[1:], strict=False):
+            points = self._points[starts[first] : ends[first]]
+            scores[first:last, : len(points)] = vectors[first:last] @ points.T
+        good = (scores >= floors[readers, None]) & (scores > -math.inf)
+        rows, places = np.divmod(np.flatnonzero(good), good.shape[1])
+        return Hits(readers[rows], self._ids[starts[rows] + places], scores[rows, places])
+
+
+class _Leaders:
+    """The `k` best points of each query so far, and the `floors` that others must reach."""
+
+    def __init__(self, queries: int, k: int, floors: np.ndarray | float, kind: np.dtype) -> None:
+        self.floors = np.full(queries, floors, kind)
+        self._scores = np.full((queries, k), -math.inf, kind)
+        self._ids = np.zeros((queries, k), np.int64)
+
+    def hits(self, queries: np.ndarray) -> Hits:
+        """What these queries hold, by query and rank."""
+        rows, ranks = np.nonzero(self._scores[queries] > -math.inf)
+        owners = queries[rows]
+        return Hits(owners, self._ids[owners, ranks], self._scores[owners, ranks])
+
+    def admit(self, new: Hits) -> None:
+        """Rank further hits with the earlier ones, and raise the floors."""
+        touched = np.unique(new.queries)
+        owners, ids, scores = map(np.concatenate, zip(self.hits(touched), new, strict=True))
+        order = np.lexsort((ids, -scores, owners))
+        owners = owners[order]
+        ranks = np.arange(len(order)) - np.searchsorted(owners, owners)
+        kept = ranks < self._scores.shape[1]
+        places = owners[kept], ranks[kept]
+        self._ids[places], self._scores[places] = ids[order[kept]], scores[order[kept]]
+        self.floors[touched] = np.maximum(self.floors[touched], self._scores[touched, -1])

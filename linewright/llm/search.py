@@ -64,13 +64,12 @@ def top_inner_products(
             return _HITS.empty_table()
         vectors, stored = _exact_matrices(asked["vector"], shard["vector"])
         tree = KDTree(shard["id"].to_numpy(), stored, leaf_size)
-        hits = []
-        for vector, row in zip(vectors, asked.drop_columns("vector").to_pylist(), strict=True):
-            floor = -math.inf if row["floor"] in (None, _LONG.min) else row["floor"]
-            for score, found in tree.search(vector, k, floor, row["id"] if skip_own_id else None):
-                as_long = max(_LONG.min, min(score, _LONG.max))
-                hits.append((row["number"], row["id"], found, as_long))
-        return pa.table(list(np.array(hits, np.int64).reshape(-1, len(_HITS)).T), schema=_HITS)
+        floors = asked["floor"].fill_null(_LONG.min).to_numpy()
+        floors = np.where(floors == _LONG.min, -math.inf, floors.astype(stored.dtype))
+        own_ids = asked["id"].to_numpy()
+        rows, ids, scores = tree.search(vectors, k, floors, own_ids if skip_own_id else None)
+        as_longs = np.clip(scores, _LONG.min, _LONG.max).astype(np.int64)
+        return pa.table([asked["number"].take(rows), own_ids[rows], ids, as_longs], schema=_HITS)
 
     def search_wave(asked: DataFrame, first: int, last: int) -> DataFrame:
         in_wave = points.where(F.col("shard").between(first, last))

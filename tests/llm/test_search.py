@@ -29,12 +29,29 @@ def test_the_tree_is_exact_and_prunes_more_with_a_floor():
     random = np.random.default_rng(0)
     points = random.integers(-500, 500, (4097, 3))
     tree = KDTree(np.arange(len(points)), points, leaf_size=16)
-    for query in random.integers(-9, 9, (20, 3)):
-        wanted = plain_search([(7, query.tolist())], list(enumerate(points.tolist())), 5)
-        assert tree.search(query, 5, skip_id=7) == [(score, i) for _, _, i, score in wanted]
+    asking = random.integers(-9, 9, (20, 3))
+    found = tree.search(asking, 5, skip_ids=np.arange(20))
+    wanted = plain_search(enumerate(asking.tolist()), list(enumerate(points.tolist())), 5)
+    assert list(zip(*found, strict=True)) == [(query, i, score) for query, _, i, score in wanted]
     read = tree.leaves_read
     assert read < 0.05 * 20 * 512
-    assert tree.search(np.ones(3, int), 5, floor=1500) == [] and tree.leaves_read == read
+    assert not len(tree.search(np.ones((1, 3)), 5, floors=1500).ids) and tree.leaves_read == read
+
+
+@pytest.mark.parametrize("kind", [float, object])
+def test_queries_that_step_together_keep_their_own_floors_and_ties(kind):
+    random = np.random.default_rng(2)
+    for count in (1, 2, 3, 5, 17, 90):
+        points, asking = random.integers(-2, 3, (count, 3)), random.integers(-2, 3, (30, 3))
+        ids, floors = random.permutation(count), random.choice([-math.inf, -1, 0, 4], 30)
+        tree = KDTree(ids, points.astype(kind), leaf_size=2)
+        found = tree.search(asking.astype(kind), 4, floors, np.arange(30))
+        stored = list(zip(ids, points.tolist(), strict=True))
+        assert list(zip(*found, strict=True)) == [
+            (query, vec_id, score)
+            for query, _, vec_id, score in plain_search(enumerate(asking.tolist()), stored, 4)
+            if score >= floors[query]
+        ]
 
 
 @pytest.mark.parametrize("shard_rows", [3, 1000])
