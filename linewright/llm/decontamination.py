@@ -88,7 +88,7 @@ def drop_contaminated(
     text = named(text_column)
     matches = _matches(docs.select(text.alias("text")), benchmark, overlap)
     leaked = Lookup(matches.select(*DIGEST).distinct(), DIGEST)
-    return unpacked(leaked.join(packed(docs, *digest(text)), "anti"))
+    return unpacked(leaked.exclude_from(packed(docs, *digest(text))))
 
 
 def _matches(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:

@@ -112,7 +112,7 @@ class Mix:
         empty = Lookup(self._census.table.where(F.col("size") == 0).select(*DIGEST), DIGEST)
         before_cut = F.when(F.struct(*_ORDER) <= F.col("cut"), 1).otherwise(0)
         uses = F.array_repeat(F.lit(True), (F.col("epochs") + before_cut).cast("int"))
-        return unpacked(cuts.join(empty.join(rows, "anti")).withColumn("use", F.explode(uses)))
+        return unpacked(cuts.join(empty.exclude_from(rows)).withColumn("use", F.explode(uses)))
 
 
 def _budgets(supply: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:

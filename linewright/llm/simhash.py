@@ -63,13 +63,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`: the one with the least id.
 
-    Null ids rank last. Between rows of one id, a digest of their content decides. The texts are
-    shuffled only if the rows to drop are too many to broadcast.
+    Null ids rank last. Between rows of one id, a digest of their content decides. Texts are
+    shuffled only if the rows to drop are too many to broadcast; see `Lookup.exclude_from`.
     """
     census = _fingerprint_census(docs, shingle_words, id_column, text_column)
     members = _group_leaders(census, max_distance).join(census.table)
     followers = Lookup(members.where(F.col("leader") != _rank()).select(*DIGEST), DIGEST)
-    return unpacked(followers.join(census.distinct_rows(), "anti"))
+    return unpacked(followers.exclude_from(census.distinct_rows()))
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:

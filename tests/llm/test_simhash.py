@@ -103,3 +103,12 @@ def test_exactly_one_row_of_each_group_stays(spark, drifting_rows, as_if_huge):
     kept = dicts(simhash.drop_near_duplicates(with_clashes(table(spark, DOCUMENTS, drifting_rows))))
     assert len(kept) == len(leaders) and keeps_clashes(kept)
     assert {min(groups[plain_simhash(row["text"])]): row["doc_id"] for row in kept} == leaders
+
+
+def test_the_same_rows_stay_if_those_to_drop_fit_only_a_bit_filter(spark, monkeypatch):
+    monkeypatch.setattr("linewright.distributed.lookup.BROADCAST_BYTES", 256)
+    prose = Prose(3)
+    texts = [prose.sentences(3, 3) for _ in range(300)]
+    rows = [(n, text, "a") for n, text in enumerate(texts + texts[:90])]
+    kept = simhash.drop_near_duplicates(table(spark, DOCUMENTS, rows))
+    assert_same_rows(kept, table(spark, DOCUMENTS, rows[:300]))
