@@ -30,6 +30,13 @@ def parse_records(records: DataFrame) -> DataFrame:
     return judged.withColumn("line", line).drop("record")
 
 
+def fail_on_damage(parsed: DataFrame) -> DataFrame:
+    """The result of `parse_records`, in which reading the `line` of a faulty record raises."""
+    is_damaged = F.col("open_quote") | F.col("bad_count") | F.col("bad_key")
+    failure = F.raise_error(F.format_string("%s: record %d is damaged", "file_name", "record_no"))
+    return parsed.withColumn("line", F.when(is_damaged, failure).otherwise(F.col("line")))
+
+
 def judge_files(records: DataFrame) -> DataFrame:
     """One row per file: its status, its number of data records and its first bad record.
 

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewright.distributed.lookup import join_on
 from linewright.distributed.rows import ascending
 from linewright.functions.dates import month_label, month_start
 from linewright.functions.logic import first_name_where
@@ -67,6 +68,16 @@ def top_products(lines: DataFrame, count: int = 10) -> DataFrame:
     return products.orderBy(*best_sellers_first()).limit(count)
 
 
+def best_seller_lines(stored: DataFrame, count: int = 10) -> DataFrame:
+    """The lines that `top_products` reports on, found by one more scan of a stored table.
+
+    Counting orders shuffles a row per product and order, but the ranking needs only sums.
+    """
+    sales = stored.groupBy(*PRODUCT).agg(*measures.totals())
+    best = sales.orderBy(*best_sellers_first()).limit(count).select(*PRODUCT)
+    return join_on(stored, F.broadcast(best), PRODUCT, "semi")
+
+
 def discount_performance(
     lines: DataFrame, bands: Mapping[str, Decimal | None] = DISCOUNT_BANDS
 ) -> DataFrame:

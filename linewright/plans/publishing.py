@@ -11,7 +11,7 @@ from linewright.distributed.rows import union_all
 from linewright.operators.cleaning import clean_orders
 from linewright.operators.constraints import as_violation_rows, gate_counts
 from linewright.operators.reconciliation import business_summary
-from linewright.operators.reports import LINE_REPORTS
+from linewright.operators.reports import LINE_REPORTS, best_seller_lines, top_products
 from linewright.plans import outputs
 from linewright.schema import EXACT_TOTAL
 from linewright.sources.warehouse import Release, Snapshot, Warehouse
@@ -53,7 +53,10 @@ def publish_extracts(warehouse: Warehouse, extracts: Mapping[str, DataFrame]) ->
 
 def store_reports(release: Release, raw: DataFrame, clean: DataFrame) -> None:
     """Write the seven business reports from a stored clean table."""
-    reports = {name: build(clean) for name, build in LINE_REPORTS.items()}
+    reports = {
+        name: build(best_seller_lines(clean) if build is top_products else clean)
+        for name, build in LINE_REPORTS.items()
+    }
     release.write_all({**reports, outputs.RECONCILIATION: business_summary(raw, clean)})
 
 

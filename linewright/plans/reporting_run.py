@@ -57,7 +57,7 @@ def run_strictly(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     warehouse = Warehouse(spark, output_dir)
     run = ReportingRun(warehouse)
     with scratch_scope(spark):
-        delivery = read_delivery(spark, input_dir, warehouse.root)
+        delivery = read_delivery(spark, input_dir, warehouse.root, wholly=True)
         try:
             delivery.raise_if_refused()
         except BadInput:

@@ -25,6 +25,7 @@ _BLOCK = ("file_id", "block")
 _MARK_BYTES = 3
 # The endings by which Spark decompresses a file.
 _COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_SPLITTABLE_ENDING = ".bz2"
 
 
 def records_of_contents(files: DataFrame) -> DataFrame:
@@ -37,6 +38,14 @@ def balanced(records: DataFrame) -> DataFrame:
     return occupy_all_cores(records, "file_id", "record_no")
 
 
+def is_lopsided(spark: SparkSession, folder: str, wanted: Callable[[Column], Column]) -> bool:
+    """Whether one of the `wanted` files holds more than two cores' share of their bytes."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    share = F.sum("length") / spark.sparkContext.defaultParallelism
+    chosen = files.where(wanted(path_within(Location(spark, folder))))
+    return bool(chosen.agg(F.max("length") > 2 * share).first()[0])
+
+
 def records_in_folder(
     spark: SparkSession,
     folder: str,
@@ -63,7 +72,7 @@ def records_in_folder(
     large = read(lineSep="\n").where(~_is_whole())
     if large.isEmpty():
         return records
-    lines = large.select(
+    line = (
         *file,
         F.when(~_is_compressed(), F.col("_metadata.file_size")).alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -71,13 +80,23 @@ def records_in_folder(
         (F.octet_length("value") + 1).alias("bytes"),
         has_odd_quotes(F.col("value")).cast("int").alias("flips"),
     )
-    return records.unionByName(_join_lines(_number_records(_count_within_blocks(lines)), fields))
+    numbered = []
+    if not (split := large.where(_is_splittable())).isEmpty():
+        # Pinned, because another scan might cut the files into other blocks.
+        numbered.append(_number_records(pin(_count_within_blocks(split.select(*line)))))
+    if not (unsplit := large.where(~_is_splittable())).isEmpty():
+        numbered.append(_number_unsplit_records(_count_within_blocks(unsplit.select(*line))))
+    return records.unionByName(_join_lines(union_all(numbered), fields))
 
 
 def _is_compressed() -> Column:
     return F.col("_metadata.file_name").rlike(_COMPRESSED)
 
 
+def _is_splittable() -> Column:
+    return ~_is_compressed() | F.col("_metadata.file_name").endswith(_SPLITTABLE_ENDING)
+
+
 def _is_whole() -> Column:
     return (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES) & ~_is_compressed()
 
@@ -92,8 +111,7 @@ def _count_within_blocks(lines: DataFrame) -> DataFrame:
 
     `odd_lines` counts the block's lines so far with a parity of 1. A task reads a block's lines in
     order, so it counts them as they pass; a window would first shuffle and sort them all. Only
-    three numbers per line reach Python. The result is pinned, because another scan might cut the
-    file into other blocks.
+    three numbers per line reach Python.
     """
 
     def count(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -114,7 +132,18 @@ def _count_within_blocks(lines: DataFrame) -> DataFrame:
 
     counter = F.arrow_udf(count, "line_no long, parity long, odd_lines long").asNondeterministic()
     counted = lines.withColumn("counts", counter(*_BLOCK, "flips"))
-    return pin(counted.select(*lines.columns, "counts.*"))
+    return counted.select(*lines.columns, "counts.*")
+
+
+def _number_unsplit_records(lines: DataFrame) -> DataFrame:
+    """`_number_records` for files that every scan reads as one block, so nothing is stored."""
+    return lines.withColumns(
+        {
+            "record_no": F.col("line_no") - F.col("odd_lines") - 1,
+            "is_start": F.col("parity") == 0,
+            "has_line_feed": F.lit(True),
+        }
+    )
 
 
 def _number_records(lines: DataFrame) -> DataFrame:

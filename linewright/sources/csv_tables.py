@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewright.distributed.keys import bounds_reached
+from linewright.distributed.parcels import repartition_packed
 from linewright.distributed.sampling import DEFAULT_SEED, draw, draw_limit
 from linewright.functions.csv import WRITE_DIALECT
 from linewright.sources.files import Location
@@ -25,12 +26,17 @@ _DRAWS_PER_PART = 16
 _FILE_NAME = r"part-([0-9]+)-.*c([0-9]+)\.csv"
 
 
-def write_csv(df: DataFrame, empty_folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_csv(
+    df: DataFrame,
+    empty_folder: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    compression: str | None = None,
+) -> None:
     """Write headed CSV files in no particular order. A limit of 0 rows means no limit."""
     if Location(df.sparkSession, empty_folder).holds_files():
         raise FileExistsError(f"{empty_folder} is not empty")
     writer = df.write.options(**WRITE_DIALECT, maxRecordsPerFile=rows_per_file)
-    writer.mode("append").csv(empty_folder, header=True, lineSep="\n")
+    writer.mode("append").csv(empty_folder, header=True, lineSep="\n", compression=compression)
 
 
 def write_sorted_csv(stored: DataFrame, empty_folder: str, key: str) -> DataFrame:
@@ -46,7 +52,7 @@ def write_sorted_csv(stored: DataFrame, empty_folder: str, key: str) -> DataFram
         sample = sorted(row[key] for row in stored.where(is_drawn).select(key).collect())
         bounds = [sample[len(sample) * part // parts] for part in range(1, parts) if sample]
     part = bounds_reached(bounds, stored, key)
-    ranges = stored.repartitionById(parts, part).sortWithinPartitions(key)
+    ranges = repartition_packed(stored, parts, part).sortWithinPartitions(key)
     write_csv(ranges, empty_folder, ROWS_PER_FILE)
     return stored.groupBy(part.alias("part")).count()
 

@@ -121,7 +121,11 @@ def path_within(root: Location) -> Column:
     """The path of a row's file below `root`, or its name if `root` is that file."""
     file_system = "^[^/]*(?://[^/]*)?"
     depth = re.sub(file_system, "", root.full_name()).count("/")
-    above = f"{file_system}+(?:/[^/]+(?=/)){{0,{depth}}}/"
-    relative = F.regexp_replace("_metadata.file_path", above, "")
+    # This is computed for every line of a large file, where a pattern costs more than the scan.
+    path = F.col("_metadata.file_path")
+    slashes = F.when(path.contains("://"), depth + 3).otherwise(depth + 1)
+    above = F.call_function("substring_index", path, F.lit("/"), slashes)
+    below = F.substr(path, F.length(above) + 2)
+    relative = F.when(above == path, F.substring_index(path, "/", -1)).otherwise(below)
     # Spark reports paths as URIs, in which a plus sign stands for itself.
     return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))

@@ -61,9 +61,9 @@ def temporary_pins(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield lambda result: write_table(result, outside)
 
 
-def write_table(df: DataFrame, empty_folder: str) -> DataFrame:
+def write_table(df: DataFrame, empty_folder: str, compression: str | None = None) -> DataFrame:
     """Write `df` as Parquet and return a DataFrame that reads it back."""
-    df.write.mode("append").parquet(empty_folder)
+    df.write.mode("append").parquet(empty_folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(empty_folder)
 
 

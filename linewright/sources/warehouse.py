@@ -36,6 +36,7 @@ from linewright.sources.scratch import scratch_folder, write_table
 
 EXPORTS = "exports"
 FOLDERS_PER_TIER = 8
+TABLE_COMPRESSION = "zstd"
 
 
 class MissingOutput(LookupError):
@@ -88,7 +89,7 @@ class Release(Snapshot):
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table, and return the stored rows."""
-        return write_table(df, self._add_folder(name, [], df.schema.jsonValue()))
+        return write_table(df, self._add_folder(name, [], df.schema.jsonValue()), TABLE_COMPRESSION)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to a table, and return just those rows as stored.
